@@ -322,3 +322,9 @@ SELECT warehouse_id, day, CAST(demand_units AS BIGINT) AS demand_units,
        CAST(shipped_units AS BIGINT) AS shipped_units, CAST(backlog_units AS BIGINT) AS backlog_units
 FROM rec
 """
+
+CAPACITY_ALERTS_SQL = f"""
+SELECT warehouse_id, order_date, ordered_units, daily_capacity_units, utilization_percent
+FROM ({SCENARIO_DAYS_SQL}) s
+WHERE scenario = 'Baseline' AND capacity_risk_flag = 'HIGH RISK'
+"""

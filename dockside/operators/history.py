@@ -93,3 +93,31 @@ def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
         table.append(rows, note=",".join(str(b) for b in chunk))
         commits += 1
     return table.read_all(feed.schema)
+
+
+# Reference SQL (DuckDB dialect) for the tables these merges produce.
+CURRENT_ORDERS_SQL = """
+SELECT * FROM customer_orders
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1
+"""
+
+CURRENT_SNAPSHOTS_SQL = """
+SELECT snapshot_date, warehouse_id, sku, on_hand_units, reorder_point,
+       CASE WHEN isnan(unit_cost) THEN NULL ELSE unit_cost END AS unit_cost, loaded_at, load_batch
+FROM inventory
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, warehouse_id, sku ORDER BY loaded_at DESC) = 1
+"""
+
+CURRENT_FORECASTS_SQL = """
+SELECT * FROM demand_forecast
+QUALIFY row_number() OVER (PARTITION BY forecast_date, sku, warehouse_id ORDER BY loaded_at DESC) = 1
+"""
+
+ORDER_VERSION_HISTORY_SQL = """
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version_number,
+       lead(loaded_at) OVER w AS valid_to, lead(loaded_at) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT ON (order_id, loaded_at) * FROM customer_orders)
+WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at)
+"""
+
+INCREMENTAL_LOAD_SQL = "SELECT DISTINCT * FROM customer_orders"

@@ -238,3 +238,38 @@ UNION ALL
 SELECT 'demand_forecast', CAST(date_diff('day', forecast_date, CAST(loaded_at AS DATE)) AS INTEGER), CAST(count(*) AS BIGINT)
 FROM demand_forecast GROUP BY 2
 """
+
+
+def _null_profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    ws = ("[\\x{0009}-\\x{000D}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
+          "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+    parts = []
+    for name, kind in columns:
+        nan = f"count(CASE WHEN isnan({name}) THEN 1 END)" if kind == "double" else "0"
+        blank = (f"count(CASE WHEN {name} IS NOT NULL AND regexp_replace({name}, '^{ws}+|{ws}+$', '', 'g') = '' THEN 1 END)"
+                 if kind == "string" else "0")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, "
+            f"CAST(count(*) - count({name}) AS BIGINT) AS null_count, CAST({nan} AS BIGINT) AS nan_count, "
+            f"CAST({blank} AS BIGINT) AS blank_count FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _schema_kinds(schema: T.StructType) -> list[tuple[str, str]]:
+    kinds = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            kinds.append((f.name, "double"))
+        elif isinstance(f.dataType, T.StringType):
+            kinds.append((f.name, "string"))
+        else:
+            kinds.append((f.name, "other"))
+    return kinds
+
+
+def _all_null_profile_sql() -> str:
+    from dockside.schemas import SCHEMAS
+    return " UNION ALL ".join(_null_profile_sql(name, _schema_kinds(schema)) for name, schema in SCHEMAS.items())
+
+
+NULL_PROFILE_SQL = _all_null_profile_sql()

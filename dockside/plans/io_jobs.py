@@ -44,3 +44,42 @@ def chart_export(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole reporting job; returns the scorecard."""
     return report_job.report_run(spark, tables_dir, out_dir or run_folder(spark, "report-run"))
+
+
+def _counts_sql(name_col: str, parts: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS {name_col}, CAST(count(*) AS BIGINT) AS rows_written, "
+        f"CAST(count(*) AS BIGINT) AS rows_read_back FROM ({sql}) t"
+        for name, sql in parts.items())
+
+
+def _report_sql() -> dict[str, str]:
+    from dockside.operators.capacity import SCENARIO_ANALYSIS_SQL
+    from dockside.operators.delivery import CARRIER_PERFORMANCE_SQL
+    from dockside.operators.forecast import FORECAST_ACCURACY_SQL
+    from dockside.operators.inventory import INVENTORY_KPIS_SQL
+    from dockside.plans.scorecard import KPI_SUMMARY_SQL
+    return {
+        "carrier_performance": CARRIER_PERFORMANCE_SQL,
+        "inventory_kpis": INVENTORY_KPIS_SQL,
+        "forecast_accuracy": FORECAST_ACCURACY_SQL,
+        "scenario_analysis": SCENARIO_ANALYSIS_SQL,
+        "kpi_summary": KPI_SUMMARY_SQL,
+    }
+
+
+def _chart_sql() -> dict[str, str]:
+    from dockside.operators.capacity import SCENARIO_UTILIZATION_SQL
+    from dockside.operators.delivery import OTIF_BY_CARRIER_SQL
+    from dockside.operators.forecast import FORECAST_ACCURACY_RISKS_SQL
+    return {
+        "chart_source_otif_by_carrier": OTIF_BY_CARRIER_SQL,
+        "chart_source_scenario_utilization": SCENARIO_UTILIZATION_SQL,
+        "chart_source_forecast_accuracy_risks": FORECAST_ACCURACY_RISKS_SQL,
+    }
+
+
+# Reference SQL (DuckDB dialect): the row counts each export must report.
+REPORT_EXPORT_SQL = _counts_sql("report_name", _report_sql())
+CHART_EXPORT_SQL = _counts_sql("extract_name", _chart_sql())
+RAW_TABLE_EXPORT_SQL = _counts_sql("table_name", {name: f"SELECT * FROM {name}" for name in REPORT_INPUTS})
