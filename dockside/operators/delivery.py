@@ -34,43 +34,56 @@ def order_delivery_status(orders: DataFrame) -> DataFrame:
         "order_id", "warehouse_id", "carrier_id", "delivered_on_time", "delay_days")
 
 
-def _lane_orders(orders: DataFrame, carriers: DataFrame) -> DataFrame:
-    # An inner equi-join: orders whose carrier is null or unlisted fall out,
-    # as they would from the lane grouping. A carrier listed n times counts
-    # its orders n times. The carrier table is a small dimension, so Spark
-    # broadcasts it whenever its measured size is under the broadcast limit
-    # and falls back to a shuffle join otherwise.
-    lanes = orders.filter(F.col("warehouse_id").isNotNull() & F.col("carrier_id").isNotNull())
-    dims = carriers.select("carrier_id", "carrier_name", "mode").filter(
-        F.col("carrier_id").isNotNull() & F.col("carrier_name").isNotNull() & F.col("mode").isNotNull())
-    return with_delivery_flags(lanes.join(dims, "carrier_id", "inner"))
+def _lane_partials(orders: DataFrame, extra_keys: list) -> DataFrame:
+    # Partial lane figures per (warehouse_id, carrier_id): additive sums and
+    # counts, so the carrier join below runs on one row per lane instead of
+    # one per order.
+    lanes = with_delivery_flags(
+        orders.filter(F.col("warehouse_id").isNotNull() & F.col("carrier_id").isNotNull()))
+    return lanes.groupBy(*extra_keys, "warehouse_id", "carrier_id").agg(
+        F.count("order_id").alias("_orders"),
+        F.sum("ordered_units").alias("_units"),
+        F.count_if(F.col("delivered_on_time")).alias("_on_time"),
+        F.sum("delay_days").alias("_delay_sum"),
+        F.count("delay_days").alias("_delay_n"),
+    )
 
 
-def _lane_metrics(flagged: DataFrame, keys: list) -> DataFrame:
-    agg = flagged.groupBy(*keys).agg(
-        F.count("order_id").alias("total_orders"),
-        sum0("ordered_units").alias("total_units"),
-        F.count_if(F.col("delivered_on_time")).alias("on_time_orders"),
-        F.avg("delay_days").alias("_mean_delay"),
+def _lane_metrics(orders: DataFrame, carriers: DataFrame, extra_keys: list) -> DataFrame:
+    # Joining carriers after the partial aggregate gives the same figures as
+    # joining every order: an inner equi-join drops null or unlisted
+    # carriers, and a carrier listed n times adds its lane n times, which the
+    # final aggregate sums exactly as it would n copies of each order. The
+    # carrier table is a small dimension; Spark broadcasts it when its
+    # measured size is under the broadcast limit and shuffles otherwise.
+    dims = carriers.select("carrier_id", "carrier_name", "mode").filter(
+        F.col("carrier_id").isNotNull() & F.col("carrier_name").isNotNull() & F.col("mode").isNotNull())
+    keys = [*extra_keys, *LANE_KEYS]
+    joined = _lane_partials(orders, extra_keys).join(dims, "carrier_id", "inner")
+    agg = joined.groupBy(*keys).agg(
+        F.sum("_orders").alias("total_orders"),
+        F.coalesce(F.sum("_units"), F.lit(0).cast("bigint")).alias("total_units"),
+        F.sum("_on_time").alias("on_time_orders"),
+        F.sum("_delay_sum").alias("_delay_sum"),
+        F.sum("_delay_n").alias("_delay_n"),
     )
     return agg.select(
         *keys, "total_orders", "total_units", "on_time_orders",
-        r2("_mean_delay").alias("avg_delay_days"),
+        r2(safe_ratio("_delay_sum", "_delay_n")).alias("avg_delay_days"),
         r2(safe_ratio("on_time_orders", "total_orders") * F.lit(100.0)).alias("otif_percent"),
     )
 
 
 def carrier_performance(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     """Volume, on-time rate and mean delay per lane, worst lanes first."""
-    out = _lane_metrics(_lane_orders(orders, carriers), LANE_KEYS)
+    out = _lane_metrics(orders, carriers, [])
     return out.orderBy(F.asc_nulls_last("otif_percent"), F.asc_nulls_last("avg_delay_days"), *LANE_KEYS)
 
 
 def carrier_performance_monthly(orders: DataFrame, carriers: DataFrame) -> DataFrame:
     """carrier_performance split by the calendar month of the order date."""
-    flagged = _lane_orders(orders, carriers).withColumn(
-        "order_month", F.trunc("order_date", "month"))
-    return _lane_metrics(flagged, ["order_month", *LANE_KEYS])
+    monthly = orders.withColumn("order_month", F.trunc("order_date", "month"))
+    return _lane_metrics(monthly, carriers, ["order_month"])
 
 
 def otif_by_carrier(performance: DataFrame) -> DataFrame:

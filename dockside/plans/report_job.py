@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.operators import capacity, delivery, forecast, inventory
@@ -63,6 +64,11 @@ def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = Tr
     orders = current_orders(t["customer_orders"])
     snaps = current_snapshots(t["inventory"])
     fc = current_forecasts(t["demand_forecast"])
+    if materialize:
+        # Current orders feed four reports: deduplicate them once and keep
+        # them in executor memory and disk; a lost block is recomputed from
+        # its lineage. The reports themselves are checkpointed below.
+        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
 
     perf = delivery.carrier_performance(orders, t["carriers"])
     kpis = inventory.inventory_kpis(snaps, orders)
@@ -75,6 +81,8 @@ def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = Tr
     summary = kpi_summary(orders, perf, acc, kpis, analysis)
     if materialize:
         summary = summary.checkpoint(eager=True)
+    if materialize:
+        orders.unpersist()
     return ReportSet(
         carrier_performance=perf,
         inventory_kpis=kpis,
