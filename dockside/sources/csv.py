@@ -18,6 +18,10 @@ from dockside.schemas import SCHEMAS
 # Field texts read as missing, besides an empty unquoted field.
 MISSING_MARKERS = ("NA", "NaN", "null")
 
+# Stand-in for a quoted empty field ("") while parsing: Spark would otherwise
+# read it as the null value, and an empty string would not survive the trip.
+_EMPTY_TEXT = "\u0001empty\u0001"
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -60,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     the header is an error.
     """
     raw = (spark.read.options(**_COMMON).option("multiLine", "true")
-           .option("inferSchema", "false").option("nullValue", "").option("emptyValue", "")
+           .option("inferSchema", "false").option("nullValue", "").option("emptyValue", _EMPTY_TEXT)
            .option("enforceSchema", "false").csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
@@ -68,7 +72,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         text = F.col(f"`{field.name}`")
-        text = F.when(text.isin(*MISSING_MARKERS), F.lit(None).cast("string")).otherwise(text)
+        text = (F.when(text.isin(*MISSING_MARKERS), F.lit(None).cast("string"))
+                .when(text == _EMPTY_TEXT, F.lit("")).otherwise(text))
         cols.append(_typed(text, field.dataType).alias(field.name))
     return raw.select(*cols)
 
