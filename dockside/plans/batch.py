@@ -293,3 +293,16 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrivals_report(load_tables(spark, folder, FEEDS))
+
+
+# Models
+
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    from dockside.operators import models
+    return models.demand_forecast_model(_orders(spark, folder), _forecasts(spark, folder))
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    from dockside.operators import models
+    t = load_tables(spark, folder, ["carriers", "warehouses"])
+    return models.delivery_delay_model(_orders(spark, folder), t["carriers"], t["warehouses"])
