@@ -18,9 +18,19 @@ from dockside.sources.versioned import VersionedTable
 
 
 def merge_latest(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current table after merging ``batch`` into ``existing``."""
-    combined = batch if existing is None else existing.unionByName(batch)
-    return latest_by_key(combined, keys)
+    """The current table after merging ``batch`` into ``existing``.
+
+    Stored rows whose key the batch does not touch pass through unchanged:
+    they are split off with an anti-join on the batch's keys, which Spark
+    broadcasts when the batch is small, so the stored table is scanned but
+    not shuffled. Only touched keys are ranked again.
+    """
+    if existing is None:
+        return latest_by_key(batch, keys)
+    touched = batch.select(*keys).distinct()
+    untouched = existing.join(touched, list(keys), "left_anti")
+    contested = existing.join(touched, list(keys), "left_semi").unionByName(batch)
+    return untouched.unionByName(latest_by_key(contested, keys))
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table_root: str, keys: Sequence[str]) -> DataFrame:
@@ -58,10 +68,16 @@ def merge_history(spark: SparkSession, batch: DataFrame, table_root: str) -> Dat
     """
     table = VersionedTable(spark, table_root)
     existing = table.read()
-    base = batch.select(*HISTORY_BASE_COLUMNS)
-    if existing is not None:
-        base = existing.select(*HISTORY_BASE_COLUMNS).unionByName(base)
-    table.commit(version_history(base), note="history")
+    fresh = batch.select(*HISTORY_BASE_COLUMNS)
+    if existing is None:
+        table.commit(version_history(fresh), note="history")
+        return table.read()
+    # Orders the batch does not touch keep their stored versions as they
+    # are; only touched orders are renumbered.
+    touched = fresh.select("order_id").distinct()
+    untouched = existing.join(touched, "order_id", "left_anti")
+    contested = existing.join(touched, "order_id", "left_semi").select(*HISTORY_BASE_COLUMNS).unionByName(fresh)
+    table.commit(untouched.unionByName(version_history(contested)), note="history")
     return table.read()
 
 

@@ -31,14 +31,18 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Write the five reports as header CSV and report the counts."""
     out = out_dir or run_folder(spark, "reports")
     rs = report_job.compute_reports(spark, tables_dir)
-    return export_reports(spark, rs.reports(), out)
+    counts = export_reports(spark, rs.reports(), out)
+    report_job.release(rs)
+    return counts
 
 
 def chart_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three chart extracts as single header CSV files."""
     out = out_dir or run_folder(spark, "charts")
     rs = report_job.compute_reports(spark, tables_dir)
-    return export_charts(spark, rs.charts(), out)
+    counts = export_charts(spark, rs.charts(), out)
+    report_job.release(rs)
+    return counts
 
 
 def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

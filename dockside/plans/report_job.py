@@ -2,16 +2,18 @@
 
 All five inputs are checked before anything is computed; a missing input
 fails the job with one error naming every missing table and nothing is
-written. The four reports and the scorecard are computed and checkpointed
-to the session's checkpoint folder before the first write, so a failure
-while computing leaves earlier outputs untouched, a lost executor does not
-send the job back to the raw feeds, and every output comes from the same
-file listing of the inputs. Outputs are replaced whole (overwrite mode), so
+written. The four reports and the scorecard are computed and kept
+before the first write, so a failure while computing leaves earlier
+outputs untouched and every output comes from the same computation over
+one file listing of the inputs; reliable checkpoints to the session's
+checkpoint folder are available for runs that must not go back to the raw
+feeds after an executor loss. Outputs are replaced whole (overwrite mode), so
 a rerun after a stop replaces all of them.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -53,21 +55,23 @@ class ReportSet:
         }
 
 
-def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = True) -> ReportSet:
+def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = True,
+                    reliable: bool = False) -> ReportSet:
     """Load the five inputs and compute every report and chart extract.
 
-    With ``materialize`` the four reports and the scorecard are written to
-    the checkpoint folder now (reliable checkpoints), and the charts derive
-    from those copies.
+    With ``materialize`` the four reports and the scorecard are computed now
+    and kept in executor memory and disk, so writing them later reads no
+    input again and every output comes from the same computation. A lost
+    executor recomputes its blocks from the inputs. With ``reliable`` the
+    reports are also checkpointed to the session's checkpoint folder, which
+    cuts their lineage at the cost of one more write each.
     """
     t = load_tables(spark, tables_dir)
     orders = current_orders(t["customer_orders"])
     snaps = current_snapshots(t["inventory"])
     fc = current_forecasts(t["demand_forecast"])
     if materialize:
-        # Current orders feed four reports: deduplicate them once and keep
-        # them in executor memory and disk; a lost block is recomputed from
-        # its lineage. The reports themselves are checkpointed below.
+        # Current orders feed four reports: deduplicate them once.
         orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
 
     perf = delivery.carrier_performance(orders, t["carriers"])
@@ -76,12 +80,14 @@ def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = Tr
     analysis = capacity.scenario_analysis(
         capacity.scenario_days(capacity.daily_demand(orders), t["warehouses"]))
     if materialize:
-        checkpoint_root(spark)
-        perf, kpis, acc, analysis = (df.checkpoint(eager=True) for df in (perf, kpis, acc, analysis))
+        # The four reports are independent Spark jobs; submit them together
+        # so their stages share the executors.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            perf, kpis, acc, analysis = pool.map(
+                lambda df: _keep(spark, df, reliable), (perf, kpis, acc, analysis))
     summary = kpi_summary(orders, perf, acc, kpis, analysis)
     if materialize:
-        summary = summary.checkpoint(eager=True)
-    if materialize:
+        summary = _keep(spark, summary, reliable)
         orders.unpersist()
     return ReportSet(
         carrier_performance=perf,
@@ -95,10 +101,27 @@ def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = Tr
     )
 
 
+def _keep(spark: SparkSession, df: DataFrame, reliable: bool) -> DataFrame:
+    if reliable:
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def release(reports: ReportSet) -> None:
+    """Drop the kept copies of the reports, apart from the scorecard."""
+    for df in (reports.carrier_performance, reports.inventory_kpis,
+               reports.forecast_accuracy, reports.scenario_analysis):
+        df.unpersist()
+
+
 def report_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Run the whole job; reports go to ``out_dir/reports``, charts to
     ``out_dir/charts``. Returns the scorecard rows."""
     rs = compute_reports(spark, tables_dir)
     export_reports(spark, rs.reports(), f"{out_dir.rstrip('/')}/reports").collect()
     export_charts(spark, rs.charts(), f"{out_dir.rstrip('/')}/charts").collect()
+    release(rs)
     return rs.kpi_summary

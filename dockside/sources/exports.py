@@ -7,7 +7,8 @@ storage is what was meant to.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,16 @@ CHART_EXTRACTS = {
 }
 
 
+# Independent small outputs are written by concurrent Spark jobs, submitted
+# from this many driver threads.
+WRITE_THREADS = 4
+
+
+def _each(items: Mapping[str, DataFrame], write: Callable[[str, DataFrame], tuple[str, int, int]]):
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        return list(pool.map(lambda kv: write(*kv), items.items()))
+
+
 def _counts(spark: SparkSession, rows: list[tuple[str, int, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{name_col} string, rows_written bigint, rows_read_back bigint")
 
@@ -39,13 +50,13 @@ def export_raw_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_
 
     Returns one row per table with the rows written and the rows read back.
     """
-    rows = []
-    for name, df in tables.items():
+    def one(name: str, df: DataFrame):
         path = f"{out_dir.rstrip('/')}/{name}"
         ordered = df.select(*[f.name for f in SCHEMAS[name].fields]) if name in SCHEMAS else df
         write_csv(ordered, path)
-        rows.append((name, df.count(), _count_back(spark, path)))
-    return _counts(spark, rows, "table_name")
+        return name, df.count(), _count_back(spark, path)
+
+    return _counts(spark, _each(tables, one), "table_name")
 
 
 def read_back_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -60,24 +71,24 @@ def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_di
     part files in that order, so reading the folder's files in name order
     gives the rows in report order.
     """
-    rows = []
-    for name, df in reports.items():
+    def one(name: str, df: DataFrame):
         path = f"{out_dir.rstrip('/')}/{name}"
         n = df.count()
         write_csv(df, path)
-        rows.append((name, n, _count_back(spark, path)))
-    return _counts(spark, rows, "report_name")
+        return name, n, _count_back(spark, path)
+
+    return _counts(spark, _each(reports, one), "report_name")
 
 
 def export_charts(spark: SparkSession, extracts: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each chart extract as one header CSV file, replacing old output."""
-    rows = []
-    for name, df in extracts.items():
+    def one(name: str, df: DataFrame):
         path = f"{out_dir.rstrip('/')}/{name}"
         n = df.count()
         write_csv(df, path, single_file=True)
-        rows.append((name, n, _count_back(spark, path)))
-    return _counts(spark, rows, "extract_name")
+        return name, n, _count_back(spark, path)
+
+    return _counts(spark, _each(extracts, one), "extract_name")
 
 
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
