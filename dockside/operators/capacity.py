@@ -328,3 +328,35 @@ SELECT warehouse_id, order_date, ordered_units, daily_capacity_units, utilizatio
 FROM ({SCENARIO_DAYS_SQL}) s
 WHERE scenario = 'Baseline' AND capacity_risk_flag = 'HIGH RISK'
 """
+
+
+def warehouse_utilization_monthly(days: DataFrame, scenario: str = "Baseline") -> DataFrame:
+    """Utilization per warehouse and calendar month under one scenario.
+
+    days_with_orders counts the month's scenario days; the mean and peak are
+    over days with a utilization (capacity above 0), the mean summed in
+    whole hundredths and rounded to two decimals with ties to even.
+    """
+    base = days.filter(F.col("scenario") == scenario).withColumn(
+        "order_month", F.date_format("order_date", "yyyy-MM"))
+    return base.groupBy("warehouse_id", "order_month").agg(
+        F.count(F.lit(1)).alias("days_with_orders"),
+        sum0("ordered_units").alias("ordered_units"),
+        (F.rint(_hundredths_mean("utilization_percent")) / F.lit(100.0)).alias("avg_utilization_percent"),
+        r2(F.max("utilization_percent")).alias("max_utilization_percent"),
+        F.count_if(F.col("capacity_risk_flag") == HIGH_RISK).alias("high_risk_days"),
+    )
+
+
+WAREHOUSE_UTILIZATION_MONTHLY_SQL = f"""
+SELECT warehouse_id, strftime(order_date, '%Y-%m') AS order_month,
+       CAST(count(*) AS BIGINT) AS days_with_orders,
+       CAST(coalesce(sum(ordered_units), 0) AS BIGINT) AS ordered_units,
+       round_even(CAST(sum(round_even(utilization_percent * 100, 0)) AS DOUBLE) / nullif(count(utilization_percent), 0), 0) / 100
+         AS avg_utilization_percent,
+       round_even(max(utilization_percent) * 100, 0) / 100 AS max_utilization_percent,
+       CAST(count(CASE WHEN capacity_risk_flag = 'HIGH RISK' THEN 1 END) AS BIGINT) AS high_risk_days
+FROM ({SCENARIO_DAYS_SQL}) s
+WHERE scenario = 'Baseline'
+GROUP BY 1, 2
+"""

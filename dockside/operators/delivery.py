@@ -400,3 +400,60 @@ SELECT l.warehouse_id, l.carrier_id, delivered_orders, late_orders,
 FROM l LEFT JOIN carrier_risk r ON l.carrier_id = r.carrier_id
 LEFT JOIN warehouse_surcharge s ON l.warehouse_id = s.warehouse_id
 """
+
+
+def carrier_mode_performance(orders: DataFrame, carriers: DataFrame) -> DataFrame:
+    """On-time rate and mean delay per carrier mode, pooled over orders.
+
+    The mode text is trimmed and lower-cased, so a dirty ``parcel `` counts
+    as parcel. Each order counts once per distinct (carrier_id, mode) of its
+    carrier: a carrier listed twice identically does not double its orders.
+    Orders with a null or unlisted carrier, or a carrier without mode, are
+    left out. Orders are reduced per carrier id before the join.
+    """
+    modes = (carriers.filter(F.col("carrier_id").isNotNull() & F.col("mode").isNotNull())
+             .select("carrier_id", F.lower(strip_unicode_space("mode")).alias("mode")).distinct())
+    flagged = with_delivery_flags(orders.filter(F.col("carrier_id").isNotNull()))
+    per_carrier = flagged.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(F.col("delivered_on_time")).alias("_on_time"),
+        F.sum("delay_days").alias("_delay_sum"),
+        F.count("delay_days").alias("_delay_n"),
+    )
+    agg = per_carrier.join(modes, "carrier_id", "inner").groupBy("mode").agg(
+        F.countDistinct("carrier_id").alias("carriers"),
+        F.sum("_orders").alias("total_orders"),
+        F.sum("_on_time").alias("on_time_orders"),
+        F.sum("_delay_sum").alias("_delay_sum"),
+        F.sum("_delay_n").alias("_delay_n"),
+    )
+    return agg.select(
+        "mode", "carriers", "total_orders", "on_time_orders",
+        r2(safe_ratio("_delay_sum", "_delay_n")).alias("avg_delay_days"),
+        r2(safe_ratio("on_time_orders", "total_orders") * F.lit(100.0)).alias("otif_percent"),
+    )
+
+
+CARRIER_MODE_PERFORMANCE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+modes AS (
+  SELECT DISTINCT carrier_id, lower(regexp_replace(mode,
+           '^[\\x{{0009}}-\\x{{000D}}\\x{{0020}}\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+|[\\x{{0009}}-\\x{{000D}}\\x{{0020}}\\x{{0085}}\\x{{00A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+$',
+           '', 'g')) AS mode
+  FROM carriers WHERE carrier_id IS NOT NULL AND mode IS NOT NULL
+), o AS (
+  SELECT m.mode, o.carrier_id,
+         CASE WHEN o.actual_delivery_date <= o.promised_delivery_date THEN 1 ELSE 0 END AS on_time,
+         CASE WHEN date_diff('day', o.promised_delivery_date, o.actual_delivery_date) < 0 THEN 0
+              ELSE date_diff('day', o.promised_delivery_date, o.actual_delivery_date) END AS delay
+  FROM current_orders o JOIN modes m ON o.carrier_id = m.carrier_id
+), a AS (
+  SELECT mode, CAST(count(DISTINCT carrier_id) AS BIGINT) AS carriers, CAST(count(*) AS BIGINT) AS total_orders,
+         CAST(sum(on_time) AS BIGINT) AS on_time_orders, avg(delay) AS mean_delay
+  FROM o GROUP BY mode
+)
+SELECT mode, carriers, total_orders, on_time_orders,
+       round_even(mean_delay * 100, 0) / 100 AS avg_delay_days,
+       round_even(CAST(on_time_orders AS DOUBLE) / nullif(total_orders, 0) * 100 * 100, 0) / 100 AS otif_percent
+FROM a
+"""

@@ -88,15 +88,22 @@ def approx_top_skus(orders: DataFrame, min_share: float = 0.0005) -> DataFrame:
 
 
 def region_flows(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Orders and units from each customer region to each warehouse region."""
+    """Orders and units from each customer region to each warehouse region.
+
+    Orders are first reduced to one row per (cleaned customer region,
+    warehouse), so the warehouse join sees a few rows per site however many
+    orders a busy site ships; the second aggregate folds sites into their
+    regions.
+    """
+    per_site = (orders.filter(F.col("warehouse_id").isNotNull())
+                .groupBy(canonical_region("customer_region").alias("customer_region"), "warehouse_id")
+                .agg(F.count(F.lit(1)).alias("_orders"), F.sum("ordered_units").alias("_units")))
     sites = warehouses.select("warehouse_id", F.col("region").alias("_site_region"))
-    joined = orders.filter(F.col("warehouse_id").isNotNull()).join(sites, "warehouse_id", "inner")
-    return (joined.select(
-        canonical_region("customer_region").alias("customer_region"),
-        F.coalesce("_site_region", F.lit("Unknown")).alias("warehouse_region"),
-        "ordered_units")
-        .groupBy("customer_region", "warehouse_region")
-        .agg(F.count(F.lit(1)).alias("orders"), sum0("ordered_units").alias("ordered_units")))
+    joined = per_site.join(sites, "warehouse_id", "inner")
+    return (joined.groupBy("customer_region",
+                           F.coalesce("_site_region", F.lit("Unknown")).alias("warehouse_region"))
+            .agg(F.sum("_orders").alias("orders"),
+                 F.coalesce(F.sum("_units"), F.lit(0).cast("bigint")).alias("ordered_units")))
 
 
 def approx_distinct_skus_by_warehouse(orders: DataFrame, rsd: float = 0.01) -> DataFrame:

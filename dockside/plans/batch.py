@@ -306,3 +306,13 @@ def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     from dockside.operators import models
     t = load_tables(spark, folder, ["carriers", "warehouses"])
     return models.delivery_delay_model(_orders(spark, folder), t["carriers"], t["warehouses"])
+
+
+# Further reports
+
+def warehouse_utilization_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.warehouse_utilization_monthly(scenario_days(spark, folder))
+
+
+def carrier_mode_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.carrier_mode_performance(_orders(spark, folder), _table(spark, folder, "carriers"))
