@@ -3,6 +3,7 @@
 from dockside.functions.numeric import (
     clip0,
     exact_mean,
+    exact_sum,
     r2,
     rint_long,
     safe_ratio,
@@ -16,6 +17,7 @@ __all__ = [
     "clip0",
     "days_between",
     "exact_mean",
+    "exact_sum",
     "month_text",
     "r2",
     "rint_long",

@@ -52,3 +52,8 @@ def exact_mean(x) -> Column:
     values.
     """
     return F.avg(_col(x).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_sum(x) -> Column:
+    """Sum of a double column in exact decimal arithmetic, cast back to double."""
+    return F.sum(_col(x).cast(EXACT_SUM_TYPE)).cast("double")

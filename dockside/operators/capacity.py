@@ -134,18 +134,21 @@ def capacity_backlog(daily: DataFrame, warehouses: DataFrame,
     b_t = max(0, b_{t-1} + d_t - c) in closed form, so it runs as two
     running-window aggregates per warehouse instead of a sequential loop.
     """
-    active = daily.select("warehouse_id").distinct()
     caps = (warehouses.filter(F.col("daily_capacity_units").isNotNull())
-            .select("warehouse_id", F.col("daily_capacity_units").alias("_cap"))
-            .join(active, "warehouse_id", "left_semi"))
+            .select("warehouse_id", F.col("daily_capacity_units").alias("_cap")))
     days = caps.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    demand = daily.select("warehouse_id", F.col("order_date").alias("day"), F.col("ordered_units").alias("_d"))
+    demand = daily.select("warehouse_id", F.col("order_date").alias("day"), F.col("ordered_units").alias("_d"),
+                          F.lit(True).alias("_has"))
     joined = days.join(demand, ["warehouse_id", "day"], "left").withColumn(
         "demand_units", F.coalesce("_d", F.lit(0).cast("bigint")))
     running = Window.partitionBy("warehouse_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ordered = Window.partitionBy("warehouse_id").orderBy("day")
-    s = joined.withColumn("_s", F.sum(F.col("demand_units") - F.col("_cap")).over(running))
+    # Warehouses with at least one order: found in the same window pass as
+    # the backlog, rather than by a second read of the daily totals.
+    whole = Window.partitionBy("warehouse_id")
+    active = joined.withColumn("_active", F.max(F.col("_has").isNotNull()).over(whole)).filter("_active")
+    s = active.withColumn("_s", F.sum(F.col("demand_units") - F.col("_cap")).over(running))
     b = s.withColumn("backlog_units", F.col("_s") - F.least(F.min("_s").over(running), F.lit(0)))
     prev = F.coalesce(F.lag("backlog_units", 1).over(ordered), F.lit(0))
     return b.select(

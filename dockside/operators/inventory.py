@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockside.functions import exact_mean, r2, safe_ratio, sum0
+from dockside.functions import exact_mean, exact_sum, r2, safe_ratio, sum0
 from dockside.operators.current import CURRENT_ORDERS_CTE, CURRENT_SNAPSHOTS_CTE
 
 PAIR = ["warehouse_id", "sku"]
@@ -129,18 +129,12 @@ def inventory_value_by_warehouse(kpis: DataFrame) -> DataFrame:
     """Stock value, pair count and reorder-risk pairs per warehouse."""
     return kpis.groupBy("warehouse_id").agg(
         F.count(F.lit(1)).alias("sku_pairs"),
-        F.coalesce(exact_sum_double("inventory_value"), F.lit(0.0)).alias("inventory_value"),
+        F.coalesce(exact_sum("inventory_value"), F.lit(0.0)).alias("inventory_value"),
         F.count_if(F.col("inventory_status") == REORDER_RISK).alias("reorder_risk_pairs"),
         sum0("ordered_units").alias("ordered_units"),
     )
 
 
-def exact_sum_double(name: str):
-    """Sum of a double column in exact decimal arithmetic, cast back to double."""
-    from dockside.functions.numeric import EXACT_SUM_TYPE
-    return F.sum(F.col(name).cast(EXACT_SUM_TYPE)).cast("double")
-
-
 def top_turnover_skus(kpis: DataFrame, k: int = 5) -> DataFrame:
     """The k fastest-turning SKUs in each warehouse.
 
@@ -166,8 +160,11 @@ def order_stock_asof(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     orders on the full key; a key holding a large share of the orders is
     split by adaptive skew-join handling.
     """
-    placed = orders.filter(F.col("warehouse_id").isNotNull())
-    probes = placed.select(*PAIR, F.col("order_date").alias("_day")).distinct().select(
+    placed = orders.filter(F.col("warehouse_id").isNotNull()).select("order_id", *PAIR, "order_date")
+    # Counting the orders of each probe day makes this branch read the same
+    # columns as the join back below, so both share one shuffle of orders.
+    probes = placed.groupBy(*PAIR, F.col("order_date").alias("_day")).agg(
+        F.count("order_id").alias("_orders")).select(
         *PAIR, "_day", F.lit(1).alias("_kind"),
         F.lit(None).cast("struct<snapshot_date:date,on_hand_units:bigint,reorder_point:bigint>").alias("_snap"))
     snaps = snapshots.select(
@@ -178,7 +175,7 @@ def order_stock_asof(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     merged = probes.unionByName(snaps).withColumn("_asof", F.last("_snap", ignorenulls=True).over(w))
     lookup = merged.filter(F.col("_kind") == 1).select(
         *PAIR, F.col("_day").alias("order_date"), "_asof")
-    joined = placed.select("order_id", *PAIR, "order_date").join(lookup, [*PAIR, "order_date"], "left")
+    joined = placed.join(lookup, [*PAIR, "order_date"], "left")
     on_hand, reorder = F.col("_asof.on_hand_units"), F.col("_asof.reorder_point")
     return joined.select(
         "order_id", *PAIR, "order_date",

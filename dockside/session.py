@@ -8,7 +8,6 @@ and tests, a fresh folder is made for it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,18 +68,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
-
-
-def materialize(spark: SparkSession, df, name: str):
-    """Write ``df`` as Parquet under a new run folder and read it back.
-
-    Cuts the lineage (a lost executor re-reads the written files instead of
-    recomputing from the raw feeds) and lets several consumers read only the
-    columns each needs, which a cached or checkpointed plan would not.
-    """
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
