@@ -50,16 +50,40 @@ def _lane_partials(orders: DataFrame, extra_keys: list) -> DataFrame:
 
 
 def _lane_metrics(orders: DataFrame, carriers: DataFrame, extra_keys: list) -> DataFrame:
-    # Joining carriers after the partial aggregate gives the same figures as
-    # joining every order: an inner equi-join drops null or unlisted
-    # carriers, and a carrier listed n times adds its lane n times, which the
-    # final aggregate sums exactly as it would n copies of each order. The
-    # carrier table is a small dimension; Spark broadcasts it when its
-    # measured size is under the broadcast limit and shuffles otherwise.
+    return lanes_from_partials(_lane_partials(orders, extra_keys), carriers, extra_keys)
+
+
+def lane_contributions(orders: DataFrame) -> DataFrame:
+    """Per order, its additive share of the lane figures (for streamed lanes)."""
+    flagged = with_delivery_flags(orders)
+    return flagged.select(
+        "order_id", "loaded_at", "warehouse_id", "carrier_id",
+        F.coalesce("ordered_units", F.lit(0).cast("bigint")).alias("_units"),
+        F.col("delivered_on_time").cast("bigint").alias("_on_time"),
+        F.coalesce("delay_days", F.lit(0)).cast("bigint").alias("_delay_sum"),
+        F.col("delay_days").isNotNull().cast("bigint").alias("_delay_n"),
+    )
+
+
+LANE_MEASURES = ["_units", "_on_time", "_delay_sum", "_delay_n"]
+
+
+def lanes_from_partials(partials: DataFrame, carriers: DataFrame, extra_keys: list | None = None) -> DataFrame:
+    """Lane report from partial sums per (warehouse_id, carrier_id).
+
+    Joining carriers after the partial aggregate gives the same figures as
+    joining every order: an inner equi-join drops null or unlisted
+    carriers, and a carrier listed n times adds its lane n times, which the
+    final aggregate sums exactly as it would n copies of each order. The
+    carrier table is a small dimension; Spark broadcasts it when its
+    measured size is under the broadcast limit and shuffles otherwise.
+    """
+    extra_keys = list(extra_keys or [])
     dims = carriers.select("carrier_id", "carrier_name", "mode").filter(
         F.col("carrier_id").isNotNull() & F.col("carrier_name").isNotNull() & F.col("mode").isNotNull())
     keys = [*extra_keys, *LANE_KEYS]
-    joined = _lane_partials(orders, extra_keys).join(dims, "carrier_id", "inner")
+    placed = partials.filter(F.col("warehouse_id").isNotNull() & F.col("carrier_id").isNotNull())
+    joined = placed.join(dims, "carrier_id", "inner")
     agg = joined.groupBy(*keys).agg(
         F.sum("_orders").alias("total_orders"),
         F.coalesce(F.sum("_units"), F.lit(0).cast("bigint")).alias("total_units"),

@@ -15,6 +15,7 @@ from dockside.schemas import FEED_KEYS
 from dockside.session import run_folder
 from dockside.sources.tables import load_tables
 from dockside.streaming.feeds import read_feed_stream
+from dockside.streaming.retractions import read_partials, run_retraction_stream, signed_contributions
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
 
 
@@ -42,45 +43,88 @@ def stream_inventory_upsert(spark: SparkSession, tables_dir: str, store_root: st
 
 
 def stream_forecast_accuracy(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Forecast accuracy per pair, kept current as forecast rows stream in."""
+    """Forecast accuracy per pair, kept by retraction as forecast rows stream in.
+
+    A forecast key counts once, in its latest arrival; a late restatement
+    takes back the earlier values of that key.
+    """
     store = _store(spark, "stream-forecast-accuracy", store_root)
-    _merge_feed(spark, tables_dir, "demand_forecast", store,
-                {"forecast_accuracy": forecast.forecast_accuracy})
-    return read_report(spark, store, "forecast_accuracy")
+    stream = read_feed_stream(spark, tables_dir, "demand_forecast").select(
+        "forecast_date", "sku", "warehouse_id", "loaded_at",
+        F.coalesce("actual_units", F.lit(0).cast("bigint")).alias("actual_units"),
+        F.coalesce("forecast_units", F.lit(0).cast("bigint")).alias("forecast_units"))
+    signed = signed_contributions(stream, FEED_KEYS["demand_forecast"], "loaded_at",
+                                  ["actual_units", "forecast_units"])
+    run_retraction_stream(spark, signed, ["warehouse_id", "sku"], ["actual_units", "forecast_units"],
+                          store, f"{store}/_checkpoint")
+    totals = read_partials(spark, store, "warehouse_id string, sku string, _n bigint, "
+                                         "actual_units bigint, forecast_units bigint")
+    return forecast.accuracy_from_totals(totals)
+
+
+def _order_stream(spark, tables_dir, contributions):
+    return contributions(read_feed_stream(spark, tables_dir, "customer_orders"))
 
 
 def stream_carrier_performance(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Lane performance kept current from the order stream; newer versions
-    of an order replace its old contribution."""
+    """Lane performance kept by retraction: a newer version of an order takes
+    back its old contribution and adds the new one."""
     store = _store(spark, "stream-carrier-performance", store_root)
     carriers = load_tables(spark, tables_dir, ["carriers"])["carriers"]
-    _merge_feed(spark, tables_dir, "customer_orders", store,
-                {"carrier_performance": lambda cur: delivery.carrier_performance(cur, carriers)})
-    return read_report(spark, store, "carrier_performance")
+    stream = _order_stream(spark, tables_dir, delivery.lane_contributions)
+    signed = signed_contributions(stream, ["order_id"], "loaded_at",
+                                  ["warehouse_id", "carrier_id", *delivery.LANE_MEASURES])
+    run_retraction_stream(spark, signed, ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES,
+                          store, f"{store}/_checkpoint")
+    partials = read_partials(spark, store, "warehouse_id string, carrier_id string, _n bigint, "
+                                           "_units bigint, _on_time bigint, _delay_sum bigint, _delay_n bigint")
+    return delivery.lanes_from_partials(partials.withColumnRenamed("_n", "_orders"), carriers)
+
+
+def _daily_contributions(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "loaded_at", "warehouse_id", "order_date",
+                         F.coalesce("ordered_units", F.lit(0).cast("bigint")).alias("ordered_units"))
+
+
+def _daily_from_partials(spark: SparkSession, store: str) -> DataFrame:
+    partials = read_partials(spark, store, "warehouse_id string, order_date date, _n bigint, ordered_units bigint")
+    return partials.filter(F.col("warehouse_id").isNotNull()).select(
+        "warehouse_id", "order_date", "ordered_units", F.col("_n").alias("orders"))
+
+
+def _run_daily(spark: SparkSession, tables_dir: str, store: str) -> None:
+    stream = _order_stream(spark, tables_dir, _daily_contributions)
+    signed = signed_contributions(stream, ["order_id"], "loaded_at", ["warehouse_id", "order_date", "ordered_units"])
+    run_retraction_stream(spark, signed, ["warehouse_id", "order_date"], ["ordered_units"],
+                          store, f"{store}/_checkpoint")
 
 
 def stream_daily_demand(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Daily units per warehouse kept current from the order stream, late rows included."""
+    """Daily units per warehouse kept by retraction, late rows updating past days."""
     store = _store(spark, "stream-daily-demand", store_root)
-    _merge_feed(spark, tables_dir, "customer_orders", store, {"daily_demand": capacity.daily_demand})
-    return read_report(spark, store, "daily_demand")
+    _run_daily(spark, tables_dir, store)
+    return _daily_from_partials(spark, store)
 
 
 def capacity_alerts(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Warehouse-days whose Baseline utilization is HIGH RISK."""
-    days = capacity.scenario_days(capacity.daily_demand(orders), warehouses,
+    return alerts_from_daily(capacity.daily_demand(orders), warehouses)
+
+
+def alerts_from_daily(daily: DataFrame, warehouses: DataFrame) -> DataFrame:
+    days = capacity.scenario_days(daily, warehouses,
                                   capacity.scenario_rule_list(capacity.STANDARD_SCENARIOS[:1]))
     return days.filter(F.col("capacity_risk_flag") == capacity.HIGH_RISK).select(
         "warehouse_id", "order_date", "ordered_units", "daily_capacity_units", "utilization_percent")
 
 
 def stream_capacity_alerts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """High-risk warehouse-day alerts, raised or withdrawn as daily totals change."""
+    """High-risk warehouse-day alerts from streamed daily totals; an alert is
+    raised or withdrawn as its day's total changes."""
     store = _store(spark, "stream-capacity-alerts", store_root)
     warehouses = load_tables(spark, tables_dir, ["warehouses"])["warehouses"]
-    _merge_feed(spark, tables_dir, "customer_orders", store,
-                {"capacity_alerts": lambda cur: capacity_alerts(cur, warehouses)})
-    return read_report(spark, store, "capacity_alerts")
+    _run_daily(spark, tables_dir, store)
+    return alerts_from_daily(_daily_from_partials(spark, store), warehouses)
 
 
 def stream_late_deliveries(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -48,3 +48,28 @@ def test_stream_merge_survives_a_stop_and_matches_batch(spark, small_dir, scratc
         delivery.carrier_performance(want, carriers).collect())
     assert normalized(read_report(spark, store, "daily_demand").collect()) == normalized(
         capacity.daily_demand(want).collect())
+
+
+def test_retraction_stream_survives_a_stop_and_matches_batch(spark, small_dir, scratch):
+    from dockside.streaming.retractions import read_partials, run_retraction_stream, signed_contributions
+
+    source = _landing(spark, small_dir, scratch)
+    store = os.path.join(scratch, "lanes")
+    ckpt = os.path.join(store, "_checkpoint")
+    carriers = load_tables(spark, small_dir, ["carriers"])["carriers"]
+
+    def signed():
+        stream = delivery.lane_contributions(
+            read_feed_stream(spark, source, "customer_orders", max_files_per_trigger=2))
+        return signed_contributions(stream, ["order_id"], "loaded_at",
+                                    ["warehouse_id", "carrier_id", *delivery.LANE_MEASURES])
+
+    run_retraction_stream(spark, signed(), ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES,
+                          store, ckpt, max_batches=2)
+    run_retraction_stream(spark, signed(), ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES, store, ckpt)
+    partials = read_partials(spark, store, "warehouse_id string, carrier_id string, _n bigint, _units bigint, "
+                                           "_on_time bigint, _delay_sum bigint, _delay_n bigint")
+    got = delivery.lanes_from_partials(partials.withColumnRenamed("_n", "_orders"), carriers)
+    raw = load_tables(spark, small_dir, ["customer_orders"])["customer_orders"]
+    want = delivery.carrier_performance(current_orders(raw), carriers)
+    assert normalized(got.collect()) == normalized(want.collect())
