@@ -82,33 +82,58 @@ def merge_history(spark: SparkSession, batch: DataFrame, table_root: str) -> Dat
 
 
 def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
-                     batches_per_commit: int = 8, max_commits: int | None = None) -> DataFrame:
+                     batches_per_commit: int = 32, max_commits: int | None = None) -> DataFrame:
     """Append the feed to a raw history table, load batch by load batch.
 
-    Pending load batches are taken in ascending order. Each commit writes the
-    distinct rows of up to ``batches_per_commit`` consecutive batches to a
-    new folder and then logs those batch numbers in one log entry, so every
-    batch is stored whole or not at all. A rerun after a stop skips the
-    logged batches and resumes at the first unlogged one. A row's load_batch
-    is one of its columns, so a row of an unlogged batch cannot equal a
-    stored row; duplicates within a batch are dropped. ``max_commits`` stops
-    after that many commits.
+    Pending load batches (those no log entry names) are staged in one pass
+    over the feed: their distinct rows are written once, partitioned by
+    batch. The staged batches are then committed in ascending load_batch
+    order, up to ``batches_per_commit`` per log entry, so a batch is present
+    whole or not at all and a rerun after a stop resumes at the first
+    uncommitted batch (restaging only what is still pending). A row's
+    load_batch is one of its columns, so a row of an uncommitted batch cannot
+    equal a stored row; duplicates within a batch are dropped.
+    ``max_commits`` stops after that many log entries.
     """
+    import uuid
+
     table = VersionedTable(spark, table_root)
-    done = set()
-    for _, _, note in table.log_entries():
-        done.update(int(b) for b in note.split(",") if b)
+    done = _committed_batches(table)
     batch_ids = [r[0] for r in feed.select("load_batch").distinct().orderBy("load_batch").collect()]
     pending = [b for b in batch_ids if b not in done]
-    commits = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        chunk = pending[start:start + batches_per_commit]
-        rows = feed.filter(F.col("load_batch").isin(chunk)).distinct()
-        table.append(rows, note=",".join(str(b) for b in chunk))
-        commits += 1
-    return table.read_all(feed.schema)
+    if pending:
+        staging = f"{table.root}/staged-{uuid.uuid4().hex[:12]}"
+        rows = feed.filter(F.col("load_batch").isin(pending)).distinct()
+        rows.withColumn("_batch", F.col("load_batch")).write.partitionBy("_batch").parquet(staging)
+        commits = 0
+        for start in range(0, len(pending), batches_per_commit):
+            if max_commits is not None and commits >= max_commits:
+                break
+            chunk = pending[start:start + batches_per_commit]
+            table.append_log(_next_version(table), staging, ",".join(str(b) for b in chunk))
+            commits += 1
+    return read_loaded(spark, table_root, feed.schema)
+
+
+def _committed_batches(table: VersionedTable) -> set[int]:
+    done: set[int] = set()
+    for _, _, note in table.log_entries():
+        done.update(int(b) for b in note.split(",") if b)
+    return done
+
+
+def _next_version(table: VersionedTable) -> int:
+    cur = table.current()
+    return 1 if cur is None else cur[0] + 1
+
+
+def read_loaded(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """Every committed batch of an incrementally loaded table."""
+    table = VersionedTable(spark, table_root)
+    paths = [f"{path}/_batch={b}" for _, path, note in table.log_entries() for b in note.split(",") if b]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 # Reference SQL (DuckDB dialect) for the tables these merges produce.

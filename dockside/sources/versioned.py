@@ -81,6 +81,10 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def append_log(self, version: int, path: str, note: str) -> None:
+        """Log ``path`` as committed version ``version`` (one small file)."""
+        self._append_log(version, path, note)
+
     def _append_log(self, version: int, path: str, note: str) -> None:
         entry = self.spark.createDataFrame(
             [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], _LOG_SCHEMA)
