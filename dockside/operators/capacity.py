@@ -363,3 +363,46 @@ FROM ({SCENARIO_DAYS_SQL}) s
 WHERE scenario = 'Baseline'
 GROUP BY 1, 2
 """
+
+
+def capacity_headroom_by_week(days: DataFrame) -> DataFrame:
+    """Spare capacity per scenario, warehouse and ISO week.
+
+    Headroom is scenario capacity minus scenario demand on each day with
+    orders; it is negative on days over capacity. The week is the ISO
+    week with its ISO year, so the days around New Year fall in the week
+    they belong to.
+    """
+    headroom = F.col("scenario_capacity_units") - F.col("scenario_demand_units")
+    weeks = days.withColumns({
+        "iso_year": F.extract(F.lit("YEAROFWEEK"), F.col("order_date")).cast("int"),
+        "iso_week": F.weekofyear("order_date").cast("int"),
+        "_headroom": headroom,
+    })
+    agg = weeks.groupBy("scenario", "warehouse_id", "iso_year", "iso_week").agg(
+        F.min("order_date").alias("first_day"),
+        F.count(F.lit(1)).alias("days_with_orders"),
+        sum0("scenario_demand_units").alias("scenario_demand_units"),
+        sum0("scenario_capacity_units").alias("scenario_capacity_units"),
+        sum0("_headroom").alias("headroom_units"),
+        F.min("_headroom").alias("min_daily_headroom_units"),
+        F.count_if(F.col("_headroom") < 0).alias("days_over_capacity"),
+    )
+    return agg.withColumn("avg_daily_headroom_units", r2(safe_ratio("headroom_units", "days_with_orders")))
+
+
+CAPACITY_HEADROOM_BY_WEEK_SQL = f"""
+WITH d AS (
+  SELECT *, scenario_capacity_units - scenario_demand_units AS h FROM ({SCENARIO_DAYS_SQL}) s
+)
+SELECT scenario, warehouse_id, CAST(isoyear(order_date) AS INTEGER) AS iso_year,
+       CAST(week(order_date) AS INTEGER) AS iso_week, min(order_date) AS first_day,
+       CAST(count(*) AS BIGINT) AS days_with_orders,
+       CAST(coalesce(sum(scenario_demand_units), 0) AS BIGINT) AS scenario_demand_units,
+       CAST(coalesce(sum(scenario_capacity_units), 0) AS BIGINT) AS scenario_capacity_units,
+       CAST(coalesce(sum(h), 0) AS BIGINT) AS headroom_units,
+       min(h) AS min_daily_headroom_units,
+       CAST(count(CASE WHEN h < 0 THEN 1 END) AS BIGINT) AS days_over_capacity,
+       round_even(CAST(coalesce(sum(h), 0) AS DOUBLE) / count(*) * 100, 0) / 100 AS avg_daily_headroom_units
+FROM d GROUP BY 1, 2, 3, 4
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockside.functions import exact_mean, exact_sum, r2, safe_ratio, sum0
+from dockside.functions import exact_mean, exact_sum, month_text, r2, safe_ratio, sum0
 from dockside.operators.current import CURRENT_ORDERS_CTE, CURRENT_SNAPSHOTS_CTE
 
 PAIR = ["warehouse_id", "sku"]
@@ -148,43 +148,113 @@ def top_turnover_skus(kpis: DataFrame, k: int = 5) -> DataFrame:
         "warehouse_id", "turnover_rank", "sku", "inventory_turnover", "ordered_units", "avg_on_hand_units")
 
 
+_SNAP_TYPE = "struct<snapshot_date:date,on_hand_units:bigint,reorder_point:bigint>"
+
+
+def _with_asof_snapshot(probes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Probe rows (PAIR, ``_day``, payload) with ``_asof``: the pair's latest snapshot on or before ``_day``.
+
+    Probe and snapshot rows of a pair are merged in date order, a snapshot
+    sorting before a probe on the same day, and each probe takes the last
+    snapshot seen. Callers reduce their probes to a bounded number of rows
+    per pair and day first, so a pair's window stays small however many
+    orders it has.
+    """
+    probes = probes.withColumns({"_kind": F.lit(1), "_snap": F.lit(None).cast(_SNAP_TYPE)})
+    snaps = snapshots.select(
+        *PAIR, F.col("snapshot_date").alias("_day"), F.lit(0).alias("_kind"),
+        F.struct("snapshot_date", "on_hand_units", "reorder_point").alias("_snap"))
+    w = (Window.partitionBy(*PAIR).orderBy("_day", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    merged = probes.unionByName(snaps, allowMissingColumns=True).withColumn(
+        "_asof", F.last("_snap", ignorenulls=True).over(w))
+    return merged.filter(F.col("_kind") == 1).drop("_kind", "_snap")
+
+
+def _below_reorder(asof: str = "_asof"):
+    on_hand, reorder = F.col(f"{asof}.on_hand_units"), F.col(f"{asof}.reorder_point")
+    return (F.when(F.col(asof).isNull(), F.lit(None).cast("boolean"))
+            .otherwise(F.coalesce(on_hand < reorder, F.lit(False))))
+
+
 def order_stock_asof(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each order with the latest snapshot of its pair on or before its date.
 
     The lookup depends only on (warehouse_id, sku, order_date), so it runs
-    on the distinct probe days rather than on every order: probe days and
-    snapshot days of a pair are merged in date order, a snapshot sorting
-    before a probe on the same day, and each probe takes the last snapshot
-    seen. A pair's window then holds at most one row per calendar day on
-    each side however many orders it has. The result joins back to the
-    orders on the full key; a key holding a large share of the orders is
-    split by adaptive skew-join handling.
+    on the distinct probe days rather than on every order, and a pair's
+    window holds at most one row per calendar day on each side. The result
+    joins back to the orders on the full key; a key holding a large share of
+    the orders is split by adaptive skew-join handling.
     """
     placed = orders.filter(F.col("warehouse_id").isNotNull()).select("order_id", *PAIR, "order_date")
     # Counting the orders of each probe day makes this branch read the same
     # columns as the join back below, so both share one shuffle of orders.
-    probes = placed.groupBy(*PAIR, F.col("order_date").alias("_day")).agg(
-        F.count("order_id").alias("_orders")).select(
-        *PAIR, "_day", F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<snapshot_date:date,on_hand_units:bigint,reorder_point:bigint>").alias("_snap"))
-    snaps = snapshots.select(
-        *PAIR, F.col("snapshot_date").alias("_day"), F.lit(0).alias("_kind"),
-        F.struct("snapshot_date", "on_hand_units", "reorder_point").alias("_snap"))
-    w = (Window.partitionBy(*PAIR).orderBy("_day", "_kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = probes.unionByName(snaps).withColumn("_asof", F.last("_snap", ignorenulls=True).over(w))
-    lookup = merged.filter(F.col("_kind") == 1).select(
-        *PAIR, F.col("_day").alias("order_date"), "_asof")
+    probes = placed.groupBy(*PAIR, F.col("order_date").alias("_day")).agg(F.count("order_id").alias("_orders"))
+    lookup = _with_asof_snapshot(probes, snapshots).select(*PAIR, F.col("_day").alias("order_date"), "_asof")
     joined = placed.join(lookup, [*PAIR, "order_date"], "left")
-    on_hand, reorder = F.col("_asof.on_hand_units"), F.col("_asof.reorder_point")
     return joined.select(
         "order_id", *PAIR, "order_date",
         F.col("_asof.snapshot_date").alias("snapshot_date"),
-        on_hand.alias("on_hand_units"),
-        reorder.alias("reorder_point"),
-        F.when(F.col("_asof").isNull(), F.lit(None).cast("boolean"))
-        .otherwise(F.coalesce(on_hand < reorder, F.lit(False))).alias("below_reorder"),
+        F.col("_asof.on_hand_units").alias("on_hand_units"),
+        F.col("_asof.reorder_point").alias("reorder_point"),
+        _below_reorder().alias("below_reorder"),
+    )
+
+
+def reorder_breaches_by_lane(orders: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Orders placed while their stock stood below the reorder point, per lane.
+
+    A lane is (warehouse_id, carrier_id) as the orders carry it; no carrier
+    table is joined, so repeated carrier rows cannot multiply orders. Each
+    order takes the as-of snapshot of its pair and day, as in
+    order_stock_asof. Orders are first reduced to one row per pair, day and
+    carrier (partial aggregation before the shuffle); those rows are the
+    probes themselves, so no order is joined back and a pair's window holds
+    at most days times carriers probe rows. The share is over orders that
+    have a snapshot.
+    """
+    placed = orders.filter(F.col("warehouse_id").isNotNull())
+    probes = placed.groupBy(*PAIR, F.col("order_date").alias("_day"), "carrier_id").agg(
+        F.count(F.lit(1)).alias("_orders"), sum0("ordered_units").alias("_units"))
+    asof = _with_asof_snapshot(probes, snapshots).withColumn("_below", _below_reorder())
+    below = F.col("_below")
+    agg = asof.groupBy("warehouse_id", "carrier_id").agg(
+        sum0("_orders").alias("orders"),
+        sum0(F.when(F.col("_asof").isNotNull(), F.col("_orders"))).alias("orders_with_snapshot"),
+        sum0(F.when(below, F.col("_orders"))).alias("orders_below_reorder"),
+        sum0(F.when(below, F.col("_units"))).alias("units_below_reorder"),
+    )
+    return agg.withColumn("breach_share", safe_ratio("orders_below_reorder", "orders_with_snapshot"))
+
+
+def inventory_turnover_monthly(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stock level, turnover and reorder status per warehouse, SKU and month.
+
+    The inventory report, cut by calendar month: snapshots of the month
+    against units ordered in the same month (by order date). Both sides are
+    reduced to one row per (pair, month) before the join, so only
+    aggregates are shuffled. Months with demand but no snapshot are dropped,
+    as pairs without snapshots are in the whole-period report.
+    """
+    stock = snapshots.withColumn("month", month_text("snapshot_date")).groupBy(*PAIR, "month").agg(
+        F.count(F.lit(1)).alias("snapshot_days"),
+        F.avg("on_hand_units").alias("avg_on_hand_units"),
+        F.min("on_hand_units").alias("min_on_hand_units"),
+        F.avg("reorder_point").alias("avg_reorder_point"),
     )
+    demand = (orders.filter(F.col("warehouse_id").isNotNull())
+              .withColumn("month", month_text("order_date"))
+              .groupBy(*PAIR, "month").agg(sum0("ordered_units").alias("_demand")))
+    joined = stock.join(demand, [*PAIR, "month"], "left")
+    return joined.select(
+        *PAIR, "month", "snapshot_days", "avg_on_hand_units", "min_on_hand_units", "avg_reorder_point",
+        F.coalesce("_demand", F.lit(0).cast("bigint")).alias("ordered_units"),
+    ).withColumns({
+        "inventory_turnover": r2(safe_ratio("ordered_units", "avg_on_hand_units")),
+        "inventory_status": F.when(
+            F.col("min_on_hand_units") < F.col("avg_reorder_point"), F.lit(REORDER_RISK)
+        ).otherwise(F.lit(HEALTHY)),
+    })
 
 
 def top_turnover_sql(k: int = 5) -> str:
@@ -312,3 +382,45 @@ SELECT o.order_id, o.warehouse_id, o.sku, o.order_date, m.snapshot_date, m.on_ha
             ELSE coalesce(m.on_hand_units < m.reorder_point, false) END AS below_reorder
 FROM o LEFT JOIN m ON o.order_id = m.order_id
 """
+
+REORDER_BREACHES_BY_LANE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_SNAPSHOTS_CTE},
+o AS (
+  SELECT order_id, warehouse_id, carrier_id, sku, order_date, ordered_units
+  FROM current_orders WHERE warehouse_id IS NOT NULL
+), m AS (
+  SELECT o.order_id, s.snapshot_date, s.on_hand_units < s.reorder_point AS below
+  FROM o JOIN current_snapshots s
+    ON s.warehouse_id = o.warehouse_id AND s.sku = o.sku AND s.snapshot_date <= o.order_date
+  QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY s.snapshot_date DESC) = 1
+), a AS (
+  SELECT o.warehouse_id, o.carrier_id, o.ordered_units, m.snapshot_date,
+         m.order_id IS NOT NULL AND coalesce(m.below, false) AS below_reorder
+  FROM o LEFT JOIN m ON o.order_id = m.order_id
+)
+SELECT warehouse_id, carrier_id, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(snapshot_date) AS BIGINT) AS orders_with_snapshot,
+       CAST(count(CASE WHEN below_reorder THEN 1 END) AS BIGINT) AS orders_below_reorder,
+       CAST(coalesce(sum(CASE WHEN below_reorder THEN ordered_units END), 0) AS BIGINT) AS units_below_reorder,
+       CAST(count(CASE WHEN below_reorder THEN 1 END) AS DOUBLE) / nullif(count(snapshot_date), 0) AS breach_share
+FROM a GROUP BY warehouse_id, carrier_id
+"""
+
+INVENTORY_TURNOVER_MONTHLY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_SNAPSHOTS_CTE},
+demand AS (
+  SELECT warehouse_id, sku, strftime(order_date, '%Y-%m') AS month,
+         CAST(coalesce(sum(ordered_units), 0) AS BIGINT) AS ordered_units
+  FROM current_orders WHERE warehouse_id IS NOT NULL GROUP BY 1, 2, 3
+), stock AS (
+  SELECT warehouse_id, sku, strftime(snapshot_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS snapshot_days,
+         avg(on_hand_units) AS avg_on_hand_units, min(on_hand_units) AS min_on_hand_units,
+         avg(reorder_point) AS avg_reorder_point
+  FROM current_snapshots GROUP BY 1, 2, 3
+)
+SELECT s.warehouse_id, s.sku, s.month, snapshot_days, avg_on_hand_units, min_on_hand_units, avg_reorder_point,
+       coalesce(d.ordered_units, 0) AS ordered_units,
+       round_even(coalesce(d.ordered_units, 0) / nullif(avg_on_hand_units, 0) * 100, 0) / 100 AS inventory_turnover,
+       CASE WHEN min_on_hand_units < avg_reorder_point THEN 'REORDER RISK' ELSE 'HEALTHY' END AS inventory_status
+FROM stock s LEFT JOIN demand d ON s.warehouse_id = d.warehouse_id AND s.sku = d.sku AND s.month = d.month
+"""

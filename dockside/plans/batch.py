@@ -316,3 +316,15 @@ def warehouse_utilization_monthly(spark: SparkSession, folder: str) -> DataFrame
 
 def carrier_mode_performance(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.carrier_mode_performance(_orders(spark, folder), _table(spark, folder, "carriers"))
+
+
+def capacity_headroom_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.capacity_headroom_by_week(scenario_days(spark, folder))
+
+
+def inventory_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.inventory_turnover_monthly(_snapshots(spark, folder), _orders(spark, folder))
+
+
+def reorder_point_breaches_asof_order(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.reorder_breaches_by_lane(_orders(spark, folder), _snapshots(spark, folder))

@@ -168,3 +168,49 @@ def test_repartitioning_changes_no_report(spark, small_dir):
     k2 = inventory.inventory_kpis(current_snapshots(t["inventory"].repartition(5)),
                                   current_orders(t["customer_orders"].repartition(3))).collect()
     assert k1 == k2
+
+
+def test_weekly_headroom_uses_iso_weeks_across_new_year(spark):
+    # 2026-12-31 is a Thursday of ISO week 53 of 2026; 2027-01-01 and -03 share it.
+    od = orders(spark, [
+        ("O1", "2026-12-31", "N", "A", 60, None, None, "W1", "C1"),
+        ("O2", "2027-01-01", "N", "A", 130, None, None, "W1", "C1"),
+        ("O3", "2027-01-03", "N", "A", 10, None, None, "W1", "C1"),
+        ("O4", "2027-01-04", "N", "A", 10, None, None, "W1", "C1"),
+    ])
+    wh = table(spark, "warehouses", WH[:1])
+    days = capacity.scenario_days(capacity.daily_demand(od), wh)
+    out = capacity.capacity_headroom_by_week(days).filter(F.col("scenario") == "Baseline")
+    got = sorted(rows(out.select("iso_year", "iso_week", "days_with_orders", "headroom_units",
+                                 "min_daily_headroom_units", "days_over_capacity", "avg_daily_headroom_units")))
+    assert got == [(2026, 53, 3, 100, -30, 1, 33.33), (2027, 1, 1, 90, 90, 0, 90.0)]
+
+
+def test_lane_breaches_follow_the_asof_snapshot(spark):
+    od = orders(spark, [
+        ("O1", "2026-01-01", "N", "A", 5, None, None, "W1", "C1"),   # before any snapshot
+        ("O2", "2026-01-03", "N", "A", 7, None, None, "W1", "C1"),   # sees the low 01-02 count
+        ("O3", "2026-01-05", "N", "A", 9, None, None, "W1", "C1"),   # sees the restocked 01-04 count
+        ("O4", "2026-01-05", "N", "A", 4, None, None, "W1", None),   # lane with no carrier
+    ])
+    inv = snapshots(spark, [
+        ("2026-01-02", "W1", "A", 3, 10, 1.0),
+        ("2026-01-04", "W1", "A", 50, 10, 1.0),
+    ])
+    got = sorted(rows(inventory.reorder_breaches_by_lane(od, inv)), key=lambda r: (r[1] is None, r[1]))
+    assert got == [("W1", "C1", 3, 2, 1, 7, 0.5), ("W1", None, 1, 1, 0, 0, 0.0)]
+
+
+def test_monthly_turnover_keeps_stock_months_only(spark):
+    od = orders(spark, [
+        ("O1", "2026-01-10", "N", "A", 20, None, None, "W1", "C1"),
+        ("O2", "2026-02-10", "N", "A", 99, None, None, "W1", "C1"),  # no February snapshot
+    ])
+    inv = snapshots(spark, [
+        ("2026-01-01", "W1", "A", 10, 5, 1.0),
+        ("2026-01-02", "W1", "A", 30, 5, 1.0),
+        ("2026-03-01", "W1", "A", 2, 5, 1.0),
+    ])
+    out = inventory.inventory_turnover_monthly(inv, od).select(
+        "month", "snapshot_days", "ordered_units", "inventory_turnover", "inventory_status")
+    assert sorted(rows(out)) == [("2026-01", 2, 20, 1.0, "HEALTHY"), ("2026-03", 1, 0, 0.0, "REORDER RISK")]
