@@ -2,7 +2,7 @@
 back its old contribution and adds its new one.
 
 The latest version of every key lives in the stream's state store
-(``applyInPandasWithState``, checkpointed with the query). For each key in a
+(``transformWithState`` over RocksDB, checkpointed with the query). For each key in a
 micro-batch the stateful step compares the batch's newest row with the
 stored version: an older or equal ``loaded_at`` (late or repeated rows)
 emits nothing; a newer one emits the stored contribution with sign -1 and
@@ -16,37 +16,52 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from dockside.sources.versioned import VersionedTable
 
 SIGN = "_sign"
+_ORDER = "_version_order"
 
 
-def _newest_versions(key_cols: Sequence[str], order_col: str, value_cols: Sequence[str]):
-    def step(key, batches, state):
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+class _NewestVersion(StatefulProcessor):
+    """Per key: keep the newest version in state; emit -1 old, +1 new when it changes."""
+
+    def __init__(self, key_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
+                 state_schema: T.StructType, out_names: Sequence[str]):
+        self.key_cols, self.order_col, self.value_cols = list(key_cols), order_col, list(value_cols)
+        self.state_schema, self.out_names = state_schema, list(out_names)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", self.state_schema)
+
+    def handleInputRows(self, key, rows, timerValues):
         newest = None
-        for pdf in batches:
-            row = pdf.loc[pdf[order_col].idxmax()]
-            if newest is None or row[order_col] > newest[order_col]:
+        for row in rows:
+            if newest is None or row[self.order_col] > newest[self.order_col]:
                 newest = row
         if newest is None:
-            return
-        new_values = tuple(None if pd.isna(newest[c]) else newest[c] for c in value_cols)
+            return iter(())
+        new_values = tuple(newest[c] for c in self.value_cols)
         out = []
-        if state.exists:
-            stored = state.get
-            if not newest[order_col] > stored[0]:
-                return
-            out.append((-1, *key, *stored[1:]))
-        out.append((1, *key, *new_values))
-        state.update((newest[order_col], *new_values))
-        yield pd.DataFrame(out, columns=[SIGN, *key_cols, *value_cols])
-    return step
+        stored = self.latest.get()
+        if stored is not None:
+            if not newest[self.order_col] > stored[0]:
+                return iter(())
+            out.append(Row(**dict(zip(self.out_names, (-1, *key, *stored[1:])))))
+        out.append(Row(**dict(zip(self.out_names, (1, *key, *new_values)))))
+        self.latest.update((newest[self.order_col], *new_values))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
 
 
 def signed_contributions(stream: DataFrame, key_cols: Sequence[str], order_col: str,
@@ -54,16 +69,24 @@ def signed_contributions(stream: DataFrame, key_cols: Sequence[str], order_col:
     """Signed (+1 new, -1 retracted) contribution rows per key version.
 
     ``value_cols`` are the columns a report needs from a version; measures
-    among them should be non-null numbers (coalesce before calling).
+    among them should be non-null numbers (coalesce before calling). The
+    state is one small value per key, kept by the row-based
+    ``transformWithState`` operator, which needs the RocksDB state store
+    (run_retraction_stream sets it for the query it starts).
     """
     fields = {f.name: f for f in stream.schema.fields}
-    state_schema = T.StructType([fields[order_col]] + [fields[c] for c in value_cols])
+    order = F.col(order_col)
+    if isinstance(fields[order_col].dataType, (T.TimestampType, T.TimestampNTZType)):
+        # Versions are ordered by epoch microseconds, so the comparison with
+        # the stored value never depends on time-zone conversion in Python.
+        order = F.unix_micros(order.cast("timestamp"))
+    state_schema = T.StructType([T.StructField(_ORDER, T.LongType())] + [fields[c] for c in value_cols])
     out_schema = T.StructType(
         [T.StructField(SIGN, T.IntegerType())] + [fields[c] for c in key_cols] + [fields[c] for c in value_cols])
-    return (stream.select(*key_cols, order_col, *value_cols)
+    processor = _NewestVersion(key_cols, _ORDER, value_cols, state_schema, out_schema.fieldNames())
+    return (stream.select(*key_cols, order.cast("bigint").alias(_ORDER), *value_cols)
             .groupBy(*key_cols)
-            .applyInPandasWithState(_newest_versions(list(key_cols), order_col, list(value_cols)),
-                                    out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+            .transformWithState(processor, out_schema, "Append", "None"))
 
 
 def fold_partials(previous: DataFrame | None, signed: DataFrame, dims: Sequence[str],
@@ -97,8 +120,18 @@ def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence
         table.commit(fold_partials(table.read(), batch, dims, measures), note=note)
         seen["batches"] += 1
 
-    query = (signed.writeStream.outputMode("append").foreachBatch(fold)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    # The query keeps the settings it starts with (a restart takes them from
+    # its checkpoint), so the state store provider is set for the start only.
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        query = (signed.writeStream.outputMode("append").foreachBatch(fold)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)
     try:
         query.awaitTermination()
     except Exception as err:
