@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockside.operators.current import latest_by_key
 from dockside.schemas import FEED_KEYS
+from dockside.session import checkpoint_root
 from dockside.sources.versioned import VersionedTable
 
 
@@ -44,15 +45,57 @@ def upsert_feed(spark: SparkSession, feed_name: str, batch: DataFrame, table_roo
     return upsert(spark, batch, table_root, FEED_KEYS[feed_name])
 
 
-def version_history(rows: DataFrame) -> DataFrame:
-    """Every distinct (order_id, loaded_at) version with its validity interval."""
+def version_history(rows: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Every distinct (order_id, loaded_at) version with its validity interval.
+
+    Versions are range partitioned on (order_id, loaded_at), so an order
+    with a huge number of versions is spread over several tasks instead of
+    one window partition. The partitioned versions are checkpointed once, so
+    every branch below sees the same partition of each row. Each task
+    numbers and links its versions locally; the orders cut by a partition
+    boundary are then fixed from one small row per partition: an order seen
+    in an earlier partition is that partition's last order, so its offset is
+    the sum of those partitions' last-order counts, and a partition's last
+    version takes as valid_to the first version of the next partition when
+    it is the same order.
+    """
+    spark = rows.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     versions = rows.dropDuplicates(["order_id", "loaded_at"])
-    w = Window.partitionBy("order_id").orderBy("loaded_at")
-    nxt = F.lead("loaded_at").over(w)
-    return versions.withColumns({
-        "version_number": F.row_number().over(w).cast("int"),
-        "valid_to": nxt,
-    }).withColumn("is_current", F.col("valid_to").isNull())
+    tagged = (versions.repartitionByRange(n, "order_id", "loaded_at")
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    local = Window.partitionBy("_part", "order_id").orderBy("loaded_at")
+    numbered = tagged.withColumns({
+        "_rn": F.row_number().over(local),
+        "_next": F.lead("loaded_at").over(local),
+    })
+    # One row per partition: its first version, and its last order with the
+    # number of versions that order has in the partition.
+    per_order = tagged.groupBy("_part", "order_id").agg(F.count(F.lit(1)).alias("_n"))
+    stats = per_order.groupBy("_part").agg(
+        F.max(F.struct("order_id", "_n")).alias("_last"),
+        F.min("order_id").alias("_first_id"),
+    )
+    firsts = tagged.groupBy("_part").agg(F.min(F.struct("order_id", "loaded_at")).alias("_first"))
+    by_part = Window.orderBy("_part")
+    later = stats.join(firsts, "_part").select(
+        "_part", "_first_id", F.col("_last.order_id").alias("_last_id"),
+        F.lead("_first").over(by_part).alias("_next_first"))
+    earlier = stats.select(F.col("_part").alias("_q"), F.col("_last.order_id").alias("_q_last"),
+                           F.col("_last._n").alias("_q_n"))
+    offsets = (later.join(earlier, (earlier["_q_last"] == later["_first_id"]) & (earlier["_q"] < later["_part"]), "left")
+               .groupBy("_part", "_first_id", "_last_id", "_next_first")
+               .agg(F.coalesce(F.sum("_q_n"), F.lit(0)).alias("_offset")))
+    joined = numbered.join(F.broadcast(offsets), "_part")
+    carried = F.when(F.col("order_id") == F.col("_first_id"), F.col("_offset")).otherwise(F.lit(0))
+    crossing = F.when((F.col("order_id") == F.col("_last_id")) & (F.col("_next_first.order_id") == F.col("order_id")),
+                      F.col("_next_first.loaded_at"))
+    return joined.withColumns({
+        "version_number": (F.col("_rn") + carried).cast("int"),
+        "valid_to": F.coalesce(F.col("_next"), crossing),
+    }).withColumn("is_current", F.col("valid_to").isNull()).drop(
+        "_part", "_rn", "_next", "_first_id", "_last_id", "_next_first", "_offset")
 
 
 HISTORY_BASE_COLUMNS = ["order_id", "order_date", "customer_region", "sku", "ordered_units",

@@ -3,7 +3,10 @@
 A window with an ORDER BY and no PARTITION BY sends every row to a single
 task. Here rows are range partitioned on the sort order instead; each range
 partition is ranked locally, and the totals of all earlier partitions - one
-small row per partition - are added as offsets.
+small row per partition - are added as offsets. The partitioned rows are
+checkpointed once, so the offsets and the local ranks see the same
+partition of every row (range bounds are sampled, and two reads of an
+unmaterialized range shuffle may sample differently).
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockside.session import checkpoint_root
+
 
 def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
                          rank_col: str = "rank", total_col: str = "running_total",
@@ -24,7 +29,8 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(spark)
+    tagged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     per_part = tagged.groupBy("_part").agg(
         F.sum(value).alias("_psum"), F.count(F.lit(1)).alias("_pcnt"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -76,3 +76,26 @@ def test_incremental_load_resumes_after_a_stop(spark, small_dir, scratch):
     assert normalized(final.collect()) == normalized(feed.distinct().collect())
     again = history.incremental_load(spark, feed, root, batches_per_commit=5)
     assert again.count() == final.count()
+
+
+def test_version_history_splits_a_hot_order_across_partitions(spark):
+    from tests.builders import LOADED, orders
+
+    # One order holds most of the versions, so the range partitions cut it
+    # several times; neighbours sit on both sides, and one version is sent twice.
+    rows = [("HOT", "2026-01-01", "N", "A", i, None, None, "W1", "C1", LOADED + dt.timedelta(minutes=i), i)
+            for i in range(60)]
+    rows += [("A1", "2026-01-01", "N", "A", 1, None, None, "W1", "C1", LOADED + dt.timedelta(minutes=i), i)
+             for i in range(3)]
+    rows += [("Z9", "2026-01-01", "N", "A", 1, None, None, "W1", "C1", LOADED + dt.timedelta(minutes=i), i)
+             for i in range(4)]
+    rows.append(rows[10])
+    got = history.version_history(orders(spark, rows), num_partitions=8).select(
+        "order_id", "loaded_at", "version_number", "valid_to", "is_current").collect()
+    expected = []
+    for oid, count in (("A1", 3), ("HOT", 60), ("Z9", 4)):
+        stamps = [LOADED + dt.timedelta(minutes=i) for i in range(count)]
+        for i, t in enumerate(stamps):
+            nxt = stamps[i + 1] if i + 1 < count else None
+            expected.append((oid, t, i + 1, nxt, nxt is None))
+    assert sorted(tuple(r) for r in got) == expected
