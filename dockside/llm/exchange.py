@@ -10,7 +10,7 @@ pair of block and shard that has any.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -75,14 +75,8 @@ def answered(asks: DataFrame, answer: Callable[[np.ndarray], np.ndarray],
     return asks.groupBy("shard").applyInArrow(shard, ANSWER)
 
 
-def joined_answers(table: pa.Table, value_type: type) -> np.ndarray:
+def joined_answers(table: pa.Table, value_type: type, column: str = "answer") -> np.ndarray:
     """The answers to one block, in the order of its sorted keys."""
     order = np.argsort(table["shard"].to_numpy())
-    parts = table["answer"].to_pylist()
+    parts = table[column].to_pylist()
     return np.concatenate([np.frombuffer(parts[i], value_type) for i in order]) if parts else np.empty(0, value_type)
-
-
-def byte_texts(column: pa.ChunkedArray) -> Iterator[bytes | None]:
-    for chunk in column.chunks:
-        for value in chunk:
-            yield value.as_py()

@@ -42,7 +42,7 @@ _SETS = ("doc_id long, n_shingles long, class long, core array<long>, "
 
 def _block_shingles(texts, width: int):
     """Each text's shingles, and their distinct values with positions and counts."""
-    sets = [shingles(word_hashes(t), width) for t in texts]
+    sets = [shingles(words[a:b], width) for words, ends in word_hashes(texts) for a, b in zip(ends[:-1], ends[1:])]
     joined = np.concatenate(sets) if sets else np.empty(0, np.uint64)
     distinct, index, counts = np.unique(joined, return_inverse=True, return_counts=True)
     return sets, distinct, index, counts
@@ -63,12 +63,12 @@ def shared_sets(docs: DataFrame, key: str, text: str, percent: int, width: int)
     shards = exchange.partitions(docs)
 
     def ask(table: pa.Table) -> pa.Table:
-        _, distinct, _, counts = _block_shingles(exchange.byte_texts(table["text"]), width)
+        _, distinct, _, counts = _block_shingles(table["text"], width)
         return exchange.split_by_shard(table["block"][0].as_py(), distinct,
                                        np.minimum(counts, 255).astype(np.uint8), shards, np.uint32)
 
     def use(table: pa.Table, answers: pa.Table) -> pa.Table:
-        sets, _, index, _ = _block_shingles(exchange.byte_texts(table["text"]), width)
+        sets, _, index, _ = _block_shingles(table["text"], width)
         rarity = exchange.joined_answers(answers, np.uint8)[index] if len(index) else np.empty(0, np.uint8)
         out, at = [], 0
         for doc_id, own in zip(table["doc_id"].to_pylist(), sets):
@@ -188,3 +188,20 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = grouped.select("class", "label").join(least, "label").select("class", "component_id")
     return (sets.select("doc_id", "n_shingles", "class").join(found, "class", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                      percent: int = 80, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` without those that resemble a row of a smaller key.
+
+    Of rows equal in key and text one stays. Rows with a null key stay only
+    where no row with a key resembles them, and then one for each text of a
+    group. Texts without words are no duplicates of each other.
+    """
+    # Rows without a key are named by their text, above all real keys.
+    own = F.coalesce(F.col(key).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
+    rows = docs.select(F.struct("*").alias("doc"), own.alias("row"), F.col(text).alias("text"))
+    groups = jaccard_components(rows.select("row", "text"), "row", "text", percent, width)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    kept = rows.select("row", F.xxhash64("text").alias("content"), "doc").join(first, "row", "left_semi")
+    return kept.dropDuplicates(["row", "content"]).select("doc.*")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockside.llm.bpe import loaded, vocabulary
+from dockside.llm.bpe import Vocabulary
 
 # Token ids indexed at a time; a document longer than that is a group of its own.
 GROUP_TOKENS = 4_000_000
@@ -159,8 +159,7 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     Rows with equal or null keys are packed as separate documents. Other
     columns are ignored; an empty table gives no rows.
     """
-    spec = vocabulary(docs.sparkSession, tokenizer)
-    last = np.array([end_id], "<u4").tobytes()
+    vocabulary = Vocabulary(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(width, TaskContext.get().partitionId() << 40)
@@ -168,11 +167,11 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         ids: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                for doc_id, own in zip(part.column(0).to_pylist(), loaded(spec).encode(part.column(1).to_pylist())):
-                    keys.append(doc_id)
-                    ids.append(np.frombuffer(own + last, "<u4"))
+            named = iter(batch.column(0).to_pylist())
+            for encoded, ends in vocabulary.bpe().encode(batch.column(1).to_pylist()):
+                for start, stop in zip(ends[:-1], ends[1:]):
+                    keys.append(next(named))
+                    ids.append(np.append(encoded[start:stop], np.uint32(end_id)))
                     size += len(ids[-1])
                 if size >= GROUP_TOKENS:
                     packer.group(keys, ids)
