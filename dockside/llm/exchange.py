@@ -25,27 +25,28 @@ def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_blocks(docs: DataFrame, key: str, text: str, *more: str) -> DataFrame:
-    """The named columns, dealt into one block of documents a partition.
+def in_blocks(docs: DataFrame, key: str, text: str, *more: str, each: int = 1) -> DataFrame:
+    """The named columns, dealt into ``each`` blocks of documents a partition.
 
-    The block depends on key and text alone, so reading the rows again after
+    More blocks take less memory each and send more keys. The block depends on key and text alone, so reading the rows again after
     a lost executor gives the same blocks.
     """
     n = partitions(docs)
-    block = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(n)).cast("int")
+    block = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(n * each)).cast("int")
     return docs.select(key, F.col(text).cast("binary").alias(text), *more, block.alias("block")).repartition(n, "block")
 
 
-def split_by_shard(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int, key_type: type) -> pa.Table:
+def split_by_shard(block: int, hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     """One row for each shard that owns some of the sorted distinct ``hashes``.
 
-    Shards own equal ranges of the 64-bit hashes. Keys are cut to the low
-    bits that ``key_type`` holds; use all 64 where totals must be exact.
+    Shards own equal ranges of the 64-bit hashes. Within its shard a key is
+    told apart by 32 bits, so a key in some thousands shares its count with
+    another one.
     """
-    owner = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-    edges = np.searchsorted(owner, np.arange(shards + 1, dtype=np.uint64))
-    rows = [(s, hashes[a:b].astype(key_type).tobytes(), counts[a:b].tobytes())
-            for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    place = (hashes >> np.uint64(24)) * np.uint64(shards)
+    edges = np.searchsorted(place >> np.uint64(40), np.arange(shards + 1, dtype=np.uint64))
+    keys = (place >> np.uint64(8)).astype(np.uint32)
+    rows = [(s, _packed(keys[a:b]), counts[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
     return pa.table({
         "shard": pa.array([r[0] for r in rows], pa.int32()),
         "block": pa.array([block] * len(rows), pa.int32()),
@@ -54,14 +55,23 @@ def split_by_shard(block: int, hashes: np.ndarray, counts: np.ndarray, shards: i
     })
 
 
-def answered(asks: DataFrame, answer: Callable[[np.ndarray], np.ndarray],
-             key_type: type, count_type: type) -> DataFrame:
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, byte by byte, so that the shuffle's codec drops the upper bytes."""
+    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+    return np.cumsum(steps, dtype=np.uint32)
+
+
+def answered(asks: DataFrame, answer: Callable[[np.ndarray], np.ndarray], count_type: type) -> DataFrame:
     """Answer every question of ``asks`` from the questions of all blocks.
 
     ``answer`` turns the totals of a shard's keys into fixed-width values.
     """
     def shard(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x.as_py(), key_type) for x in table["keys"]]
+        parts = [_unpacked(x.as_py()) for x in table["keys"]]
         counts = np.concatenate([np.frombuffer(x.as_py(), count_type) for x in table["counts"]])
         _, index = np.unique(np.concatenate(parts), return_inverse=True)
         totals = np.bincount(index, weights=counts)

@@ -36,8 +36,10 @@ ORDERS = (0x1D8E4E27C47D124F, 0x6A09E667F3BCC909, 0x3C6EF372FE94F82B)
 FEW = 32
 BLOCK = 1024
 
-_SETS = ("doc_id long, n_shingles long, class long, core array<long>, "
-         + ", ".join(f"prefix{i} array<long>" for i in range(len(ORDERS))))
+# The first order's prefixes find pairs. Those of the others only filter them,
+# for which half of each hash is enough.
+_SETS = ("doc_id long, n_shingles long, class long, core array<long>, prefix0 array<long>"
+         + "".join(f", prefix{i} array<int>" for i in range(1, len(ORDERS))))
 
 
 def _block_shingles(texts, width: int):
@@ -65,7 +67,7 @@ def shared_sets(docs: DataFrame, key: str, text: str, percent: int, width: int)
     def ask(table: pa.Table) -> pa.Table:
         _, distinct, _, counts = _block_shingles(table["text"], width)
         return exchange.split_by_shard(table["block"][0].as_py(), distinct,
-                                       np.minimum(counts, 255).astype(np.uint8), shards, np.uint32)
+                                       np.minimum(counts, 255).astype(np.uint8), shards)
 
     def use(table: pa.Table, answers: pa.Table) -> pa.Table:
         sets, _, index, _ = _block_shingles(table["text"], width)
@@ -82,14 +84,15 @@ def shared_sets(docs: DataFrame, key: str, text: str, percent: int, width: int)
                 row["core"] = core.view(np.int64)
                 for i, seed in enumerate(ORDERS):
                     order = np.lexsort((mix(core ^ np.uint64(seed)), rare))
-                    row[f"prefix{i}"] = core[order[:len(core) - least + 1]].view(np.int64)
+                    prefix = core[order[:len(core) - least + 1]].view(np.int64)
+                    row[f"prefix{i}"] = prefix.astype(np.int32) if i else prefix
             out.append(row)
         return pa.Table.from_pylist(out, schema=schema)
 
     array = pa.list_(pa.int64())
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.int64()), ("core", array),
-                        *((f"prefix{i}", array) for i in range(len(ORDERS)))])
-    answers = exchange.answered(blocks.groupBy("block").applyInArrow(ask, exchange.ASK), _rarity, np.uint32, np.uint8)
+                        ("prefix0", array), *((f"prefix{i}", pa.list_(pa.int32())) for i in range(1, len(ORDERS)))])
+    answers = exchange.answered(blocks.groupBy("block").applyInArrow(ask, exchange.ASK), _rarity, np.uint8)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(use, _SETS)
 
 

@@ -27,6 +27,9 @@ from dockside.llm.words import mix, word_hashes
 # Tokens' worth of weight that the next lower order has in each estimate.
 PRIOR = 4.0
 
+# Blocks of documents in a partition; each is counted by itself.
+BLOCKS = 3
+
 # The end of a text, as a word.
 END = np.uint64(0xD6E8FEB86659FD93)
 
@@ -147,7 +150,7 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 def _grams(tokens: np.ndarray, starts: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each order from 2 on: positions that have a whole context, its hash, and keys."""
-    place = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    place = np.arange(len(tokens), dtype=np.int32) - np.repeat(starts[:-1].astype(np.int32), np.diff(starts))
     out, context = [], np.zeros(len(tokens), np.uint64)
     for n in range(2, order + 1):
         context[n - 1:] = mix(context[n - 1:] * np.uint64(31) + tokens[:len(tokens) - n + 1] + np.uint64(n))
@@ -163,11 +166,11 @@ def _counted(keys: np.ndarray, shard: np.ndarray, learned: np.ndarray):
     keys, shard = keys[order], shard[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (shard[1:] != shard[:-1])
-    group = np.cumsum(new) - 1
-    index = np.empty(len(keys), np.int64)
-    index[order] = group
-    counts = np.bincount(group, learned[order], minlength=int(new.sum())).astype(np.uint32)
-    return keys[new], shard[new], counts, index
+    index = np.empty(len(keys), np.int32)
+    index[order] = np.cumsum(new, dtype=np.int32) - 1
+    first = np.flatnonzero(new)
+    counts = np.add.reduceat(learned[order], first, dtype=np.uint32) if len(first) else np.empty(0, np.uint32)
+    return keys[first], shard[first], counts, index
 
 
 ASK = "shard int, block int, words binary, word_counts binary, grams binary, gram_counts binary"
@@ -192,15 +195,15 @@ def text_scores(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     """
     learn = F.coalesce(learn_from, F.lit(True))
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), learn.alias("learn"))
-    blocks = exchange.in_blocks(rows, "doc_id", "text", "learn")
+    blocks = exchange.in_blocks(rows, "doc_id", "text", "learn", each=BLOCKS)
     shards = np.uint64(exchange.partitions(docs))
 
     def shard_of(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> np.uint64(32)) * shards >> np.uint64(32)).astype(np.int64)
+        return ((hashes >> np.uint64(32)) * shards >> np.uint64(32)).astype(np.int32)
 
     def counted(table: pa.Table):
         tokens, starts = _tokens(table["text"])
-        learned = np.repeat(table["learn"].to_numpy().astype(np.float64), np.diff(starts))
+        learned = np.repeat(table["learn"].to_numpy(), np.diff(starts))
         words = _counted(tokens, shard_of(tokens), learned)
         found = _grams(tokens, starts, order)
         at = np.concatenate([a for a, _, _ in found]) if found else np.empty(0, np.int64)
