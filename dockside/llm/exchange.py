@@ -46,7 +46,7 @@ def split_by_shard(block: int, hashes: np.ndarray, counts: np.ndarray, shards: i
     place = (hashes >> np.uint64(24)) * np.uint64(shards)
     edges = np.searchsorted(place >> np.uint64(40), np.arange(shards + 1, dtype=np.uint64))
     keys = (place >> np.uint64(8)).astype(np.uint32)
-    rows = [(s, _packed(keys[a:b]), counts[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
+    rows = [(s, packed(keys[a:b]), counts[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
     return pa.table({
         "shard": pa.array([r[0] for r in rows], pa.int32()),
         "block": pa.array([block] * len(rows), pa.int32()),
@@ -55,14 +55,16 @@ def split_by_shard(block: int, hashes: np.ndarray, counts: np.ndarray, shards: i
     })
 
 
-def _packed(keys: np.ndarray) -> bytes:
+def packed(keys: np.ndarray) -> bytes:
     """Sorted keys as steps, byte by byte, so that the shuffle's codec drops the upper bytes."""
-    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    size = keys.dtype.itemsize
+    return np.diff(keys, prepend=keys.dtype.type(0)).view(np.uint8).reshape(-1, size).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
-    return np.cumsum(steps, dtype=np.uint32)
+def unpacked(data: bytes, key_type: type) -> np.ndarray:
+    """The keys that ``packed`` was given."""
+    steps = np.frombuffer(data, np.uint8).reshape(np.dtype(key_type).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(steps.T).view(key_type)[:, 0], dtype=key_type)
 
 
 def answered(asks: DataFrame, answer: Callable[[np.ndarray], np.ndarray], count_type: type) -> DataFrame:
@@ -71,7 +73,7 @@ def answered(asks: DataFrame, answer: Callable[[np.ndarray], np.ndarray], count_
     ``answer`` turns the totals of a shard's keys into fixed-width values.
     """
     def shard(table: pa.Table) -> pa.Table:
-        parts = [_unpacked(x.as_py()) for x in table["keys"]]
+        parts = [unpacked(x.as_py(), np.uint32) for x in table["keys"]]
         counts = np.concatenate([np.frombuffer(x.as_py(), count_type) for x in table["counts"]])
         _, index = np.unique(np.concatenate(parts), return_inverse=True)
         totals = np.bincount(index, weights=counts)

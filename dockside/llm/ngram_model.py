@@ -28,7 +28,10 @@ from dockside.llm.words import mix, word_hashes
 PRIOR = 4.0
 
 # Blocks of documents in a partition; each is counted by itself.
-BLOCKS = 3
+BLOCKS = 4
+
+# Shards of the model in a partition.
+SHARDS = 2
 
 # The end of a text, as a word.
 END = np.uint64(0xD6E8FEB86659FD93)
@@ -196,7 +199,7 @@ def text_scores(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
     learn = F.coalesce(learn_from, F.lit(True))
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), learn.alias("learn"))
     blocks = exchange.in_blocks(rows, "doc_id", "text", "learn", each=BLOCKS)
-    shards = np.uint64(exchange.partitions(docs))
+    shards = np.uint64(SHARDS * exchange.partitions(docs))
 
     def shard_of(hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * shards >> np.uint64(32)).astype(np.int32)
@@ -216,7 +219,8 @@ def text_scores(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
         columns: list[list[bytes]] = []
         for keys, shard, counts, _ in (words, grams):
             edges = np.searchsorted(shard, np.arange(int(shards) + 1))
-            columns += [[x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])] for x in (keys, counts)]
+            spans = list(zip(edges[:-1], edges[1:]))
+            columns += [[exchange.packed(keys[a:b]) for a, b in spans], [counts[a:b].tobytes() for a, b in spans]]
         n = int(shards)
         return pa.table([pa.array(range(n), pa.int32()), pa.array([table["block"][0].as_py()] * n, pa.int32()),
                          *(pa.array(c, pa.binary()) for c in columns)],
@@ -224,7 +228,7 @@ def text_scores(docs: DataFrame, learn_from: Column, key: str = "doc_id", text:
 
     def answer(table: pa.Table) -> pa.Table:
         def summed(keys: str, counts: str):
-            parts = [np.frombuffer(x.as_py(), np.uint64) for x in table[keys]]
+            parts = [exchange.unpacked(x.as_py(), np.uint64) for x in table[keys]]
             seen = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table[counts]])
             distinct, index = np.unique(np.concatenate(parts), return_inverse=True)
             return distinct, np.bincount(index, seen, len(distinct)), index, np.cumsum([len(p) for p in parts])[:-1]
