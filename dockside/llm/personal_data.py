@@ -17,10 +17,12 @@ from dockside.llm.spans import SPANS, found, no_spans, replaced
 from dockside.session import run_folder
 
 KINDS = ("email", "ip", "card", "phone")
+# Matches start where a run of their characters starts, or where the last one
+# ended, and repeated groups are possessive: long texts take linear time.
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
-    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
+    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 UP_TO_255 = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})$"

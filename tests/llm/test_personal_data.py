@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import re
 
-from dockside.llm.personal_data import KINDS, PATTERNS, with_personal_data
+from dockside.llm.personal_data import KINDS, with_personal_data
+
+# Any length matches; what is not valid is dropped afterwards.
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
 
 TEXTS = [
     None, "", "plain text, 12 words", "mail é𝒳 a.b@mail.example.com. now", "a@b.c-x@y.org a@b.co_x@y.org a@b",
     "10.0.0.1 256.1.1.1 1.2.3.4.5 01.002.0003.4", "card 4111 1111 1111 1111 and 4111-1111-1111-1112, 79927398713",
     "+1 (275) 555-5927 +12 +1234567890123456", "a@b.co" * 3, "9" * 40 + " 4111111111111111",
+    "1 2-3 " * 20_000, "9" * 3_000, "a.b" * 30_000 + "@x" + ".y" * 30_000, "1.2.3.4 " * 500,
 ]
 
 
