@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockside.session import checkpoint_root
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files that no plan needs any more.
+
+    It does so once the driver has collected the plans that made them, which
+    can take longer than a job. Call this after a checkpoint of large data.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """(node, label) for each node of ``edges`` (a, b): the least node it reaches.
 

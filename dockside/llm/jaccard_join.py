@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.llm import exchange
-from dockside.llm.components import component_labels
+from dockside.llm.components import component_labels, drop_finished_shuffles
 from dockside.llm.words import mix, shingles, word_hashes
 from dockside.session import checkpoint_root
 
@@ -173,13 +173,16 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     a row with a null key joins its texts' component under the other keys.
     Other columns of ``docs`` are ignored. An empty table gives no rows.
     """
-    folder = checkpoint_root(docs.sparkSession)
-    assert folder
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     sets = shared_sets(docs, key, text, percent, width).checkpoint()
+    drop_finished_shuffles(spark)
     members = sets.filter("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
     classes = sets.filter("class is not null").drop("doc_id").dropDuplicates(["class"]).repartition("class").checkpoint()
+    drop_finished_shuffles(spark)
     labels = component_labels(class_links(classes, percent)).withColumnRenamed("node", "class")
+    drop_finished_shuffles(spark)
 
     # Members of a class link with each other, or at least through a linked class.
     core = F.size("core")
