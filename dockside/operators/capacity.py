@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions import r2, rint_long, safe_ratio, sum0
 from dockside.operators.current import CURRENT_ORDERS_CTE
+from dockside.operators.products import every_pair
 
 # The four standard what-if scenarios: name, demand multiplier, capacity multiplier.
 STANDARD_SCENARIOS: tuple[tuple[str, float, float], ...] = (
@@ -31,9 +32,6 @@ HIGH_RISK = "HIGH RISK"
 NORMAL = "NORMAL"
 RISK_THRESHOLD = 85.0
 
-# A scenario table is a parameter list; more rows than this is an input error.
-MAX_SCENARIOS = 10_000
-
 PERIOD_START = dt.date(2026, 1, 1)
 PERIOD_END = dt.date(2026, 3, 31)
 
@@ -57,31 +55,14 @@ def scenario_rule_list(rules: Sequence[tuple[str, float, float]] = STANDARD_SCEN
     ]).cast(_RULE_TYPE)
 
 
-def scenario_rule_table(scenarios: DataFrame) -> Column:
-    """All rows of a scenario table, as a scalar subquery holding one array.
-
-    Spark evaluates the subquery once and hands every task the array, so the
-    expansion is a per-row explode rather than a join. Its size is checked.
-    """
-    rules = scenarios.agg(F.collect_list(F.struct(
-        F.col("scenario"),
-        F.col("demand_multiplier").cast("double").alias("demand_multiplier"),
-        F.col("capacity_multiplier").cast("double").alias("capacity_multiplier"),
-    )).alias("rules")).select(
-        F.when(F.size("rules") <= MAX_SCENARIOS, F.col("rules"))
-        .otherwise(F.raise_error(F.lit(f"scenario table holds more than {MAX_SCENARIOS} rows")))
-        .cast(_RULE_TYPE)
-    )
-    return rules.scalar()
-
-
-def scenario_days(daily: DataFrame, warehouses: DataFrame, rules: Column | None = None) -> DataFrame:
+def scenario_days(daily: DataFrame, warehouses: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
     """Utilization and risk flag per warehouse, order day and scenario.
 
+    Scenarios are the standard four, or all rows of a scenario table.
+
     A warehouse with orders but no capacity (null or not listed) fails the
     job with an error naming it, as soon as its first day is evaluated.
     """
-    rules = scenario_rule_list() if rules is None else rules
     capacity = warehouses.select("warehouse_id", "daily_capacity_units")
     cap = F.col("daily_capacity_units")
     checked = daily.join(capacity, "warehouse_id", "left").withColumn(
@@ -89,7 +70,12 @@ def scenario_days(daily: DataFrame, warehouses: DataFrame, rules: Column | None
         F.when(cap.isNull(), F.raise_error(F.concat(
             F.lit("warehouse "), F.col("warehouse_id"),
             F.lit(" has orders but no daily capacity")))).otherwise(cap).cast("bigint"))
-    expanded = checked.withColumn("_rule", F.explode(rules))
+    if scenarios is None:
+        expanded = checked.withColumn("_rule", F.explode(scenario_rule_list()))
+    else:
+        expanded = every_pair(checked, scenarios.select(F.struct(
+            "scenario", F.col("demand_multiplier").cast("double").alias("demand_multiplier"),
+            F.col("capacity_multiplier").cast("double").alias("capacity_multiplier")).alias("_rule")))
     demand = rint_long(F.col("ordered_units") * F.col("_rule.demand_multiplier"))
     capacity_units = rint_long(F.col("daily_capacity_units") * F.col("_rule.capacity_multiplier"))
     scaled = expanded.select(
@@ -134,21 +120,18 @@ def capacity_backlog(daily: DataFrame, warehouses: DataFrame,
     b_t = max(0, b_{t-1} + d_t - c) in closed form, so it runs as two
     running-window aggregates per warehouse instead of a sequential loop.
     """
+    # Warehouses with at least one order, on whatever day.
     caps = (warehouses.filter(F.col("daily_capacity_units").isNotNull())
-            .select("warehouse_id", F.col("daily_capacity_units").alias("_cap")))
+            .select("warehouse_id", F.col("daily_capacity_units").alias("_cap"))
+            .join(daily.select("warehouse_id").distinct(), "warehouse_id", "left_semi"))
     days = caps.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    demand = daily.select("warehouse_id", F.col("order_date").alias("day"), F.col("ordered_units").alias("_d"),
-                          F.lit(True).alias("_has"))
+    demand = daily.select("warehouse_id", F.col("order_date").alias("day"), F.col("ordered_units").alias("_d"))
     joined = days.join(demand, ["warehouse_id", "day"], "left").withColumn(
         "demand_units", F.coalesce("_d", F.lit(0).cast("bigint")))
     running = Window.partitionBy("warehouse_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ordered = Window.partitionBy("warehouse_id").orderBy("day")
-    # Warehouses with at least one order: found in the same window pass as
-    # the backlog, rather than by a second read of the daily totals.
-    whole = Window.partitionBy("warehouse_id")
-    active = joined.withColumn("_active", F.max(F.col("_has").isNotNull()).over(whole)).filter("_active")
-    s = active.withColumn("_s", F.sum(F.col("demand_units") - F.col("_cap")).over(running))
+    s = joined.withColumn("_s", F.sum(F.col("demand_units") - F.col("_cap")).over(running))
     b = s.withColumn("backlog_units", F.col("_s") - F.least(F.min("_s").over(running), F.lit(0)))
     prev = F.coalesce(F.lag("backlog_units", 1).over(ordered), F.lit(0))
     return b.select(

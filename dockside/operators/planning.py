@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dockside.functions import clip0, rint_long, sum0
 from dockside.operators.current import CURRENT_ORDERS_CTE, CURRENT_SNAPSHOTS_CTE
+from dockside.operators.products import every_pair
 
 BASE_DELAY_RISK = 0.10
 # Share of a late delivery's probability falling on one, two and three days late.
@@ -22,8 +23,6 @@ LATE_DAY_SHARES = (0.55, 0.30, 0.15)
 PERIOD_START = dt.date(2026, 1, 1)
 PERIOD_END = dt.date(2026, 3, 31)
 
-# A warehouse dimension larger than this is an input error for the grid.
-MAX_GRID_WAREHOUSES = 1_000_000
 
 
 def promise_dates(orders: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -89,28 +88,17 @@ def calendar_spine(orders: DataFrame) -> DataFrame:
     return delivered.select("order_id", F.explode(days).alias("day"))
 
 
-def _warehouse_list(warehouses: DataFrame) -> Column:
-    ids = warehouses.filter(F.col("warehouse_id").isNotNull()).agg(
-        F.array_sort(F.collect_set("warehouse_id")).alias("ids")).select(
-        F.when(F.size("ids") <= MAX_GRID_WAREHOUSES, F.col("ids"))
-        .otherwise(F.raise_error(F.lit("too many warehouses for a snapshot grid"))).cast("array<string>"))
-    return ids.scalar()
-
-
 def snapshot_grid(warehouses: DataFrame, inventory: DataFrame,
                   start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
     """Every expected snapshot key: each day x each warehouse x each stocked SKU.
 
-    The SKU side is the distributed one; days and warehouse ids are expanded
-    per SKU row from a date sequence and the warehouse dimension (a checked
-    scalar subquery), so the grid is generated without a join.
+    The SKU side is the distributed one; its rows are paired with the
+    warehouses, then expanded over the days.
     """
     skus = inventory.filter(F.col("sku").isNotNull()).select("sku").distinct()
-    return skus.withColumn(
-        "snapshot_date", F.explode(F.sequence(F.lit(start), F.lit(end)))
-    ).withColumn(
-        "warehouse_id", F.explode(_warehouse_list(warehouses))
-    ).select("snapshot_date", "warehouse_id", "sku")
+    sites = warehouses.filter(F.col("warehouse_id").isNotNull()).select("warehouse_id").distinct()
+    return every_pair(skus, sites).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("snapshot_date"), "warehouse_id", "sku")
 
 
 def seasonal_stock(snapshots: DataFrame, stock_factors: DataFrame) -> DataFrame:

@@ -174,8 +174,7 @@ def scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def custom_scenario_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    rules = capacity.scenario_rule_table(_table(spark, folder, "scenarios"))
-    days = capacity.scenario_days(_daily(spark, folder), _table(spark, folder, "warehouses"), rules)
+    days = capacity.scenario_days(_daily(spark, folder), _table(spark, folder, "warehouses"), _table(spark, folder, "scenarios"))
     return capacity.scenario_analysis(days)
 
 

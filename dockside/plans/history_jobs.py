@@ -52,7 +52,7 @@ def _quarantine(spark, tagged: DataFrame, columns: list[str], out: str) -> DataF
     labelled = tagged.withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
     labelled.write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(out).filter(F.col("outcome") == "quarantined").select(*columns)
+    return spark.read.schema(labelled.schema).parquet(out).filter(F.col("outcome") == "quarantined").select(*columns)
 
 
 def orders_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

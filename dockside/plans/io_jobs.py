@@ -33,16 +33,14 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     rs = report_job.compute_reports(spark, tables_dir)
     counts = export_reports(spark, rs.reports(), out)
     report_job.release(rs)
+    rs.kpi_summary.unpersist()
     return counts
 
 
 def chart_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three chart extracts as single header CSV files."""
     out = out_dir or run_folder(spark, "charts")
-    rs = report_job.compute_reports(spark, tables_dir)
-    counts = export_charts(spark, rs.charts(), out)
-    report_job.release(rs)
-    return counts
+    return export_charts(spark, report_job.chart_extracts(spark, tables_dir), out)
 
 
 def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

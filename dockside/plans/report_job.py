@@ -101,6 +101,19 @@ def compute_reports(spark: SparkSession, tables_dir: str, materialize: bool = Tr
     )
 
 
+def chart_extracts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three chart extracts by name, from the tables that they need."""
+    t = load_tables(spark, tables_dir, ["customer_orders", "demand_forecast", "warehouses", "carriers"])
+    orders = current_orders(t["customer_orders"])
+    days = capacity.scenario_days(capacity.daily_demand(orders), t["warehouses"])
+    accuracy = forecast.forecast_accuracy(current_forecasts(t["demand_forecast"]))
+    return {
+        "chart_source_otif_by_carrier": delivery.otif_by_carrier(delivery.carrier_performance(orders, t["carriers"])),
+        "chart_source_scenario_utilization": capacity.scenario_utilization(capacity.scenario_analysis(days)),
+        "chart_source_forecast_accuracy_risks": forecast.forecast_accuracy_risks(accuracy),
+    }
+
+
 def _keep(spark: SparkSession, df: DataFrame, reliable: bool) -> DataFrame:
     if reliable:
         checkpoint_root(spark)

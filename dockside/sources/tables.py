@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockside.schemas import REPORT_INPUTS, SCHEMAS
+from dockside.sources.csv import read_table_csv
 
 
 class MissingInputsError(FileNotFoundError):
@@ -46,7 +47,7 @@ def conform(df: DataFrame, schema: T.StructType, nan_as_null: bool = True) -> Da
     return df.select(*cols)
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cls = getattr(err, "getCondition", None)
     condition = cls() if callable(cls) else None
     if condition is None:
@@ -63,6 +64,8 @@ def load_tables(spark: SparkSession, folder: str,
                 names: Iterable[str] = REPORT_INPUTS, nan_as_null: bool = True) -> dict[str, DataFrame]:
     """Read the named tables after checking that each exists.
 
+    A table is ``<name>.parquet``, or else a folder ``<name>`` of header CSV
+    files, as the raw table export writes it.
     If any are absent, one MissingInputsError lists all of them. Reading is
     lazy apart from the file listing Spark does to resolve each path.
     """
@@ -71,11 +74,15 @@ def load_tables(spark: SparkSession, folder: str,
     frames: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names:
-        try:
-            frames[name] = conform(spark.read.parquet(locations[name]), SCHEMAS[name], nan_as_null)
-        except AnalysisException as err:
-            if not _is_missing_path(err):
-                raise
+        for read in (lambda: spark.read.parquet(locations[name]),
+                     lambda: read_table_csv(spark, f"{folder.rstrip('/')}/{name}", name)):
+            try:
+                frames[name] = conform(read(), SCHEMAS[name], nan_as_null)
+                break
+            except AnalysisException as err:
+                if not is_missing_path(err):
+                    raise
+        else:
             missing.append(name)
     if missing:
         raise MissingInputsError(missing, locations)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.schemas import SCHEMAS
-from dockside.session import local_path
-from dockside.sources.tables import conform, table_path
+from dockside.sources.tables import conform, is_missing_path, table_path
 
 
 def read_feed_stream(spark: SparkSession, source: str, table: str,
@@ -19,16 +17,19 @@ def read_feed_stream(spark: SparkSession, source: str, table: str,
     input tables, where ``<table>.parquet`` is a folder or a single file.
     Every file is read once; the query's checkpoint records which.
     """
-    path = source.rstrip("/")
-    glob = None
-    candidate = table_path(path, table)
-    local = local_path(candidate)
-    if os.path.isfile(local):
-        glob = os.path.basename(local)
-    elif os.path.isdir(local):
-        path = candidate
+    path, glob = source.rstrip("/"), None
     # Streams need the file schema up front; take it from the data at rest.
-    probe = spark.read.option("pathGlobFilter", glob).parquet(path) if glob else spark.read.parquet(path)
+    # Spark looks the files up, so any file system it reads will do.
+    try:
+        probe = spark.read.parquet(table_path(path, table))
+        if [f.rsplit("/", 1)[-1] for f in probe.inputFiles()[:2]] == [f"{table}.parquet"]:
+            glob = f"{table}.parquet"
+        else:
+            path = table_path(path, table)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        probe = spark.read.parquet(path)
     reader = spark.readStream.schema(probe.schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
