@@ -29,7 +29,7 @@ from dockside.llm.words import mix, run_hashes
 MAX_KNOWN = 1_500_000
 
 # Characters of text encoded at a time; a longer text is encoded alone.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_000_000
 
 # From this many bytes on, all places of a word's least rank merge in one step.
 LONG_WORD = 256

@@ -61,7 +61,7 @@ def shared_sets(docs: DataFrame, key: str, text: str, percent: int, width: int)
     ``core`` holds the shared shingles and ``prefix0..`` the prefixes of the
     orders; they and ``class`` are null where no other text can be similar.
     """
-    blocks = exchange.in_blocks(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text")
+    blocks = exchange.in_blocks(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")), "doc_id", "text", each=2)
     shards = exchange.partitions(docs)
 
     def ask(table: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dockside.llm.bpe import Vocabulary
 
 # Token ids indexed at a time; a document longer than that is a group of its own.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 
 # A seed is looked up by its rarest terms, and this many neighbours are tried.
 QUERY_TERMS = 16
