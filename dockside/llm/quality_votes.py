@@ -10,6 +10,8 @@ products, and its nearest neighbours vote with their similarity.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,14 +75,21 @@ class Votes:
     """Vectors and labels of the voters, and how to describe a text like them."""
 
     def __init__(self, terms: np.ndarray, labels: np.ndarray):
+        """``terms`` may be of half precision; it is widened some rows at a time."""
+        blocks = [terms[i:i + ROWS] for i in range(0, len(terms), ROWS)]
         self.labels = labels.astype(np.float32)
-        self.centre = terms.mean(axis=0) if len(terms) else np.zeros(TERMS, np.float32)
-        spread = terms.std(axis=0) if len(terms) else self.centre
+        n = max(len(terms), 1)
+        centre = sum((b.sum(axis=0, dtype=np.float64) for b in blocks), np.zeros(TERMS)) / n
+        spread = np.sqrt(sum((((b - centre) ** 2).sum(axis=0) for b in blocks), np.zeros(TERMS)) / n)
+        self.centre = centre.astype(np.float32)
         self.weight = np.where(spread > 0, 1 / np.sqrt(spread + 1e-3), 0).astype(np.float32)
-        scaled = (terms - self.centre) * self.weight
-        values, axes = np.linalg.eigh((scaled.T @ scaled).astype(np.float64))
-        self.axes = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
-        self.voters = self.vectors(terms)
+        products = np.zeros((TERMS, TERMS), np.float32)
+        for b in blocks:
+            scaled = (b - self.centre) * self.weight
+            products += scaled.T @ scaled
+        values, axes = np.linalg.eigh(products)
+        self.axes = axes[:, np.argsort(-values)[:DIMENSIONS]].copy()
+        self.voters = np.concatenate([self.vectors(b) for b in blocks] or [np.empty((0, DIMENSIONS), np.float32)])
 
     def vectors(self, terms: np.ndarray) -> np.ndarray:
         return _unit((terms - self.centre) * self.weight @ self.axes)
@@ -99,8 +108,9 @@ class Votes:
 def fitted(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> Votes:
     """The voters among the rows of ``labels`` (key, label 0 or 1) and their texts.
 
-    At most ``VOTERS`` labelled keys are drawn, so what the driver gets and
-    sends back is bounded. A key with several texts or labels votes with one.
+    At most ``VOTERS`` labelled keys are drawn, so that one task can fit the
+    model and the driver gets no more than the voters' short vectors. A key
+    with several texts or labels votes with one.
     """
     drawn = (labels.filter(F.col(key).isNotNull() & F.col(label).isin(0, 1))
              .groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("label"))
@@ -110,11 +120,16 @@ def fitted(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     def described(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for rows in term_counts(texts) for row in rows.astype(np.float16)], pa.binary())
 
-    voters = (docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-              .join(F.broadcast(drawn), "key").select("key", "label", described("text").alias("terms"))
-              .groupBy("key").agg(F.min("label").alias("label"), F.min("terms").alias("terms")).toArrow().sort_by("key"))
-    terms = np.frombuffer(b"".join(voters["terms"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
-    return Votes(terms, voters["label"].to_numpy())
+    def fit(voters: pa.Table) -> pa.Table:
+        voters = voters.sort_by("key")
+        terms = np.frombuffer(voters["terms"].combine_chunks().buffers()[2], np.float16, len(voters) * TERMS)
+        return pa.table({"votes": [pickle.dumps(Votes(terms.reshape(-1, TERMS), voters["label"].to_numpy()))]})
+
+    votes = (docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+             .join(F.broadcast(drawn), "key").select("key", "label", described("text").alias("terms"))
+             .groupBy("key").agg(F.min("label").alias("label"), F.min("terms").alias("terms"))
+             .groupBy().applyInArrow(fit, "votes binary").first())
+    return pickle.loads(votes["votes"]) if votes else Votes(np.empty((0, TERMS), np.float16), np.empty(0))
 
 
 def quality_score(docs: DataFrame, votes: Votes, text: str = "text") -> Column:
