@@ -125,7 +125,7 @@ def merge_history(spark: SparkSession, batch: DataFrame, table_root: str) -> Dat
 
 
 def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
-                     batches_per_commit: int = 32, max_commits: int | None = None) -> DataFrame:
+                     batches_per_commit: int = 32) -> DataFrame:
     """Append the feed to a raw history table, load batch by load batch.
 
     Pending load batches (those no log entry names) are staged in one pass
@@ -136,7 +136,6 @@ def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
     uncommitted batch (restaging only what is still pending). A row's
     load_batch is one of its columns, so a row of an uncommitted batch cannot
     equal a stored row; duplicates within a batch are dropped.
-    ``max_commits`` stops after that many log entries.
     """
     import uuid
 
@@ -148,13 +147,9 @@ def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
         staging = f"{table.root}/staged-{uuid.uuid4().hex[:12]}"
         rows = feed.filter(F.col("load_batch").isin(pending)).distinct()
         rows.withColumn("_batch", F.col("load_batch")).write.partitionBy("_batch").parquet(staging)
-        commits = 0
         for start in range(0, len(pending), batches_per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
             chunk = pending[start:start + batches_per_commit]
             table.append_log(_next_version(table), staging, ",".join(str(b) for b in chunk))
-            commits += 1
     return read_loaded(spark, table_root, feed.schema)
 
 

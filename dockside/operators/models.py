@@ -9,8 +9,6 @@ executors.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
@@ -22,68 +20,85 @@ from dockside.functions import r2, sum0
 
 PAIR = ["warehouse_id", "sku"]
 
-
-def _dense_history(orders: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Daily units per pair for every day from start to end, 0 without orders."""
-    placed = orders.filter(F.col("warehouse_id").isNotNull())
-    daily = placed.groupBy(*PAIR, F.col("order_date").alias("day")).agg(sum0("ordered_units").alias("units"))
-    pairs = placed.select(*PAIR).distinct()
-    days = pairs.withColumn("day", F.explode(F.sequence(start, end)))
-    return days.join(daily, [*PAIR, "day"], "left").withColumn(
-        "units", F.coalesce("units", F.lit(0).cast("bigint")))
+# Days that a forecast covers.
+HORIZON = 14
 
 
-def demand_forecast_model(orders: DataFrame, feed: DataFrame, horizon: int = 14,
-                          cutoff: dt.date | None = None, half_life_days: float = 60.0,
-                          weekday_prior_days: float = 20.0) -> DataFrame:
-    """Fit on order history up to ``cutoff`` and forecast the ``horizon`` days after it.
+def _expected_demand(orders: DataFrame, cut: Column, horizon: int,
+                     half_life_days: float = 60.0, weekday_prior_days: float = 20.0) -> DataFrame:
+    """Units expected per pair on the ``horizon`` days after ``cut``, learned from the days up to it.
 
     Model: units(pair, day) = level(pair) x factor(warehouse, weekday).
     The level is an exponentially weighted mean of the pair's daily units
     (weights halve every ``half_life_days``); weekday factors compare a
     warehouse's mean units on each weekday with its overall mean, shrunk
-    toward 1 by ``weekday_prior_days`` days of pseudo-evidence. Without a
-    cutoff the last ``horizon`` days of the history are held out, so every
-    forecast row carries the actual units and the feed's own forecast.
+    toward 1 by ``weekday_prior_days`` days of pseudo-evidence. Days without
+    orders count as 0 units: they add nothing to a sum, and the divisors
+    follow from the calendar. ``flat_units`` is the plain daily mean.
     """
-    last_day = orders.agg(F.max("order_date")).scalar()
     first_day = orders.agg(F.min("order_date")).scalar()
-    cut = F.lit(cutoff) if cutoff is not None else F.date_sub(last_day, horizon)
-    history = _dense_history(orders, first_day, cut)
-    age = F.datediff(cut, F.col("day")).cast("double")
-    weight = F.pow(F.lit(0.5), age / F.lit(float(half_life_days)))
-    levels = history.groupBy(*PAIR).agg(
-        (F.sum(weight * F.col("units")) / F.sum(weight)).alias("level"))
-
-    by_day = history.groupBy("warehouse_id", "day").agg(F.sum("units").alias("units"))
-    overall = by_day.groupBy("warehouse_id").agg(F.avg("units").alias("_mean"))
-    weekday = by_day.groupBy("warehouse_id", F.dayofweek("day").alias("weekday")).agg(
-        F.sum("units").alias("_wsum"), F.count(F.lit(1)).alias("_wn"))
+    n_days = F.datediff(cut, first_day) + 1
+    decay = 0.5 ** (1 / half_life_days)
+    units = F.coalesce("ordered_units", F.lit(0).cast("bigint"))
+    weekday = F.dayofweek("order_date")
+    pairs = (orders.filter(F.col("order_date") <= cut)
+             .groupBy(*PAIR).agg(
+                 F.sum(F.pow(F.lit(decay), F.datediff(cut, "order_date")) * units).alias("_weighted"),
+                 F.sum(units).alias("_units"),
+                 *[F.sum(F.when(weekday == d, units).otherwise(0)).alias(f"_units{d}") for d in range(1, 8)]))
+
+    mean = F.col("_total") / n_days
     prior = F.lit(float(weekday_prior_days))
-    factors = weekday.join(overall, "warehouse_id").select(
-        "warehouse_id", "weekday",
-        F.coalesce(F.try_divide(F.col("_wsum") + prior * F.col("_mean"),
-                                (F.col("_wn") + prior) * F.col("_mean")), F.lit(1.0)).alias("weekday_factor"))
 
-    future = levels.withColumn("forecast_date", F.explode(F.sequence(
-        F.date_add(cut, 1), F.date_add(cut, horizon)))).withColumn("weekday", F.dayofweek("forecast_date"))
-    scored = future.join(factors, ["warehouse_id", "weekday"], "left").withColumn(
-        "predicted_units", r2(F.col("level") * F.coalesce("weekday_factor", F.lit(1.0))))
+    def factor(d: int) -> Column:
+        # How often weekday d occurs in the history.
+        times = F.floor((n_days + 6 - F.pmod(F.lit(d) - F.dayofweek(first_day), F.lit(7))) / 7)
+        return F.coalesce(F.try_divide(F.col(f"_total{d}") + prior * mean, (times + prior) * mean), F.lit(1.0))
+
+    sites = (pairs.groupBy("warehouse_id").agg(
+        F.sum("_units").alias("_total"), *[F.sum(f"_units{d}").alias(f"_total{d}") for d in range(1, 8)])
+        .select("warehouse_id", F.array(*[factor(d) for d in range(1, 8)]).alias("_factors")))
+    return (pairs.join(sites, "warehouse_id")
+            .select(*PAIR, (F.col("_units") / n_days).alias("flat_units"),
+                    (F.col("_weighted") * (1 - decay) / (1 - F.pow(F.lit(decay), n_days))).alias("level_units"), "_factors",
+                    F.explode(F.sequence(F.date_add(cut, 1), F.date_add(cut, horizon))).alias("forecast_date"))
+            .withColumn("weekday_factor", F.element_at("_factors", F.dayofweek("forecast_date")))
+            .withColumn("model_units", F.greatest(F.col("level_units") * F.col("weekday_factor"), F.lit(0.0)))
+            .drop("_factors"))
+
+
+def demand_forecast_model(orders: DataFrame, feed: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Learn from all orders and forecast the ``horizon`` days after the last one.
+
+    The feed's own forecast stands beside the learned one where it has the day.
+    """
+    placed = orders.filter(F.col("warehouse_id").isNotNull())
+    expected = _expected_demand(placed, placed.agg(F.max("order_date")).scalar(), horizon)
+    given = feed.select(*PAIR, "forecast_date", F.col("forecast_units").alias("feed_forecast_units"))
+    return expected.join(given, [*PAIR, "forecast_date"], "left").select(
+        *PAIR, "forecast_date", r2("model_units").alias("predicted_units"), "feed_forecast_units",
+        r2("level_units").alias("level_units"), "weekday_factor")
+
+
+def demand_forecast_backtest(orders: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The learned and the flat forecast of the last ``horizon`` days, beside what was ordered.
 
+    Both forecasts know the earlier days only. Pairs without an order in them
+    have no row.
+    """
     placed = orders.filter(F.col("warehouse_id").isNotNull())
-    actual = placed.groupBy(*PAIR, F.col("order_date").alias("forecast_date")).agg(
+    cut = F.date_sub(placed.agg(F.max("order_date")).scalar(), horizon)
+    actual = placed.filter(F.col("order_date") > cut).groupBy(*PAIR, F.col("order_date").alias("forecast_date")).agg(
         sum0("ordered_units").alias("actual_units"))
-    feed_fc = feed.select(*PAIR, "forecast_date", F.col("forecast_units").alias("feed_forecast_units"))
-    out = (scored.join(actual, [*PAIR, "forecast_date"], "left")
-           .join(feed_fc, [*PAIR, "forecast_date"], "left"))
-    return out.select(
-        *PAIR, "forecast_date", "predicted_units",
-        F.when(F.col("forecast_date") <= last_day, F.coalesce("actual_units", F.lit(0).cast("bigint")))
-        .alias("actual_units"),
-        "feed_forecast_units",
-        r2("level").alias("level_units"),
-        F.coalesce("weekday_factor", F.lit(1.0)).alias("weekday_factor"),
-    )
+    return _expected_demand(placed, cut, horizon).join(actual, [*PAIR, "forecast_date"], "left").select(
+        *PAIR, "forecast_date", F.coalesce("actual_units", F.lit(0).cast("bigint")).alias("actual_units"),
+        "flat_units", "model_units")
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """Root mean squared error of the learned and the flat forecast, in one row."""
+    error = lambda c: F.sqrt(F.avg(F.pow(F.col(c) - F.col("actual_units"), F.lit(2.0))))
+    return backtest.agg(error("model_units").alias("model_rmse"), error("flat_units").alias("flat_rmse"))
 
 
 def _delay_features(orders: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -108,13 +123,13 @@ def _delay_features(orders: DataFrame, carriers: DataFrame, warehouses: DataFram
 def delay_model_pipeline(sku_buckets: int = 1 << 12, reg: float = 0.01) -> Pipeline:
     """Index and one-hot encode lane attributes, hash SKUs, fit a logistic regression."""
     cats = ["carrier_key", "warehouse_key", "mode_key", "region_key", "weekday"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     hasher = FeatureHasher(inputCols=["sku_key"], outputCol="sku_vec", numFeatures=sku_buckets)
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["sku_vec", "sla"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="late", regParam=reg, maxIter=30)
-    return Pipeline(stages=[*indexers, encoder, hasher, assembler, model])
+    return Pipeline(stages=[indexer, encoder, hasher, assembler, model])
 
 
 def delivered_examples(orders: DataFrame, carriers: DataFrame, warehouses: DataFrame) -> DataFrame:

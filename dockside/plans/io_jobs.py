@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockside.operators import models
+from dockside.operators.current import current_orders
 from dockside.plans import report_job
 from dockside.schemas import REPORT_INPUTS
 from dockside.session import run_folder
@@ -48,6 +50,21 @@ def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return report_job.report_run(spark, tables_dir, out_dir or run_folder(spark, "report-run"))
 
 
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test the demand forecast on the last two weeks of orders.
+
+    Writes the forecasts beside the actual units to ``backtest``, and the
+    errors of the learned and the flat forecast to ``score``.
+    """
+    out = out_dir or run_folder(spark, "forecast-backtest")
+    orders = current_orders(load_tables(spark, tables_dir, ["customer_orders"])["customer_orders"])
+    rows = models.demand_forecast_backtest(orders)
+    rows.write.parquet(f"{out}/backtest")
+    written = spark.read.schema(rows.schema).parquet(f"{out}/backtest")
+    models.forecast_errors(written).write.parquet(f"{out}/score")
+    return written
+
+
 def _counts_sql(name_col: str, parts: dict[str, str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{name}' AS {name_col}, CAST(count(*) AS BIGINT) AS rows_written, "

@@ -14,8 +14,9 @@ from dockside.operators import capacity, delivery, forecast
 from dockside.schemas import FEED_KEYS
 from dockside.session import run_folder
 from dockside.sources.tables import load_tables
+from dockside.sources.versioned import VersionedTable
 from dockside.streaming.feeds import read_feed_stream
-from dockside.streaming.retractions import read_partials, run_retraction_stream, signed_contributions
+from dockside.streaming.retractions import Publish, read_partials, run_retraction_stream, signed_contributions
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
 
 
@@ -86,45 +87,70 @@ def _daily_contributions(orders: DataFrame) -> DataFrame:
                          F.coalesce("ordered_units", F.lit(0).cast("bigint")).alias("ordered_units"))
 
 
-def _daily_from_partials(spark: SparkSession, store: str) -> DataFrame:
-    partials = read_partials(spark, store, "warehouse_id string, order_date date, _n bigint, ordered_units bigint")
+def _daily_from_partials(partials: DataFrame) -> DataFrame:
     return partials.filter(F.col("warehouse_id").isNotNull()).select(
         "warehouse_id", "order_date", "ordered_units", F.col("_n").alias("orders"))
 
 
-def _run_daily(spark: SparkSession, tables_dir: str, store: str) -> None:
+def _stored_daily(spark: SparkSession, store: str) -> DataFrame:
+    return _daily_from_partials(read_partials(
+        spark, store, "warehouse_id string, order_date date, _n bigint, ordered_units bigint"))
+
+
+def _run_daily(spark: SparkSession, tables_dir: str, store: str, publish: Publish | None = None) -> None:
     stream = _order_stream(spark, tables_dir, _daily_contributions)
     signed = signed_contributions(stream, ["order_id"], "loaded_at", ["warehouse_id", "order_date", "ordered_units"])
     run_retraction_stream(spark, signed, ["warehouse_id", "order_date"], ["ordered_units"],
-                          store, f"{store}/_checkpoint")
+                          store, f"{store}/_checkpoint", publish)
 
 
 def stream_daily_demand(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Daily units per warehouse kept by retraction, late rows updating past days."""
     store = _store(spark, "stream-daily-demand", store_root)
     _run_daily(spark, tables_dir, store)
-    return _daily_from_partials(spark, store)
-
-
-def capacity_alerts(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Warehouse-days whose Baseline utilization is HIGH RISK."""
-    return alerts_from_daily(capacity.daily_demand(orders), warehouses)
+    return _stored_daily(spark, store)
 
 
 def alerts_from_daily(daily: DataFrame, warehouses: DataFrame) -> DataFrame:
-    days = capacity.scenario_days(daily, warehouses,
-                                  capacity.scenario_rule_list(capacity.STANDARD_SCENARIOS[:1]))
+    baseline = F.col("scenario") == capacity.STANDARD_SCENARIOS[0][0]
+    days = capacity.scenario_days(daily, warehouses).filter(baseline)
     return days.filter(F.col("capacity_risk_flag") == capacity.HIGH_RISK).select(
         "warehouse_id", "order_date", "ordered_units", "daily_capacity_units", "utilization_percent")
 
 
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the alerts ``before`` into those ``after``: raised, withdrawn or updated.
+
+    A withdrawn alert keeps the figures it last had.
+    """
+    key = ["warehouse_id", "order_date"]
+    both = before.select(*key, F.struct("*").alias("old")).join(after.select(*key, F.struct("*").alias("new")), key, "full")
+    change = (F.when(F.col("old").isNull(), "raised").when(F.col("new").isNull(), "withdrawn")
+              .when(F.col("old") != F.col("new"), "updated"))
+    return both.select(change.alias("change"), F.coalesce("new", "old").alias("alert")).filter(
+        "change is not null").select("change", "alert.*")
+
+
 def stream_capacity_alerts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """High-risk warehouse-day alerts from streamed daily totals; an alert is
-    raised or withdrawn as its day's total changes."""
+    """High-risk warehouse-day alerts from streamed daily totals.
+
+    Each micro-batch writes the alerts that it raises, withdraws or updates
+    to the versioned table ``alert_changes`` in the store. The result is the
+    alerts that stand at the end.
+    """
     store = _store(spark, "stream-capacity-alerts", store_root)
     warehouses = load_tables(spark, tables_dir, ["warehouses"])["warehouses"]
-    _run_daily(spark, tables_dir, store)
-    return alerts_from_daily(_daily_from_partials(spark, store), warehouses)
+    changes = VersionedTable(spark, f"{store}/alert_changes")
+
+    def publish(before: DataFrame | None, after: DataFrame, batch: str) -> None:
+        if any(note == batch for _, _, note in changes.log_entries()):
+            return
+        old, new = (alerts_from_daily(_daily_from_partials(p), warehouses)
+                    for p in (after.limit(0) if before is None else before, after))
+        changes.commit(alert_changes(old, new), note=batch)
+
+    _run_daily(spark, tables_dir, store, publish)
+    return alerts_from_daily(_stored_daily(spark, store), warehouses)
 
 
 def stream_late_deliveries(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

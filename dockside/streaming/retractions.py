@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from dockside.sources.versioned import VersionedTable
 
+Publish = Callable[[DataFrame | None, DataFrame, str], None]
+
 SIGN = "_sign"
 _ORDER = "_version_order"
 
@@ -104,21 +106,23 @@ def fold_partials(previous: DataFrame | None, signed: DataFrame, dims: Sequence[
 
 def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence[str],
                           measures: Sequence[str], store_root: str, checkpoint: str,
-                          max_batches: int | None = None) -> VersionedTable:
-    """Fold a signed contribution stream into a versioned partial-sums table."""
+                          publish: Publish | None = None) -> VersionedTable:
+    """Fold a signed contribution stream into a versioned partial-sums table.
+
+    ``publish`` is called after each batch with the sums before it (None at
+    first), the sums after it, and the batch's name. A batch that is run
+    again after a stop is published again under the same name.
+    """
     table = VersionedTable(spark, f"{store_root.rstrip('/')}/partials")
-    seen = {"batches": 0}
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        from dockside.streaming.upserts import StopStream
-
-        if max_batches is not None and seen["batches"] >= max_batches:
-            raise StopStream(batch_id)
         note = f"batch {batch_id}"
-        if any(n == note for _, _, n in table.log_entries()):
-            return
-        table.commit(fold_partials(table.read(), batch, dims, measures), note=note)
-        seen["batches"] += 1
+        if all(n != note for _, _, n in table.log_entries()):
+            table.commit(fold_partials(table.read(), batch, dims, measures), note=note)
+        if publish:
+            paths = [(path, n) for _, path, n in table.log_entries()]
+            at = [n for _, n in paths].index(note)
+            publish(spark.read.parquet(paths[at - 1][0]) if at else None, spark.read.parquet(paths[at][0]), note)
 
     # The query keeps the settings it starts with (a restart takes them from
     # its checkpoint), so the state store provider is set for the start only.
@@ -132,17 +136,10 @@ def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence
             spark.conf.unset(_PROVIDER_KEY)
         else:
             spark.conf.set(_PROVIDER_KEY, previous)
-    try:
-        query.awaitTermination()
-    except Exception as err:
-        if max_batches is None or "StopStream" not in str(err):
-            raise
+    query.awaitTermination()
     return table
 
 
 def read_partials(spark: SparkSession, store_root: str, schema: str) -> DataFrame:
     df = VersionedTable(spark, f"{store_root.rstrip('/')}/partials").read()
     return df if df is not None else spark.createDataFrame([], schema)
-
-
-Finalize = Callable[[DataFrame], DataFrame]

@@ -31,41 +31,28 @@ def report_root(store_root: str, name: str) -> str:
 
 def run_stream_merge(spark: SparkSession, stream: DataFrame, keys: Sequence[str], store_root: str,
                      checkpoint: str, derived: Mapping[str, Derived] | None = None,
-                     available_now: bool = True, max_batches: int | None = None):
+                     available_now: bool = True):
     """Run the merge query; with ``available_now`` it stops once all files are done.
 
-    ``max_batches`` stops the query after that many micro-batches, as a
-    controlled stop for restart tests. Returns the finished query.
+    Returns the finished query.
     """
     derived = dict(derived or {})
     current = VersionedTable(spark, current_table_root(store_root))
     reports = {name: VersionedTable(spark, report_root(store_root, name)) for name in derived}
-    seen = {"batches": 0}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if max_batches is not None and seen["batches"] >= max_batches:
-            raise StopStream(batch_id)
         current.commit(merge_latest(current.read(), batch, keys), note=f"batch {batch_id}")
         table = current.read()
         for name, fn in derived.items():
             reports[name].commit(fn(table), note=f"batch {batch_id}")
-        seen["batches"] += 1
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
-    try:
-        query.awaitTermination()
-    except Exception as err:
-        if max_batches is None or "StopStream" not in str(err):
-            raise
+    query.awaitTermination()
     return query
 
 
-class StopStream(RuntimeError):
-    """Raised inside a micro-batch to stop a query on purpose."""
-
-
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:
     return VersionedTable(spark, current_table_root(store_root)).read()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockside.schemas import SCHEMAS
 from dockside.sources.tables import conform
+from dockside.sources.versioned import VersionedTable
 
 LOADED = dt.datetime(2026, 4, 1, 6, 0, 0)
 
@@ -46,3 +47,16 @@ def forecasts(spark, rows):
         extra = tuple(r[5:]) if len(r) > 5 else (LOADED, 1)
         full.append((d(r[0]), r[1], r[2], r[3], r[4]) + extra)
     return table(spark, "demand_forecast", full)
+
+
+def stop_after(monkeypatch, method: str, calls: int) -> None:
+    """Let a versioned table's method fail after some calls, as when the job is stopped."""
+    real, left = getattr(VersionedTable, method), [calls]
+
+    def limited(*args, **kwargs):
+        if not left[0]:
+            raise RuntimeError("stopped by the test")
+        left[0] -= 1
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, method, limited)

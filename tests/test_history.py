@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dockside.operators import history
 from dockside.operators.current import current_orders
 from dockside.sources.tables import load_tables
+from tests.builders import stop_after
 from tests.conftest import normalized
 
 
@@ -65,10 +67,13 @@ def test_version_history_closes_previous_versions(spark, small_dir, scratch):
         assert vs[-1]["valid_to"] is None
 
 
-def test_incremental_load_resumes_after_a_stop(spark, small_dir, scratch):
+def test_incremental_load_resumes_after_a_stop(spark, small_dir, scratch, monkeypatch):
     feed = _feed(spark, small_dir)
     root = os.path.join(scratch, "raw")
-    partial = history.incremental_load(spark, feed, root, batches_per_commit=5, max_commits=3)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped by the test"):
+        stop_after(m, "append_log", 3)
+        history.incremental_load(spark, feed, root, batches_per_commit=5)
+    partial = history.read_loaded(spark, root, feed.schema)
     loaded = {r[0] for r in partial.select("load_batch").distinct().collect()}
     first = sorted(r[0] for r in feed.select("load_batch").distinct().collect())[:15]
     assert loaded == set(first)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from dockside.operators import capacity, delivery
@@ -11,6 +14,8 @@ from dockside.operators.current import current_orders
 from dockside.sources.tables import load_tables
 from dockside.streaming.feeds import read_feed_stream
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
+from tests import builders
+from tests.builders import stop_after
 from tests.conftest import normalized
 
 
@@ -25,7 +30,7 @@ def _landing(spark, small_dir, scratch):
     return os.path.join(folder, "*")
 
 
-def test_stream_merge_survives_a_stop_and_matches_batch(spark, small_dir, scratch):
+def test_stream_merge_survives_a_stop_and_matches_batch(spark, small_dir, scratch, monkeypatch):
     source = _landing(spark, small_dir, scratch)
     store = os.path.join(scratch, "store")
     ckpt = os.path.join(store, "_checkpoint")
@@ -36,7 +41,10 @@ def test_stream_merge_survives_a_stop_and_matches_batch(spark, small_dir, scratc
     def stream():
         return read_feed_stream(spark, source, "customer_orders", max_files_per_trigger=2)
 
-    run_stream_merge(spark, stream(), ["order_id"], store, ckpt, derived, max_batches=2)
+    # The second batch stops between its merge and its reports.
+    with monkeypatch.context() as m, pytest.raises(StreamingQueryException):
+        stop_after(m, "commit", 4)
+        run_stream_merge(spark, stream(), ["order_id"], store, ckpt, derived)
     midway = read_current(spark, store)
     raw = load_tables(spark, small_dir, ["customer_orders"])["customer_orders"]
     assert 0 < midway.count() < current_orders(raw).count()
@@ -50,7 +58,7 @@ def test_stream_merge_survives_a_stop_and_matches_batch(spark, small_dir, scratc
         capacity.daily_demand(want).collect())
 
 
-def test_retraction_stream_survives_a_stop_and_matches_batch(spark, small_dir, scratch):
+def test_retraction_stream_survives_a_stop_and_matches_batch(spark, small_dir, scratch, monkeypatch):
     from dockside.streaming.retractions import read_partials, run_retraction_stream, signed_contributions
 
     source = _landing(spark, small_dir, scratch)
@@ -64,8 +72,9 @@ def test_retraction_stream_survives_a_stop_and_matches_batch(spark, small_dir, s
         return signed_contributions(stream, ["order_id"], "loaded_at",
                                     ["warehouse_id", "carrier_id", *delivery.LANE_MEASURES])
 
-    run_retraction_stream(spark, signed(), ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES,
-                          store, ckpt, max_batches=2)
+    with monkeypatch.context() as m, pytest.raises(StreamingQueryException):
+        stop_after(m, "commit", 2)
+        run_retraction_stream(spark, signed(), ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES, store, ckpt)
     run_retraction_stream(spark, signed(), ["warehouse_id", "carrier_id"], delivery.LANE_MEASURES, store, ckpt)
     partials = read_partials(spark, store, "warehouse_id string, carrier_id string, _n bigint, _units bigint, "
                                            "_on_time bigint, _delay_sum bigint, _delay_n bigint")
@@ -73,3 +82,28 @@ def test_retraction_stream_survives_a_stop_and_matches_batch(spark, small_dir, s
     raw = load_tables(spark, small_dir, ["customer_orders"])["customer_orders"]
     want = delivery.carrier_performance(current_orders(raw), carriers)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_capacity_alerts_are_raised_and_withdrawn(spark, scratch):
+    from dockside.sources.versioned import VersionedTable
+    from dockside.streaming.jobs import stream_capacity_alerts
+
+    tables, store = os.path.join(scratch, "tables"), os.path.join(scratch, "alerts")
+    builders.table(spark, "warehouses", [("W1", "One", "West", 100, 1), ("W2", "Two", "West", 100, 1)]).write.parquet(
+        f"{tables}/warehouses.parquet")
+
+    def arrive(minute, rows):
+        loaded = builders.LOADED + dt.timedelta(minutes=minute)
+        builders.orders(spark, [(oid, "2026-01-05", "N", "A", units, None, None, site, "C1", loaded, minute)
+                                for oid, site, units in rows]).coalesce(1).write.mode("append").parquet(
+            f"{tables}/customer_orders.parquet")
+        return {r["warehouse_id"]: r["ordered_units"] for r in stream_capacity_alerts(spark, tables, store).collect()}
+
+    assert arrive(1, [("O1", "W1", 90), ("O2", "W2", 85)]) == {"W1": 90, "W2": 85}
+    # O1 is corrected downwards; W2 gets one order more.
+    assert arrive(2, [("O1", "W1", 20), ("O3", "W2", 10)]) == {"W2": 95}
+    log = VersionedTable(spark, f"{store}/alert_changes").log_entries()
+    changes = [sorted((r["warehouse_id"], r["change"], r["ordered_units"]) for r in spark.read.parquet(path).collect())
+               for _, path, _ in log]
+    assert [c for c in changes if c] == [[("W1", "raised", 90), ("W2", "raised", 85)],
+                                         [("W1", "withdrawn", 90), ("W2", "updated", 95)]]
