@@ -37,12 +37,17 @@ def conform(df: DataFrame, schema: T.StructType, nan_as_null: bool = True) -> Da
     With ``nan_as_null`` a NaN unit cost becomes null, as the reports read it;
     feed quality reports keep NaN to count it apart from null.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
         if field.name == "unit_cost" and nan_as_null:
             c = c.cast("double")
             c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+        elif types.get(field.name) == field.dataType:
+            # Taken as it is, so that plans which read a table twice can share one scan.
+            cols.append(c)
+            continue
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 

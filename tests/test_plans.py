@@ -41,3 +41,10 @@ def test_scenarios_scan_orders_once(spark, small_dir):
 def test_current_versions_limit_before_the_shuffle(spark, small_dir):
     text = plan_text(batch.daily_demand(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_stock_lookup_scans_orders_once(spark, small_dir):
+    df = batch.order_stock_asof(spark, small_dir)
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("customer_orders.parquet") == 1
