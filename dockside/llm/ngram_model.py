@@ -28,10 +28,10 @@ from dockside.llm.words import mix, word_hashes
 PRIOR = 4.0
 
 # Blocks of documents in a partition; each is counted by itself.
-BLOCKS = 4
+BLOCKS = 2
 
 # Shards of the model in a partition.
-SHARDS = 2
+SHARDS = 1
 
 # The end of a text, as a word.
 END = np.uint64(0xD6E8FEB86659FD93)
