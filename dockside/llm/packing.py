@@ -1,16 +1,22 @@
 """Pack documents into fixed windows, each with texts that resemble its seed.
 
-Documents stay in the partitions they are read in. Each partition is a shard:
-it takes its documents in groups, builds a BM25 inverted index over the token
-ids of a group, and fills one window after another. A window begins with a
-seed document, takes the best unused neighbours that fit, and ends with a cut
-of the next one, whose rest seeds the following window. Nothing is shuffled,
-and a task holds one group at a time.
+How rare a term is gets counted over all documents. They are then sorted by
+their rarest shared terms, rarest first, so that documents which share them
+meet, wherever they were read. Where many share one term, the next ones part
+them, and equal documents may be parted anywhere. The sorted documents are
+dealt into groups that a task can index. It builds a BM25 inverted index over
+the token ids of a group and fills one window after another. A window begins
+with a seed document, takes the best unused neighbours that fit, and ends with
+a cut of the next one, whose rest seeds the following window. A seed is
+compared with the documents of its group; a corpus of one group is searched
+whole.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +25,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockside.llm.bpe import Vocabulary
+from dockside.session import run_folder
 
-# Token ids indexed at a time; a document longer than that is a group of its own.
+# Token ids indexed at a time, on average; a document longer than that may be a group of its own.
 GROUP_TOKENS = 2_000_000
 
 # A seed is looked up by its rarest terms, and this many neighbours are tried.
 QUERY_TERMS = 16
 NEIGHBOURS = 48
 
+# Documents are sorted by so many of their rarest shared terms.
+MEETING_TERMS = 8
+
+# Term counts travel in slices of so many ids.
+SLICE = 4096
+
 # Usual BM25 weights of term saturation and document length.
 K1, B = 1.2, 0.75
 
+ENCODED = "doc_id long, place long, doc_tokens long, ids binary"
 SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """What BM25 needs to know of all documents: their number, mean length, and how many hold each term."""
+
+    docs: int
+    mean: float
+    frequency: np.ndarray
+
+
 class Index:
-    """BM25 postings of a group's documents by token id."""
+    """BM25 postings of a group's documents by token id, weighted by the whole corpus."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         terms, counts = [], []
         for ids in docs:
             ids = np.sort(ids.astype(np.uint16), kind="stable") if len(ids) and ids.max() < 65536 else np.sort(ids)
@@ -48,15 +71,15 @@ class Index:
         held = np.array([len(t) for t in terms])
         doc = np.repeat(np.arange(len(docs), dtype=np.int32), held)
         term, tf = np.concatenate(terms), np.concatenate(counts).astype(np.float32)
-        frequency = np.bincount(term)
-        self.idf = np.log1p((len(docs) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-        # A term of one document finds nothing.
-        self.weight = np.where(frequency > 1, self.idf, 0)
+        held_by = np.bincount(term, minlength=len(corpus.frequency))
+        idf = np.log1p((corpus.docs - corpus.frequency + 0.5) / (corpus.frequency + 0.5)).astype(np.float32)
+        # A term of one document in the group finds nothing.
+        self.weight = np.where(held_by > 1, idf, 0)
         size = np.array([len(d) for d in docs], np.float32)
-        score = self.idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / size.mean()))
+        score = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * size[doc] / corpus.mean))
         order = np.argsort(term, kind="stable")
         self.doc, self.score = doc[order], score[order]
-        self.ends = np.concatenate([[0], np.cumsum(frequency)])
+        self.ends = np.concatenate([[0], np.cumsum(held_by)])
         self.unused = np.ones(len(docs), bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -78,8 +101,8 @@ class Index:
 class Packer:
     """Fills windows of ``width`` ids; one window may stay open between groups."""
 
-    def __init__(self, width: int, first_sequence: int):
-        self.width, self.sequence, self.filled = width, first_sequence, 0
+    def __init__(self, width: int, first_sequence: int, corpus: Corpus):
+        self.width, self.sequence, self.filled, self.corpus = width, first_sequence, 0, corpus
         self.pieces: list[tuple] = []
         self.open: list[tuple] = []
 
@@ -95,7 +118,7 @@ class Packer:
         return start + length
 
     def group(self, keys: list[int | None], docs: list[np.ndarray]) -> None:
-        index = Index(docs)
+        index = Index(docs, self.corpus)
         following = 0
         seed, start = None, 0
         while True:
@@ -147,8 +170,83 @@ class Packer:
                                ["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
 
 
+def _ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Token ids of each document, which take two bytes each where they can."""
+    for data, n in zip(batch["ids"], batch["doc_tokens"].to_pylist()):
+        yield np.frombuffer(data.as_buffer(), "<u2" if data.as_buffer().size == 2 * n else "<u4")
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
+    """Key, place in the table and token ids of each document, written for this run."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            done = 0
+            for encoded, ends in vocabulary.bpe().encode(batch.column(1).to_pylist()):
+                ids = [np.append(encoded[a:b], np.uint32(end_id)) for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.record_batch([
+                    batch.column(0).slice(done, len(ids)), pa.array(range(place, place + len(ids)), pa.int64()),
+                    pa.array(map(len, ids), pa.int64()),
+                    pa.array([x.astype("<u2" if x.max() < 65536 else "<u4").tobytes() for x in ids], pa.binary()),
+                ], ["doc_id", "place", "doc_tokens", "ids"])
+                done, place = done + len(ids), place + len(ids)
+
+    folder = run_folder(docs.sparkSession, "packing")
+    docs.mapInArrow(encode, ENCODED).write.parquet(folder)
+    return docs.sparkSession.read.schema(ENCODED).parquet(folder)
+
+
+def _corpus(encoded: DataFrame) -> Corpus:
+    """Counts over all documents; each task sends one row for each slice of the vocabulary."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_by = np.zeros(0, np.int64)
+        for batch in batches:
+            terms = [np.unique(ids) for ids in _ids(batch)]
+            more = np.bincount(np.concatenate(terms), minlength=len(held_by)) if terms else held_by[:0]
+            more[:len(held_by)] += held_by[:len(more)]
+            held_by = more if terms else held_by
+        parts = [(i // SLICE, held_by[i:i + SLICE]) for i in range(0, len(held_by), SLICE)]
+        yield pa.record_batch([pa.array([i for i, _ in parts], pa.int32()), pa.array([x.tobytes() for _, x in parts], pa.binary())],
+                              ["slice", "docs"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(SLICE, np.int64)
+        for part in table["docs"]:
+            own = np.frombuffer(part.as_buffer(), np.int64)
+            total[:len(own)] += own
+        return pa.table({"slice": table["slice"][:1], "docs": pa.array([total.tobytes()], pa.binary())})
+
+    n, tokens = encoded.agg(F.count("*"), F.sum("doc_tokens")).first()
+    rows = encoded.select("doc_tokens", "ids").mapInArrow(count, "slice int, docs binary").groupBy("slice").applyInArrow(
+        add, "slice int, docs binary").collect()
+    frequency = np.zeros((1 + max((r.slice for r in rows), default=0), SLICE), np.int64)
+    for r in rows:
+        frequency[r.slice] = np.frombuffer(r.docs, np.int64)
+    return Corpus(n, (tokens or 0) / max(n, 1), frequency.ravel())
+
+
+def _sorted_by_rare_terms(encoded: DataFrame, corpus: Corpus, groups: int) -> DataFrame:
+    """The documents in ``groups`` partitions, beside those that share their rarest terms."""
+    # Terms that only one document holds bring nothing together.
+    rank = np.empty(len(corpus.frequency), ">u4")
+    rank[np.argsort(corpus.frequency, kind="stable")] = np.arange(len(rank))
+    alone = int((corpus.frequency < 2).sum())
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for ids in _ids(batch):
+                ranks = np.unique(rank[ids])
+                first = np.searchsorted(ranks, alone)
+                keys.append(ranks[first:first + MEETING_TERMS].astype(">u4").tobytes())
+            yield pa.record_batch([*batch.columns, pa.array(keys, pa.binary())], [*batch.schema.names, "meeting"])
+
+    return (encoded.mapInArrow(meet, f"{ENCODED}, meeting binary")
+            .repartitionByRange(groups, "meeting", "place").sortWithinPartitions("meeting", "place"))
+
+
 def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-           width: int = 2048, end_id: int = 1) -> DataFrame:
+           width: int = 2048, end_id: int = 1, group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """Pieces of all documents, each with its place in a sequence.
 
     ``tokenizer`` is a vocabulary file; ``end_id`` follows each document.
@@ -157,29 +255,32 @@ def packed(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     is left at the end of a partition fills shorter ones, whose lengths are
     powers of two. Null and empty texts are documents of the end id alone.
     Rows with equal or null keys are packed as separate documents. Other
-    columns are ignored; an empty table gives no rows.
+    columns are ignored; an empty table gives no rows. Documents are encoded
+    and counted when this is called. More ``group_tokens`` let a seed choose
+    among more documents and take more memory.
     """
-    vocabulary = Vocabulary(docs.sparkSession, tokenizer)
+    encoded = _encoded(docs.select(F.col(key).cast("long"), F.col(text)), Vocabulary(docs.sparkSession, tokenizer), end_id)
+    corpus = _corpus(encoded)
+    groups = max(1, math.ceil(corpus.docs * corpus.mean / group_tokens))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(width, TaskContext.get().partitionId() << 40)
+        packer = Packer(width, TaskContext.get().partitionId() << 40, corpus)
         keys: list[int | None] = []
         ids: list[np.ndarray] = []
         size = 0
         for batch in batches:
-            named = iter(batch.column(0).to_pylist())
-            for encoded, ends in vocabulary.bpe().encode(batch.column(1).to_pylist()):
-                for start, stop in zip(ends[:-1], ends[1:]):
-                    keys.append(next(named))
-                    ids.append(np.append(encoded[start:stop], np.uint32(end_id)))
-                    size += len(ids[-1])
-                if size >= GROUP_TOKENS:
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), _ids(batch)):
+                # A group may be half as large again, as documents differ in length.
+                if size and size + len(own) > 1.5 * group_tokens:
                     packer.group(keys, ids)
                     keys, ids, size = [], [], 0
                     yield packer.take()
+                keys.append(doc_id)
+                ids.append(own)
+                size += len(own)
         if keys:
             packer.group(keys, ids)
         packer.close()
         yield packer.take()
 
-    return docs.select(F.col(key).cast("long"), F.col(text)).mapInArrow(pack, SCHEMA)
+    return _sorted_by_rare_terms(encoded, corpus, groups).select("doc_id", "doc_tokens", "ids").mapInArrow(pack, SCHEMA)

@@ -59,3 +59,18 @@ def test_packing_keeps_every_id_once(spark, library, width):
         assert [p.offset for p in own] == ends[:-1]
         assert ends[-1] == width or ends[-1] & (ends[-1] - 1) == 0
     assert packed(docs.filter(F.lit(False)), word_vocabulary()).count() == 0
+
+
+@pytest.mark.parametrize("groups", [{}, {"group_tokens": 2000}])
+def test_packing_brings_similar_texts_together_from_all_partitions(spark, groups):
+    topics = ["volcano lava crater", "violin cello orchestra", "tractor harvest barley", "surgeon hospital nurse",
+              "goalkeeper stadium referee", "submarine periscope torpedo", "pastry flour oven", "telescope galaxy comet"]
+    common = "the of and to in is was for on with as at by from this that have are".split()
+    # Text 8 i + t is about topic t; each partition holds one text of each topic.
+    texts = [" ".join(common[(i * 5 + k * 7 + t) % 18] for k in range(58)) + f" {topics[t]}" for i in range(16) for t in range(8)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 16), "doc_id long, text string")
+    of_sequence = defaultdict(list)
+    for p in packed(docs, word_vocabulary(), width=256, **groups).collect():
+        of_sequence[p.sequence_id].append(p)
+    beside = [a.doc_id % 8 == b.doc_id % 8 for own in of_sequence.values() for a in own for b in own if a.doc_id < b.doc_id]
+    assert sum(beside) > 0.7 * len(beside) > 0
