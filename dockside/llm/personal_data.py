@@ -1,11 +1,11 @@
 """Find personal data in texts, and the terms that give it away.
 
 Addresses and numbers are found by their form. A name or another term that
-stands beside one of them may reveal it as well, though no pattern knows it.
-How strongly it does is estimated from the corpus: the pointwise mutual
+shares texts with one of them may reveal it as well, though no pattern knows
+it. How strongly it does is estimated from the corpus: the pointwise mutual
 information of term and address, as a share of the information that the
 address itself carries. A term above the lower threshold is generalised, one
-above the upper threshold removed.
+above the upper threshold removed, wherever it stands in any text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockside.llm.spans import SPANS, found, no_spans, replaced
+from dockside.llm.spans import found, no_spans, replaced
 from dockside.session import run_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,10 +28,7 @@ PATTERNS = {
 UP_TO_255 = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})$"
 TERM = r"\p{L}{3,}"
 
-# Terms looked at on each side of an address, within so many characters.
-BESIDE, REACH = 3, 80
-
-# Different surroundings that must show an address and a term together.
+# Different texts that must show an address and a term together.
 LEAST_TOGETHER = 3
 
 # Shares of an address's information from which a term that carries them is changed.
@@ -58,59 +55,58 @@ def addresses(text: Column) -> Column:
     return F.array_sort(F.concat(*each))
 
 
-def _terms_beside(text: Column, span: Column) -> Column:
-    """Spans of the nearest terms before and after a span."""
-    begin = F.greatest(span["start"] - REACH, F.lit(0))
-    before = found(F.substring(text, begin + 1, span["start"] - begin), TERM, "term", 0)
-    after = found(F.substring(text, span["end"] + 1, F.lit(REACH)), TERM, "term", 0)
-    # A term cut by the reach is left out.
-    before = F.filter(before, lambda t: (t["start"] > 0) | (begin == 0))
-    after = F.filter(after, lambda t: t["end"] < REACH)
-    moved = lambda spans, by: F.transform(spans, lambda t: F.struct(
-        (t["start"] + by).alias("start"), F.lit(len(KINDS)).alias("order"), t["kind"].alias("kind"),
-        (t["end"] + by).alias("end"), t["hit"].alias("hit")))
-    return F.concat(moved(F.slice(before, F.greatest(F.size(before) - BESIDE + 1, F.lit(1)), F.lit(BESIDE)), begin),
-                    moved(F.slice(after, 1, BESIDE), span["end"]))
-
-
 def revealing_terms(texts: DataFrame) -> DataFrame:
-    """(row, terms): spans of terms that reveal an address beside them.
+    """(content, general_term, removed_term): the terms of a text that reveal an address of any text.
 
-    ``texts`` has row, text and found, its addresses. The result is read from
-    a table written for this run, so Spark knows its size when it joins it.
+    ``texts`` has text and found, its addresses; ``content`` is the text's
+    hash. The result is read from a table written for this run, so Spark knows
+    its size when it joins it.
     """
     spark = texts.sparkSession
-    beside = (texts.filter(F.size("found") > 0)
-              .select("row", "text", F.explode("found").alias("span"))
-              .select("row", F.xxhash64("span.kind", F.lower("span.hit")).alias("address"),
-                      _terms_beside(F.col("text"), F.col("span")).alias("terms"))
-              .select("row", "address", F.xxhash64(F.transform("terms", lambda t: F.lower(t["hit"]))).alias("around"),
-                      F.explode("terms").alias("span"))
-              .withColumn("term", F.lower("span.hit")))
     folder = run_folder(spark, "revealing-terms")
-    beside.write.parquet(f"{folder}/beside")
-    beside = spark.read.parquet(f"{folder}/beside")
-
-    # Equal surroundings count once, so copies of a text are no evidence.
-    together = (beside.select("address", "term", "around").distinct().groupBy("address", "term")
-                .agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TOGETHER))
-    of_address = beside.select("address", "around").distinct().groupBy("address").agg(F.count("*").alias("n_address"))
-    words = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n_term")))
-    n = texts.select(F.count("*").alias("n")).first().n
+    apart = F.create_map(*[F.lit(x) for kind in KINDS for x in (kind, " ")])
+    # Equal texts count once, so copies are no evidence.
+    (texts.select(F.xxhash64("text").alias("content"),
+                  F.array_distinct(F.transform("found", lambda s: F.xxhash64(s["kind"], F.lower(s["hit"])))).alias("addresses"),
+                  F.array_join(F.array_distinct(F.regexp_extract_all(
+                      F.lower(replaced(F.col("text"), F.col("found"), apart)), F.lit(TERM), F.lit(0))), " ").alias("terms"))
+     # One string takes less room in the shuffle than an array.
+     .dropDuplicates(["content"]).withColumn("terms", F.array_remove(F.split("terms", " "), "")).write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+
+    often = lambda rows, column, n: rows.groupBy(column).agg(F.count("*").alias(n)).filter(F.col(n) >= LEAST_TOGETHER)
+    addresses_of = texts.select("content", F.explode("addresses").alias("address"))
+    terms_of = lambda rows: rows.select("content", F.explode("terms").alias("term"))
+    of_address = often(addresses_of, "address", "n_address")
+    n, most = texts.count(), of_address.agg(F.max("n_address")).first()[0] or 0
+    # A term in more texts than this can't reach the lower threshold with an address in n_address texts.
+    limit = lambda n_address: F.pow(F.lit(float(n)), 1 - GENERALISE) * F.pow(n_address, GENERALISE) + 1
+    words = often(terms_of(texts), "term", "n_term").filter(F.col("n_term") <= limit(F.lit(float(most))))
+    together = (addresses_of.join(of_address, "address")
+                .join(terms_of(texts.filter(F.size("addresses") > 0)).join(words, "term"), "content")
+                .filter(F.col("n_term") <= limit(F.col("n_address")))
+                .groupBy("address", "term", "n_address", "n_term").agg(F.count("*").alias("together"))
+                .filter(F.col("together") >= LEAST_TOGETHER))
     information = F.log(F.lit(n) / F.col("n_address"))
-    shared = F.log(F.col("together") * F.lit(n) / (F.col("n_address") * F.greatest("n_term", "together")))
-    strong = (together.join(of_address, "address").join(words, "term")
-              .withColumn("share", F.when(information > 0, shared / information))
-              .filter(F.col("share") >= GENERALISE)
-              .select("address", "term", F.when(F.col("share") >= REMOVE, "removed_term").otherwise("general_term").alias("kind")))
-    span = F.struct("span.start", "span.order", "kind", "span.end", "span.hit")
-    terms = (beside.join(strong, ["address", "term"]).groupBy("row").agg(F.collect_set(span).cast(SPANS).alias("terms")))
-    terms.write.parquet(f"{folder}/terms")
+    shared = F.log(F.col("together") * F.lit(n) / (F.col("n_address") * F.col("n_term")))
+    (together.withColumn("share", F.when(information > 0, shared / information)).filter(F.col("share") >= GENERALISE)
+     .groupBy("term").agg(F.max("share").alias("share")).write.parquet(f"{folder}/strong"))
+    strong = spark.read.parquet(f"{folder}/strong")
+    (terms_of(texts).join(strong, "term").groupBy("content").agg(
+        F.collect_set(F.when(F.col("share") < REMOVE, F.col("term"))).alias("general_term"),
+        F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term"))).alias("removed_term")).write.parquet(f"{folder}/terms"))
     return spark.read.parquet(f"{folder}/terms")
 
 
-def with_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id", spans: str = "personal_data",
+def _places(text: Column, terms: str, addresses: Column) -> Column:
+    """Spans of all places of a column's terms outside of addresses."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
+    spans = F.filter(found(text, pattern, terms, len(KINDS)), lambda t: ~F.exists(
+        addresses, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return F.when(F.size(terms) > 0, spans).otherwise(no_spans())
+
+
+def with_personal_data(docs: DataFrame, text: str = "text", spans: str = "personal_data",
                        clean: str | None = None) -> DataFrame:
     """``docs`` with the spans of personal data in each text, sorted by start, then by kind.
 
@@ -119,13 +115,13 @@ def with_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id",
     as they are. Null and empty texts have no spans, a null text stays null.
     Rows and other columns are kept; columns named like a new one are replaced.
     """
-    row = F.xxhash64(F.col(key), F.col(text))
     whole = F.coalesce(F.col(text), F.lit(""))
-    terms = revealing_terms(docs.select(row.alias("row"), whole.alias("text")).withColumn("found", addresses(F.col("text"))))
-    own = docs.select(F.struct("*").alias("doc"), row.alias("row"), whole.alias("text"))
-    both = own.withColumn("found", addresses(F.col("text"))).join(terms, "row", "left").select(
-        "doc", "text", F.when(F.col("terms").isNull(), F.col("found"))
-        .otherwise(F.array_sort(F.concat("found", "terms"))).alias("found"))
+    terms = revealing_terms(docs.select(whole.alias("text")).withColumn("found", addresses(F.col("text"))))
+    own = docs.select(F.struct("*").alias("doc"), F.xxhash64(whole).alias("content"), whole.alias("text"))
+    places = [_places(F.col("text"), kind, F.col("found")) for kind in ("general_term", "removed_term")]
+    both = own.withColumn("found", addresses(F.col("text"))).join(terms, "content", "left").select(
+        "doc", "text", F.when(F.col("general_term").isNull(), F.col("found"))
+        .otherwise(F.array_sort(F.concat("found", *places))).alias("found"))
     new = {spans: F.col("found")}
     if clean:
         instead = F.create_map(*[F.lit(x) for pair in INSTEAD.items() for x in pair])

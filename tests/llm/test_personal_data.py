@@ -68,3 +68,16 @@ def test_terms_that_reveal_an_address_go(spark):
     assert all(got[i].clean == texts[i] for i in range(52, 92))
     assert got[100].clean == "rareword stands by [EMAIL] always"
     assert with_personal_data(docs.limit(0)).count() == 0
+
+
+def test_revealing_terms_go_wherever_they_stand(spark):
+    filler = "alpha beta gamma delta epsilon zeta theta kappa sigma omega".split()
+    words = lambda i, n: " ".join(filler[(i * 3 + k * (i % 7 + 1)) % 10] for k in range(n))
+    # The name never stands near the address, and some texts hold the name alone.
+    texts = [f"Quillfeather {words(i, 40 + i)} q@mail.example.com {words(i, 20)} quillfeather" for i in range(12)]
+    texts += [f"{words(i, 9 + i)} Quillfeather {words(i, 3)}" for i in range(2)]
+    texts += [f"{words(i, 20 + i)} u{i}@mail.example.com" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.clean for r in with_personal_data(docs, clean="clean").collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == re.sub(r"\S+@\S+", "[EMAIL]", re.sub("(?i)quillfeather", "", text))
