@@ -151,11 +151,10 @@ def with_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     new = ("n_words", "phrases", "licenses", "license_score")
     whole = F.coalesce(F.col(text), F.lit(""))
-    hint = "(?i)licen[cs]|rights|public|cc[^a-z0-9]+by|cc0|gpl|spdx|openrail|wtfpl|opensource|creativecommons"
-    reduced = F.when(whole.rlike(hint), F.concat(F.lit(" "), F.regexp_replace(F.lower(whole), BETWEEN, " "), F.lit(" ")))
+    reduced = F.concat(F.lit(" "), F.regexp_replace(F.lower(whole), BETWEEN, " "), F.lit(" "))
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in new]).alias("doc"),
                        F.regexp_count(whole, F.lit(WORD)).cast("long").alias("n_words"),
-                       F.regexp_replace(F.coalesce(reduced, F.lit("")), "^ +", " ").alias("words"))
+                       F.regexp_replace(reduced, "^ +", " ").alias("words"))
     words = F.col("words")
     phrase = found(words, "(?<= )(?:" + "|".join(PHRASES) + ")(?= )", "phrase", len(FRAMES))
     labels = F.create_map(*[F.lit(x) for pair in PHRASES.items() for x in pair])

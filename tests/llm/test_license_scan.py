@@ -16,6 +16,9 @@ TEXTS = {
     "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
     "see https://opensource.org/licenses/MIT": {"mit"},
     "cc by " * 2000: {"cc-by"},
+    "Released under Apache 2.0.": {"apache-2.0"},
+    "Available under BSD 3-Clause.": {"bsd-3-clause"},
+    "https://www.mozilla.org/MPL/1.1/": {"mpl-1.1"},
 }
 
 
