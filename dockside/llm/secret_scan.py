@@ -109,7 +109,8 @@ def candidate_rules(texts: DataFrame, rules: dict[str, Query]) -> DataFrame:
     # A trigram's list goes to every query that asks for it; a row in all lists of a query is a candidate.
     wanted = F.create_map(*[x for t in trigrams for x in (F.lit(t), F.array(*[
         F.struct(F.lit(kind).alias("kind"), F.lit(i).alias("part"), F.lit(n).alias("size")) for u, kind, i, n in asked if u == t]))])
-    return (postings.repartition("row").select("row", F.inline(wanted[F.col("trigram")]))
+    # Rows of equal content post the same trigrams, which count once.
+    return (postings.repartition("row").distinct().select("row", F.inline(wanted[F.col("trigram")]))
             .groupBy("row", "kind", "part", "size").agg(F.count("*").alias("n")).filter("n = size")
             .groupBy("row").agg(F.collect_set("kind").alias("rules")))
 
