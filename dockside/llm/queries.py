@@ -1,7 +1,7 @@
 """The operators over the whole tables of a folder, with production parameters.
 
 Each function takes a session and the folder that holds ``documents``,
-``embeddings`` and ``labels`` as Parquet tables, and reduces what its operator
+``embeddings``, ``labels`` and ``benchmark`` as Parquet tables, and reduces what its operator
 finds to comparable columns: counts, digests and listed spans.
 """
 
@@ -22,11 +22,15 @@ from dockside.llm.lattice_dedup import vector_components
 from dockside.llm.license_scan import with_licenses
 from dockside.llm.ngram_model import text_scores
 from dockside.llm.packing import packed
+from dockside.llm.part_codes import codebooks, with_codes
 from dockside.llm.personal_data import KINDS, with_personal_data
+from dockside.llm.piece_bpe import PieceModel, piece_ids, text_of_pieces
 from dockside.llm.quality_votes import fitted, quality_score
 from dockside.llm.secret_scan import with_secrets
 from dockside.llm.spans import count_of, listed, of_kinds
+from dockside.llm.term_scan import best_documents
 from dockside.llm.vector_search import nearest_neighbours
+from dockside.session import run_folder
 
 # A document counts as good from this score on.
 GOOD = 0.7
@@ -41,6 +45,11 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _in_fold(parts: int, fold: int) -> Column:
     """Rows whose document id falls into one of equal parts, kept from learning."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == fold, F.lit(False))
@@ -130,3 +139,31 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors of nearly the same direction."""
     return vector_components(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector as a code of 16 bytes, with its error and the error of all vectors of its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = codebooks(vectors)
+    # Both the rows and the sums by label need the codes, so they are written once.
+    folder = run_folder(spark, "embedding-codes")
+    with_codes(vectors, books).drop("embedding").write.parquet(folder)
+    codes = spark.read.parquet(folder)
+    of_label = codes.groupBy(F.col("label").alias("own_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("own_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document encoded to SentencePiece ids and decoded again."""
+    model = PieceModel(spark, piece_model())
+    ids = _table(spark, tables_dir, "documents").select("doc_id", piece_ids("text", model).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(text_of_pieces("ids", model), 256).alias("decoded_sha256"))
