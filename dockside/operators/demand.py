@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockside.functions import canonical_region, month_text, sum0
 from dockside.operators.current import CURRENT_ORDERS_CTE
 from dockside.operators.ranking import ranked_running_total
 
+# Days before a day that its demand is compared with, and the standard
+# deviations above their mean from which on it is a spike.
+SPIKE_DAYS, SPIKE_DEVIATIONS = 28, 3
+
 # Months of the reporting quarter, as yyyy-MM text.
 QUARTER_MONTHS = ("2026-01", "2026-02", "2026-03")
 
@@ -113,6 +117,46 @@ def approx_distinct_skus_by_warehouse(orders: DataFrame, rsd: float = 0.01) -> D
             .agg(F.approx_count_distinct("sku", rsd).cast("bigint").alias("approx_skus")))
 
 
+def demand_spikes(orders: DataFrame) -> DataFrame:
+    """Days on which a SKU's demand was far above that of its previous four weeks.
+
+    Days without orders count as 0 in the mean and the deviation, but no rows
+    are made for them: both follow from the sums over the days that exist and
+    the fixed number of days. Sums are exact, so even demand has no deviation.
+    """
+    daily = orders.groupBy("sku", "order_date").agg(
+        sum0("ordered_units").alias("ordered_units"), F.max("ordered_units").alias("largest_order_units"))
+    # Only days with four weeks of history behind them are judged.
+    begin = F.date_add(daily.select(F.min("order_date")).scalar(), SPIKE_DAYS)
+    frame = Window.partitionBy("sku").orderBy(F.unix_date("order_date")).rangeBetween(-SPIKE_DAYS, -1)
+    units = F.col("ordered_units").cast("decimal(18,0)")
+    total = F.coalesce(F.sum(units).over(frame), F.lit(0))
+    squares = F.coalesce(F.sum(units * units).over(frame), F.lit(0))
+    spread = (squares * SPIKE_DAYS - total * total).cast("double")
+    return daily.select(
+        "sku", "order_date", "ordered_units", (total.cast("double") / SPIKE_DAYS).alias("baseline_mean"),
+        (F.sqrt(spread) / SPIKE_DAYS).alias("baseline_sd"), "largest_order_units",
+    ).filter((F.col("order_date") >= begin)
+             & (F.col("ordered_units") > F.col("baseline_mean") + SPIKE_DEVIATIONS * F.col("baseline_sd")))
+
+
+DEMAND_SPIKES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, daily AS (
+  SELECT sku, order_date, coalesce(sum(ordered_units), 0) AS units, max(ordered_units) AS largest
+  FROM current_orders GROUP BY ALL
+), judged AS (
+  SELECT * FROM daily WHERE order_date >= (SELECT min(order_date) FROM daily) + 28
+), days AS (
+  SELECT j.sku, j.order_date, j.units, j.largest, coalesce(d.units, 0) AS day_units
+  FROM judged j CROSS JOIN range(1, 29) AS back(n)
+  LEFT JOIN daily d ON d.sku = j.sku AND d.order_date = j.order_date - CAST(back.n AS INTEGER)
+)
+SELECT sku, order_date, CAST(any_value(units) AS BIGINT) AS ordered_units, avg(day_units) AS baseline_mean,
+       stddev_pop(day_units) AS baseline_sd, any_value(largest) AS largest_order_units
+FROM days GROUP BY sku, order_date
+HAVING any_value(units) > avg(day_units) + 3 * stddev_pop(day_units)
+"""
+
 MONTHLY_UNITS_ROLLUP_SQL = f"""
 WITH {CURRENT_ORDERS_CTE},
 o AS (SELECT strftime(order_date, '%Y-%m') AS order_month, warehouse_id, ordered_units FROM current_orders)

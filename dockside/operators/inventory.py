@@ -424,3 +424,19 @@ SELECT s.warehouse_id, s.sku, s.month, snapshot_days, avg_on_hand_units, min_on_
        CASE WHEN min_on_hand_units < avg_reorder_point THEN 'REORDER RISK' ELSE 'HEALTHY' END AS inventory_status
 FROM stock s LEFT JOIN demand d ON s.warehouse_id = d.warehouse_id AND s.sku = d.sku AND s.month = d.month
 """
+
+# Pairs whose latest snapshot is below its reorder point, with the first day
+# of the unbroken run of such snapshots.
+REORDER_ALERTS_SQL = f"""
+WITH {CURRENT_SNAPSHOTS_CTE}, days AS (
+  SELECT *, coalesce(on_hand_units < reorder_point, false) AS short FROM current_snapshots
+), latest AS (
+  SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY warehouse_id, sku ORDER BY snapshot_date DESC) = 1
+), covered AS (
+  SELECT warehouse_id, sku, max(snapshot_date) AS day FROM days WHERE NOT short GROUP BY ALL
+)
+SELECT l.warehouse_id, l.sku, l.snapshot_date, l.on_hand_units, l.reorder_point,
+       (SELECT min(d.snapshot_date) FROM days d LEFT JOIN covered c ON c.warehouse_id = d.warehouse_id AND c.sku = d.sku
+        WHERE d.warehouse_id = l.warehouse_id AND d.sku = l.sku AND (c.day IS NULL OR d.snapshot_date > c.day)) AS short_since
+FROM latest l WHERE l.short
+"""

@@ -1,4 +1,4 @@
-"""Global ranks and running totals without funnelling rows into one task.
+"""Ranks and running totals without funnelling rows into one task.
 
 A window with an ORDER BY and no PARTITION BY sends every row to a single
 task. Here rows are range partitioned on the sort order instead; each range
@@ -47,3 +47,28 @@ def ranked_running_total(df: DataFrame, order: Sequence[Column], value: str,
         rank_col: (F.row_number().over(local) + F.col("_off_cnt")).cast("bigint"),
         total_col: F.sum(value).over(local) + F.col("_off_sum"),
     }).drop("_part", "_off_sum", "_off_cnt")
+
+
+def running_total_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                         total_col: str = "running_total", num_partitions: int | None = None) -> DataFrame:
+    """Add the running sum of ``value`` within each key, in ``order``.
+
+    A key with many rows spans several range partitions, each of which sums up
+    its own rows. Only the first key of a partition can have begun in an
+    earlier one, so at most one total for each partition is carried over.
+    ``order`` must be a total order within a key; values are not null.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    tagged = df.repartitionByRange(n, *keys, *order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (tagged.groupBy("_part", *keys).agg(F.sum(value).alias("_sum"))
+               .select("_part", *keys, F.sum("_sum").over(earlier).alias("_carried"))
+               .filter(F.col("_carried").isNotNull())
+               .select(F.col("_part").alias("_to"), F.struct(*keys).alias("_key"), "_carried"))
+    local = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per partition: a broadcast of at most n rows.
+    joined = tagged.join(F.broadcast(carried), (F.col("_part") == F.col("_to")) & F.struct(*keys).eqNullSafe(F.col("_key")), "left")
+    return joined.withColumn(total_col, F.sum(value).over(local) + F.coalesce("_carried", F.lit(0))).drop(
+        "_part", "_to", "_key", "_carried")

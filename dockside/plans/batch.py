@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockside.operators import capacity, delivery, demand, forecast, inventory, planning, quality
+from dockside.operators import capacity, delivery, demand, forecast, inventory, planning, quality, restatement, supply
 from dockside.operators.current import current_forecasts, current_orders, current_snapshots
 from dockside.plans.scorecard import kpi_summary as _kpi_summary
 from dockside.sources.tables import load_tables
@@ -327,3 +327,25 @@ def inventory_turnover_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_point_breaches_asof_order(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.reorder_breaches_by_lane(_orders(spark, folder), _snapshots(spark, folder))
+
+
+# Stock against orders
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.stock_transfer_plan(_table(spark, folder, "inventory"))
+
+
+def on_time_in_full(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.on_time_in_full(_orders(spark, folder), _snapshots(spark, folder))
+
+
+def stock_flow_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.stock_flow_audit(_snapshots(spark, folder), _orders(spark, folder))
+
+
+def demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.demand_spikes(_orders(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return restatement.month_close_restatement(_table(spark, folder, "customer_orders"))

@@ -16,6 +16,7 @@ from dockside.session import run_folder
 from dockside.sources.tables import load_tables
 from dockside.sources.versioned import VersionedTable
 from dockside.streaming.feeds import read_feed_stream
+from dockside.streaming.reorder_alerts import alerts_in_force, run_reorder_alerts
 from dockside.streaming.retractions import Publish, read_partials, run_retraction_stream, signed_contributions
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
 
@@ -158,3 +159,14 @@ def stream_late_deliveries(spark: SparkSession, tables_dir: str, store_root: str
     store = _store(spark, "stream-late-deliveries", store_root)
     _merge_feed(spark, tables_dir, "customer_orders", store, {"late_deliveries": delivery.late_deliveries})
     return read_report(spark, store, "late_deliveries")
+
+
+def stream_reorder_alerts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Pairs below their reorder point, and since when, kept as snapshots stream in.
+
+    Raised, updated and withdrawn alerts are appended to ``changes`` in the
+    store as each batch ends. The result is the alerts in force at the end.
+    """
+    store = _store(spark, "stream-reorder-alerts", store_root)
+    run_reorder_alerts(spark, read_feed_stream(spark, tables_dir, "inventory"), store)
+    return alerts_in_force(spark, store)

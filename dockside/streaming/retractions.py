@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from dockside.sources.versioned import VersionedTable
 
@@ -104,6 +104,23 @@ def fold_partials(previous: DataFrame | None, signed: DataFrame, dims: Sequence[
     return totals.filter(F.col(count_col) != 0)
 
 
+def started_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state ``transformWithState`` keeps, over RocksDB.
+
+    The query keeps the settings it starts with (a restart takes them from
+    its checkpoint), so the state store provider is set for the start only.
+    """
+    previous = spark.conf.get(_PROVIDER_KEY, None)
+    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_PROVIDER_KEY)
+        else:
+            spark.conf.set(_PROVIDER_KEY, previous)
+
+
 def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence[str],
                           measures: Sequence[str], store_root: str, checkpoint: str,
                           publish: Publish | None = None) -> VersionedTable:
@@ -124,18 +141,8 @@ def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence
             at = [n for _, n in paths].index(note)
             publish(spark.read.parquet(paths[at - 1][0]) if at else None, spark.read.parquet(paths[at][0]), note)
 
-    # The query keeps the settings it starts with (a restart takes them from
-    # its checkpoint), so the state store provider is set for the start only.
-    previous = spark.conf.get(_PROVIDER_KEY, None)
-    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    try:
-        query = (signed.writeStream.outputMode("append").foreachBatch(fold)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finally:
-        if previous is None:
-            spark.conf.unset(_PROVIDER_KEY)
-        else:
-            spark.conf.set(_PROVIDER_KEY, previous)
+    query = started_with_state(spark, signed.writeStream.outputMode("append").foreachBatch(fold)
+                               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     query.awaitTermination()
     return table
 
