@@ -2,13 +2,17 @@
 
 Texts are reduced to lower-case words with one space between. Each license
 has a name and an address; each way to state a license is a frame around
-them. Every pair makes a rule: a regular expression with a keyword, without
-which the expression is not tried, and a priority. Where one detection lies
-within another, the one of higher priority stays, or else the longer one.
+them. Every pair makes a rule: a regular expression with keywords and a
+priority. A text's words are looked up among all keywords once, and only the
+rules of those found are tried. Where one detection lies within another, the
+one of higher priority stays, or else the longer one.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ FRAMES = (
 )
 PHRASE_SCORE = 0.4
 
-# Label; keyword; name, with versions as words; identifier; web address. As words of a text.
+# Label; keywords, one of which stands in each form of the name; name, with versions as words; identifier; web address. As words of a text.
 LICENSES = (
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", "apache 2 0", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1", "apache 1 1", "apache org licenses license 1 1"),
@@ -35,7 +39,7 @@ LICENSES = (
     ("x11", "x11", "x11 license", "x11", "xfree86 org 3 3 6 copyright2"),
     ("isc", "isc", "isc license", "isc", "opensource org licenses isc"),
     ("0bsd", "bsd", "zero clause bsd(?: license)?", "0bsd", "opensource org licenses 0bsd"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause)(?: license)?", "bsd 2 clause", "opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", "bsd|freebsd", "(?:simplified bsd|freebsd|(?:2|two) clause bsd|bsd (?:2|two) clause)(?: license)?", "bsd 2 clause", "opensource org licenses bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:modified bsd|new bsd|(?:3|three) clause bsd|bsd (?:3|three) clause)(?: license)?", "bsd 3 clause", "opensource org licenses bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:original bsd|(?:4|four) clause bsd|bsd (?:4|four) clause)(?: license)?", "bsd 4 clause", "spdx org licenses bsd 4 clause"),
     ("bsd", "bsd", "bsd(?: style)? license", "bsd", "opensource org licenses bsd license"),
@@ -49,7 +53,7 @@ LICENSES = (
     ("lgpl-3.0", "gnu", "gnu lesser (?:general public license|gpl)(?: version)? v?3(?: 0)?", "lgpl 3 0", "gnu org licenses lgpl 3 0"),
     ("lgpl", "lgpl", "lgpl(?: license)?", "lgpl", "gnu org licenses lgpl"),
     ("agpl-3.0", "affero", "(?:gnu )?affero (?:general public license|gpl)(?: version)?(?: v?3(?: 0)?)?", "agpl 3 0", "gnu org licenses agpl 3 0"),
-    ("agpl-3.0", "agpl", "agpl(?: ?v?3)?(?: license)?", "agpl 3 0 (?:only|or later)", "gnu org licenses agpl"),
+    ("agpl-3.0", "agpl|agplv3|agpl3", "agpl(?: ?v?3)?(?: license)?", "agpl 3 0 (?:only|or later)", "gnu org licenses agpl"),
     ("gfdl", "gnu", "gnu free documentation license", "gfdl", "gnu org licenses fdl"),
     ("mpl-1.1", "mozilla", "mozilla public license(?: version)? 1 1", "mpl 1 1", "mozilla org mpl 1 1"),
     ("mpl-2.0", "mozilla", "mozilla public license(?: version)?(?: v)? 2(?: 0)?", "mpl 2 0", "mozilla org mpl 2 0"),
@@ -107,20 +111,28 @@ LICENSES = (
 
 # Characters that part words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _rules() -> Column:
-    """All rules as one array of structs, ordered by priority from 0 on."""
-    rules = []
+def _plain_words(pattern: str) -> list[str]:
+    """Words of a pattern that each match of it holds as they are."""
+    return [w for w in pattern.split(" ") if re.fullmatch("[a-z0-9]{3,}", w)]
+
+
+def rules() -> dict[str, list[tuple[str, str, int, float]]]:
+    """For each keyword its rules: pattern, label, priority from 0 on, and score."""
+    frequency = Counter(w for *_, site in LICENSES for w in set(_plain_words(site)))
+    out: dict[str, list[tuple[str, str, int, float]]] = {}
     for i, (frame, score) in enumerate(FRAMES):
-        for label, keyword, name, tag, site in LICENSES:
-            # An address can lack the keyword of the name; its first word gates it.
-            gate = site.split(" ")[0] if "{site}" in frame else "spdx" if "{tag}" in frame else keyword
+        for label, keywords, name, tag, site in LICENSES:
+            if "{site}" in frame:
+                # The word that tells the address from most others.
+                keywords = min(_plain_words(site), key=lambda w: (frequency[w], -len(w)))
+            elif "{tag}" in frame:
+                keywords = next(iter(_plain_words(tag)), "spdx")
             pattern = "(?<= )" + frame.format(name=f"(?:{name})", tag=f"(?:{tag})", site=site) + "(?= )"
-            rules.append(F.struct(F.lit(gate).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(label).alias("label"),
-                                  F.lit(i).alias("rank"), F.lit(score).alias("score")))
-    return F.array(*rules)
+            for keyword in keywords.split("|"):
+                out.setdefault(keyword, []).append((pattern, label, i, score))
+    return out
 
 
 def _outermost(spans: Column) -> Column:
@@ -150,20 +162,28 @@ def with_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     columns named like a new one are replaced.
     """
     new = ("n_words", "phrases", "licenses", "license_score")
-    whole = F.coalesce(F.col(text), F.lit(""))
-    reduced = F.concat(F.lit(" "), F.regexp_replace(F.lower(whole), BETWEEN, " "), F.lit(" "))
+    reduced = F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), BETWEEN, " ")
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in new]).alias("doc"),
-                       F.regexp_count(whole, F.lit(WORD)).cast("long").alias("n_words"),
-                       F.regexp_replace(reduced, "^ +", " ").alias("words"))
+                       F.concat(F.lit(" "), F.trim(reduced), F.lit(" ")).alias("words"))
     words = F.col("words")
-    phrase = found(words, "(?<= )(?:" + "|".join(PHRASES) + ")(?= )", "phrase", len(FRAMES))
+    spaces = lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit("")))
+    phrase = F.when(F.lit(False), no_spans())
+    for p in PHRASES:
+        phrase = phrase.when(F.contains(words, F.lit(f" {p} ")), found(words, "(?<= )(?:" + "|".join(PHRASES) + ")(?= )", "phrase", len(FRAMES)))
     labels = F.create_map(*[F.lit(x) for pair in PHRASES.items() for x in pair])
-    hits = F.filter(_rules(), lambda r: F.contains(words, r["keyword"]))
-    spans = F.flatten(F.transform(hits, lambda r: found(words, r["pattern"], r["label"], r["rank"])))
-    rows = rows.select("doc", "n_words", F.transform(phrase, lambda s: F.struct(
+    by_keyword = {k: F.array(*[F.struct(F.lit(p).alias("pattern"), F.lit(label).alias("label"), F.lit(i).alias("rank")) for p, label, i, _ in own])
+                  for k, own in rules().items()}
+    keywords = F.array_intersect(F.split(words, " "), F.array(*map(F.lit, by_keyword)))
+    of_keyword = F.create_map(*[x for k, own in by_keyword.items() for x in (F.lit(k), own)])
+    # The spans get a column of their own, as several expressions read them.
+    rows = rows.select("doc", "words", F.when(F.trim(words) == "", 0).otherwise(spaces(words) - 1).cast("long").alias("n_words"),
+                       phrase.alias("phrase"), F.transform(keywords, lambda k: of_keyword[k]).alias("rules"))
+    rows = rows.select("doc", "words", "n_words", F.coalesce("phrase", no_spans()).alias("phrase"), F.array_sort(F.flatten(F.transform(
+        F.flatten("rules"), lambda r: found(words, r["pattern"], r["label"], r["rank"])))).alias("spans"))
+    rows = rows.select("doc", "n_words", F.transform("phrase", lambda s: F.struct(
         F.element_at(labels, s["hit"]).alias("label"),
-        (F.length(F.regexp_replace(F.substring(words, F.lit(1), s["start"]), "[^ ]", "")) - 1).cast("long").alias("word"))).alias("phrases"),
-        F.when(F.length(words) > 0, _outermost(F.array_sort(spans))).otherwise(no_spans()).alias("licenses"))
+        (spaces(F.substring(words, F.lit(1), s["start"])) - 1).cast("long").alias("word"))).alias("phrases"),
+        _outermost(F.col("spans")).alias("licenses"))
     scores = F.create_map(*[F.lit(x) for i, (_, score) in enumerate(FRAMES) for x in (i, score)])
     score = F.coalesce(F.array_max(F.transform("licenses", lambda s: F.element_at(scores, s["order"]))),
                        F.when(F.size("phrases") > 0, PHRASE_SCORE), F.lit(0.0))
