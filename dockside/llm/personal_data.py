@@ -6,6 +6,10 @@ it. How strongly it does is estimated from the corpus: the pointwise mutual
 information of term and address, as a share of the information that the
 address itself carries. A term above the lower threshold is generalised, one
 above the upper threshold removed, wherever it stands in any text.
+
+Only terms that chance can't explain count. And as a passage that is copied
+brings all its words along, an address must meet a term in several different
+surroundings.
 """
 
 from __future__ import annotations
@@ -28,8 +32,12 @@ PATTERNS = {
 UP_TO_255 = "^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})$"
 TERM = r"\p{L}{3,}"
 
-# Different texts that must show an address and a term together.
-LEAST_TOGETHER = 3
+# Different surroundings in which an address and a term must occur together, and
+# how many characters on each side of the address make its surroundings.
+LEAST_TOGETHER, SURROUNDINGS = 3, 8
+
+# How likely chance may add a single revealing term to the whole result.
+BY_CHANCE = 0.01
 
 # Shares of an address's information from which a term that carries them is changed.
 GENERALISE, REMOVE = 0.7, 0.9
@@ -64,38 +72,53 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     """
     spark = texts.sparkSession
     folder = run_folder(spark, "revealing-terms")
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     apart = F.create_map(*[F.lit(x) for kind in KINDS for x in (kind, " ")])
+    before = lambda s: F.substring("text", F.greatest(s["start"] - SURROUNDINGS, F.lit(0)) + 1, F.least(s["start"], F.lit(SURROUNDINGS)))
+    address = lambda s: F.struct(F.xxhash64(s["kind"], F.lower(s["hit"])).alias("address"),
+                                 F.xxhash64(before(s), F.substring("text", s["end"] + 1, F.lit(SURROUNDINGS))).alias("place"))
     # Equal texts count once, so copies are no evidence.
-    (texts.select(F.xxhash64("text").alias("content"),
-                  F.array_distinct(F.transform("found", lambda s: F.xxhash64(s["kind"], F.lower(s["hit"])))).alias("addresses"),
-                  F.array_join(F.array_distinct(F.regexp_extract_all(
-                      F.lower(replaced(F.col("text"), F.col("found"), apart)), F.lit(TERM), F.lit(0))), " ").alias("terms"))
-     # One string takes less room in the shuffle than an array.
-     .dropDuplicates(["content"]).withColumn("terms", F.array_remove(F.split("terms", " "), "")).write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
+    texts = written("texts", texts.select(
+        F.xxhash64("text").alias("content"),
+        F.array_distinct(F.transform("found", address)).alias("addresses"),
+        F.array_join(F.array_distinct(F.regexp_extract_all(
+            F.lower(replaced(F.col("text"), F.col("found"), apart)), F.lit(TERM), F.lit(0))), " ").alias("terms"))
+        # One string takes less room in the shuffle than an array.
+        .dropDuplicates(["content"]).withColumn("terms", F.array_remove(F.split("terms", " "), "")))
 
     often = lambda rows, column, n: rows.groupBy(column).agg(F.count("*").alias(n)).filter(F.col(n) >= LEAST_TOGETHER)
-    addresses_of = texts.select("content", F.explode("addresses").alias("address"))
+    # An address counts once a text, with the first of its surroundings.
+    addresses_of = texts.select("content", F.explode("addresses").alias("a")).groupBy("content", "a.address").agg(F.min("a.place").alias("place"))
     terms_of = lambda rows: rows.select("content", F.explode("terms").alias("term"))
-    of_address = often(addresses_of, "address", "n_address")
-    n, most = texts.count(), of_address.agg(F.max("n_address")).first()[0] or 0
+    of_address = written("addresses", often(addresses_of, "address", "n_address"))
+    n, n_addresses, most = texts.count(), *of_address.agg(F.count("*"), F.max("n_address")).first()
     # A term in more texts than this can't reach the lower threshold with an address in n_address texts.
     limit = lambda n_address: F.pow(F.lit(float(n)), 1 - GENERALISE) * F.pow(n_address, GENERALISE) + 1
-    words = often(terms_of(texts), "term", "n_term").filter(F.col("n_term") <= limit(F.lit(float(most))))
+    words = written("words", often(terms_of(texts), "term", "n_term").filter(F.col("n_term") <= limit(F.lit(float(most or 0)))))
+    tested = max(1, n_addresses * words.count())
+    # Each kind of surroundings counts by its share, so a copied passage with some changed words is still one.
     together = (addresses_of.join(of_address, "address")
                 .join(terms_of(texts.filter(F.size("addresses") > 0)).join(words, "term"), "content")
                 .filter(F.col("n_term") <= limit(F.col("n_address")))
-                .groupBy("address", "term", "n_address", "n_term").agg(F.count("*").alias("together"))
-                .filter(F.col("together") >= LEAST_TOGETHER))
+                .groupBy("address", "term", "n_address", "n_term", "place").agg(F.count("*").cast("double").alias("own"))
+                .groupBy("address", "term", "n_address", "n_term")
+                .agg(F.sum("own").alias("together"), (F.pow(F.sum("own"), 2) / F.sum(F.col("own") * F.col("own"))).alias("places"))
+                .filter(F.round("places") >= LEAST_TOGETHER))
+    # Texts that would hold both if neither had to do with the other, and how unlikely so many are then (Chernoff's bound).
+    expected = F.col("n_address") * F.col("n_term") / F.lit(n)
+    surprise = F.col("places") * F.log(F.col("places") / expected) - F.col("places") + expected
     information = F.log(F.lit(n) / F.col("n_address"))
-    shared = F.log(F.col("together") * F.lit(n) / (F.col("n_address") * F.col("n_term")))
-    (together.withColumn("share", F.when(information > 0, shared / information)).filter(F.col("share") >= GENERALISE)
-     .groupBy("term").agg(F.max("share").alias("share")).write.parquet(f"{folder}/strong"))
-    strong = spark.read.parquet(f"{folder}/strong")
-    (terms_of(texts).join(strong, "term").groupBy("content").agg(
+    shared = F.log(F.col("together") / expected)
+    strong = written("strong", together.filter((F.col("places") > expected) & (surprise > F.log(F.lit(tested / BY_CHANCE))))
+                     .withColumn("share", F.when(information > 0, shared / information)).filter(F.col("share") >= GENERALISE)
+                     .groupBy("term").agg(F.max("share").alias("share")))
+    return written("terms", terms_of(texts).join(strong, "term").groupBy("content").agg(
         F.collect_set(F.when(F.col("share") < REMOVE, F.col("term"))).alias("general_term"),
-        F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term"))).alias("removed_term")).write.parquet(f"{folder}/terms"))
-    return spark.read.parquet(f"{folder}/terms")
+        F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term"))).alias("removed_term")))
 
 
 def _places(text: Column, terms: str, addresses: Column) -> Column:

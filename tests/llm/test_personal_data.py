@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from dockside.llm.personal_data import KINDS, with_personal_data
@@ -81,3 +82,34 @@ def test_revealing_terms_go_wherever_they_stand(spark):
     got = {r.doc_id: r.clean for r in with_personal_data(docs, clean="clean").collect()}
     for i, text in enumerate(texts):
         assert got[i] == re.sub(r"\S+@\S+", "[EMAIL]", re.sub("(?i)quillfeather", "", text))
+
+
+def test_words_that_meet_an_address_by_chance_stay(spark):
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=3))
+    texts = []
+    for i in range(6000):
+        words = [word() for _ in range(40)]
+        if i % 10 == 0:
+            words.insert(pick.randint(0, 40), "office@mail.example.com")
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.clean for r in with_personal_data(docs, clean="clean").collect()}
+    assert all(got[i] == t.replace("office@mail.example.com", "[EMAIL]") for i, t in enumerate(texts))
+
+
+def test_words_of_a_copied_passage_stay(spark):
+    pick = random.Random(9)
+    word = lambda: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    passage = [word() for _ in range(50)]
+    passage[25] = "desk@mail.example.com"
+    texts = []
+    for i in range(2000):
+        words = [word() for _ in range(30)]
+        if i % 20 == 0:
+            # Some words of each copy differ.
+            words += [word() if w != passage[25] and pick.random() < 0.05 else w for w in passage]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.clean for r in with_personal_data(docs, clean="clean").collect()}
+    assert all(got[i] == t.replace("desk@mail.example.com", "[EMAIL]") for i, t in enumerate(texts))
