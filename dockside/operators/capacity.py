@@ -389,3 +389,56 @@ SELECT scenario, warehouse_id, CAST(isoyear(order_date) AS INTEGER) AS iso_year,
        round_even(CAST(coalesce(sum(h), 0) AS DOUBLE) / count(*) * 100, 0) / 100 AS avg_daily_headroom_units
 FROM d GROUP BY 1, 2, 3, 4
 """
+
+
+def regional_overflow(daily: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Whether a region's other sites could ship what its overloaded sites cannot, per scenario and day.
+
+    Idle sites count with their whole capacity: the region's capacity less
+    that of the sites with orders, so no row is made for them. Missing
+    capacity counts as 0.
+    """
+    region = F.coalesce("region", F.lit("Unknown"))
+    units = F.coalesce("daily_capacity_units", F.lit(0))
+    scaled = lambda value, multiplier: rint_long(value * F.col(f"rule.{multiplier}_multiplier"))
+    sites = warehouses.select("warehouse_id", region.alias("region"), F.explode(scenario_rule_list()).alias("rule"), units.alias("units")).select(
+        "warehouse_id", "region", F.col("rule.scenario").alias("scenario"), scaled(F.col("units"), "capacity").alias("capacity"))
+    whole = sites.groupBy("scenario", "region").agg(F.sum("capacity").alias("whole"))
+    days = daily.select("warehouse_id", "order_date", "ordered_units", F.explode(scenario_rule_list()).alias("rule")).select(
+        "warehouse_id", "order_date", F.col("rule.scenario").alias("scenario"), scaled(F.col("ordered_units"), "demand").alias("demand"))
+    excess = F.col("demand") - F.coalesce("capacity", F.lit(0))
+    sums = (days.join(sites, ["warehouse_id", "scenario"], "left")
+            .groupBy("scenario", region.alias("region"), "order_date").agg(
+                F.count_if(excess > 0).alias("overloaded_sites"),
+                sum0(F.when(excess > 0, excess)).alias("overflow_units"),
+                sum0(F.when(excess <= 0, -excess)).alias("left"), sum0("capacity").alias("used")))
+    spare = F.col("left") + F.coalesce("whole", F.lit(0)) - F.col("used")
+    return sums.join(whole, ["scenario", "region"], "left").select(
+        "scenario", "region", "order_date", "overloaded_sites", "overflow_units", spare.alias("spare_units"),
+        F.greatest(F.col("overflow_units") - spare, F.lit(0)).alias("unserved_units"))
+
+
+REGIONAL_OVERFLOW_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, daily AS (
+  SELECT warehouse_id, order_date, coalesce(sum(ordered_units), 0) AS units
+  FROM current_orders WHERE warehouse_id IS NOT NULL GROUP BY ALL
+), sites AS (
+  SELECT warehouse_id, coalesce(region, 'Unknown') AS region, coalesce(daily_capacity_units, 0) AS units FROM warehouses
+  UNION ALL
+  SELECT DISTINCT warehouse_id, 'Unknown', 0 FROM daily WHERE warehouse_id NOT IN (SELECT warehouse_id FROM warehouses)
+), rules(scenario, d, c) AS (
+  VALUES ('Baseline', 1.0::DOUBLE, 1.0::DOUBLE), ('Peak Demand +15%', 1.15, 1), ('Promotion Surge +25%', 1.25, 1), ('Capacity Constraint -10%', 1, 0.9)
+), region_days AS (
+  SELECT DISTINCT region, order_date FROM daily JOIN sites USING (warehouse_id)
+), grid AS (
+  SELECT r.scenario, s.region, g.order_date,
+         round_even(coalesce(d.units, 0)::DOUBLE * r.d, 0)::BIGINT AS demand, round_even(s.units::DOUBLE * r.c, 0)::BIGINT AS capacity
+  FROM region_days g JOIN sites s USING (region) CROSS JOIN rules r
+  LEFT JOIN daily d ON d.warehouse_id = s.warehouse_id AND d.order_date = g.order_date
+)
+SELECT scenario, region, order_date, count(*) FILTER (demand > capacity) AS overloaded_sites,
+       CAST(sum(greatest(demand - capacity, 0)) AS BIGINT) AS overflow_units,
+       CAST(sum(greatest(capacity - demand, 0)) AS BIGINT) AS spare_units,
+       CAST(greatest(sum(demand - capacity), 0) AS BIGINT) AS unserved_units
+FROM grid GROUP BY ALL
+"""

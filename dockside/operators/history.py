@@ -12,33 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockside.operators.current import latest_by_key
 from dockside.schemas import FEED_KEYS
 from dockside.session import checkpoint_root
+from dockside.sources.bucketed import BucketedTable
 from dockside.sources.versioned import VersionedTable
 
 
-def merge_latest(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current table after merging ``batch`` into ``existing``.
-
-    Stored rows whose key the batch does not touch pass through unchanged:
-    they are split off with an anti-join on the batch's keys, which Spark
-    broadcasts when the batch is small, so the stored table is scanned but
-    not shuffled. Only touched keys are ranked again.
-    """
-    if existing is None:
-        return latest_by_key(batch, keys)
-    touched = batch.select(*keys).distinct()
-    untouched = existing.join(touched, list(keys), "left_anti")
-    contested = existing.join(touched, list(keys), "left_semi").unionByName(batch)
-    return untouched.unionByName(latest_by_key(contested, keys))
-
-
 def upsert(spark: SparkSession, batch: DataFrame, table_root: str, keys: Sequence[str]) -> DataFrame:
-    """Merge a batch of feed rows into the versioned current table at ``table_root``."""
-    table = VersionedTable(spark, table_root)
-    table.commit(merge_latest(table.read(), batch, keys), note="upsert")
-    return table.read()
+    """Merge a batch of feed rows into the current table at ``table_root``, one bucket of keys at a time."""
+    table = BucketedTable(spark, table_root, keys)
+    table.merge_latest(batch, note="upsert")
+    current = table.read()
+    return batch.limit(0) if current is None else current
 
 
 def upsert_feed(spark: SparkSession, feed_name: str, batch: DataFrame, table_root: str) -> DataFrame:

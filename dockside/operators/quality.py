@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockside.functions import strip_unicode_space
+from dockside.operators.current import CURRENT_ORDERS_CTE
 from dockside.schemas import FEED_KEYS
 
 
@@ -273,3 +274,55 @@ def _all_null_profile_sql() -> str:
 
 
 NULL_PROFILE_SQL = _all_null_profile_sql()
+
+
+def master_data_impact(orders: DataFrame, warehouses: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Warehouses and carriers whose master data would stop or distort the reports, with their orders.
+
+    Orders are summed per id before anything is joined. Ids and names are
+    compared exactly as stored.
+    """
+    def affected(id_col: str) -> DataFrame:
+        return orders.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
+            F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("ordered_units"), F.lit(0)).alias("ordered_units"))
+
+    capacity = F.col("daily_capacity_units")
+    sites = warehouses.groupBy(F.col("warehouse_id").alias("id")).agg(
+        F.array_compact(F.array(F.when(F.count_if(capacity.isNull()) > 0, "capacity_missing"),
+                                F.when(F.count_if(capacity <= 0) > 0, "capacity_zero"))).alias("issues"))
+    shared = (carriers.filter(F.col("carrier_name").isNotNull()).groupBy("carrier_name")
+              .agg(F.collect_set("carrier_id").alias("ids")).filter(F.size("ids") > 1)
+              .select(F.explode("ids").alias("id")).distinct().withColumn("shared", F.lit(True)))
+    listed = (carriers.groupBy(F.col("carrier_id").alias("id")).agg(F.count(F.lit(1)).alias("rows")).join(shared, "id", "left")
+              .select("id", F.array_compact(F.array(F.when(F.col("rows") > 1, "carrier_repeated"),
+                                                    F.when(F.col("shared"), "carrier_name_shared"))).alias("issues")))
+    found = None
+    for id_col, known, unlisted in (("warehouse_id", sites, "warehouse_unlisted"), ("carrier_id", listed, "carrier_unlisted")):
+        rows = affected(id_col).join(known, "id", "left").select(
+            F.explode(F.coalesce("issues", F.array(F.lit(unlisted)))).alias("issue"), "id", "orders", "ordered_units")
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+MASTER_DATA_IMPACT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, issues AS (
+  SELECT 'warehouse_unlisted' AS issue, warehouse_id AS id, ordered_units FROM current_orders
+  WHERE warehouse_id IS NOT NULL AND warehouse_id NOT IN (SELECT warehouse_id FROM warehouses WHERE warehouse_id IS NOT NULL)
+  UNION ALL
+  SELECT 'capacity_missing', warehouse_id, ordered_units FROM current_orders
+  WHERE warehouse_id IN (SELECT warehouse_id FROM warehouses WHERE daily_capacity_units IS NULL)
+  UNION ALL
+  SELECT 'capacity_zero', warehouse_id, ordered_units FROM current_orders
+  WHERE warehouse_id IN (SELECT warehouse_id FROM warehouses WHERE daily_capacity_units <= 0)
+  UNION ALL
+  SELECT 'carrier_unlisted', carrier_id, ordered_units FROM current_orders
+  WHERE carrier_id IS NOT NULL AND carrier_id NOT IN (SELECT carrier_id FROM carriers WHERE carrier_id IS NOT NULL)
+  UNION ALL
+  SELECT 'carrier_repeated', carrier_id, ordered_units FROM current_orders
+  WHERE carrier_id IN (SELECT carrier_id FROM carriers GROUP BY carrier_id HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'carrier_name_shared', carrier_id, ordered_units FROM current_orders
+  WHERE carrier_id IN (SELECT a.carrier_id FROM carriers a JOIN carriers b USING (carrier_name) WHERE a.carrier_id <> b.carrier_id)
+)
+SELECT issue, id, count(*) AS orders, CAST(coalesce(sum(ordered_units), 0) AS BIGINT) AS ordered_units FROM issues GROUP BY ALL
+"""

@@ -95,6 +95,50 @@ def stock_flow_audit(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
         sum0(F.greatest(-F.col("change"), F.lit(0))).alias("lost_units"))
 
 
+# Days that a delivery takes, and how many standard deviations of demand the stock should cover in that time.
+LEAD_DAYS, SAFETY = 7, 1.65
+
+
+def reorder_point_review(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each pair's mean reorder point beside the one that its demand calls for.
+
+    Days without orders count as 0, without a row for each: the sums over the
+    days that exist and the length of the period give mean and deviation.
+    """
+    period = orders.select((F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("days")).scalar()
+    days = F.coalesce(period, F.lit(1))
+    stock = snapshots.groupBy(*PAIR).agg(F.avg("reorder_point").alias("avg_reorder_point"))
+    daily = orders.groupBy(*PAIR, "order_date").agg(sum0("ordered_units").cast("decimal(18,0)").alias("units"))
+    sums = daily.groupBy(*PAIR).agg(F.sum("units").alias("total"), F.sum(F.col("units") * F.col("units")).alias("squares"))
+    total, squares = (F.coalesce(c, F.lit(0)) for c in ("total", "squares"))
+    rows = stock.join(sums, PAIR, "left").select(
+        *PAIR, (total.cast("double") / days).alias("mean_daily_units"),
+        (F.sqrt((squares * days - total * total).cast("double")) / days).alias("sd_daily_units"), "avg_reorder_point")
+    needed = LEAD_DAYS * F.col("mean_daily_units") + SAFETY * F.col("sd_daily_units") * LEAD_DAYS ** 0.5
+    return rows.select(*PAIR, "mean_daily_units", "sd_daily_units", needed.alias("needed_reorder_point"),
+                       "avg_reorder_point", (needed - F.col("avg_reorder_point")).alias("shortfall_units"))
+
+
+REORDER_POINT_REVIEW_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {CURRENT_SNAPSHOTS_CTE}, days AS (
+  SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day FROM current_orders
+), pairs AS (
+  SELECT warehouse_id, sku, avg(reorder_point) AS avg_reorder_point FROM current_snapshots GROUP BY ALL
+), daily AS (
+  SELECT warehouse_id, sku, order_date, sum(ordered_units) AS units FROM current_orders GROUP BY ALL
+), spread AS (
+  SELECT p.warehouse_id, p.sku, any_value(p.avg_reorder_point) AS avg_reorder_point,
+         avg(coalesce(d.units, 0)) AS mean_daily_units, stddev_pop(coalesce(d.units, 0)) AS sd_daily_units
+  FROM pairs p CROSS JOIN days
+  LEFT JOIN daily d ON d.warehouse_id = p.warehouse_id AND d.sku = p.sku AND d.order_date = days.day
+  GROUP BY p.warehouse_id, p.sku
+)
+SELECT warehouse_id, sku, mean_daily_units, sd_daily_units,
+       7 * mean_daily_units + 1.65::DOUBLE * sd_daily_units * sqrt(7) AS needed_reorder_point, avg_reorder_point,
+       7 * mean_daily_units + 1.65::DOUBLE * sd_daily_units * sqrt(7) - avg_reorder_point AS shortfall_units
+FROM spread
+"""
+
 STOCK_TRANSFER_PLAN_SQL = """
 WITH stock AS (
   SELECT sku, warehouse_id, on_hand_units - reorder_point AS spare FROM inventory

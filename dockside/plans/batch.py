@@ -349,3 +349,16 @@ def demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.month_close_restatement(_table(spark, folder, "customer_orders"))
+
+
+def reorder_point_review(spark: SparkSession, folder: str) -> DataFrame:
+    return supply.reorder_point_review(_snapshots(spark, folder), _orders(spark, folder))
+
+
+def master_data_impact(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder, ["warehouses", "carriers"])
+    return quality.master_data_impact(_orders(spark, folder), t["warehouses"], t["carriers"])
+
+
+def regional_overflow(spark: SparkSession, folder: str) -> DataFrame:
+    return capacity.regional_overflow(_daily(spark, folder), _table(spark, folder, "warehouses"))

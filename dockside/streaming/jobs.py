@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockside.operators import capacity, delivery, forecast
-from dockside.schemas import FEED_KEYS
+from dockside.schemas import FEED_KEYS, SCHEMAS
 from dockside.session import run_folder
 from dockside.sources.tables import load_tables
 from dockside.sources.versioned import VersionedTable
@@ -30,18 +30,23 @@ def _merge_feed(spark, tables_dir, feed, store, derived=None, max_files_per_trig
     run_stream_merge(spark, stream, FEED_KEYS[feed], store, f"{store}/_checkpoint", derived)
 
 
+def _current(spark: SparkSession, store: str, feed: str) -> DataFrame:
+    rows = read_current(spark, store)
+    return spark.createDataFrame([], SCHEMAS[feed]) if rows is None else rows
+
+
 def stream_order_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the order feed stream into the current orders table."""
     store = _store(spark, "stream-orders", store_root)
     _merge_feed(spark, tables_dir, "customer_orders", store)
-    return read_current(spark, store)
+    return _current(spark, store, "customer_orders")
 
 
 def stream_inventory_upsert(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge the stock snapshot stream into the current snapshot table."""
     store = _store(spark, "stream-inventory", store_root)
     _merge_feed(spark, tables_dir, "inventory", store)
-    return read_current(spark, store)
+    return _current(spark, store, "inventory")
 
 
 def stream_forecast_accuracy(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

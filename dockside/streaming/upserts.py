@@ -1,8 +1,8 @@
 """Streaming merges of a feed into its current table, and reports kept from it.
 
-Each micro-batch is merged into a versioned current table (latest
-``loaded_at`` per key wins, so late or repeated rows never replace newer
-ones), and every derived report is recomputed from the new current table
+Each micro-batch is merged into the buckets of a current table that hold its
+keys (latest ``loaded_at`` per key wins, so late or repeated rows never
+replace newer ones), and every derived report is recomputed from the new current table
 and committed as its own version. Structured Streaming's checkpoint records
 which input files each batch held; after a stop the query resumes with the
 first unfinished batch. Re-running a batch is harmless, because the merge is
@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockside.operators.history import merge_latest
+from dockside.sources.bucketed import BucketedTable
 from dockside.sources.versioned import VersionedTable
 
 Derived = Callable[[DataFrame], DataFrame]
@@ -37,12 +37,14 @@ def run_stream_merge(spark: SparkSession, stream: DataFrame, keys: Sequence[str]
     Returns the finished query.
     """
     derived = dict(derived or {})
-    current = VersionedTable(spark, current_table_root(store_root))
+    current = BucketedTable(spark, current_table_root(store_root), keys)
     reports = {name: VersionedTable(spark, report_root(store_root, name)) for name in derived}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current.commit(merge_latest(current.read(), batch, keys), note=f"batch {batch_id}")
-        table = current.read()
+        current.merge_latest(batch, note=f"batch {batch_id}")
+        table = current.read() if derived else None
+        if table is None:
+            table = batch.limit(0)
         for name, fn in derived.items():
             reports[name].commit(fn(table), note=f"batch {batch_id}")
 
@@ -54,7 +56,7 @@ def run_stream_merge(spark: SparkSession, stream: DataFrame, keys: Sequence[str]
 
 
 def read_current(spark: SparkSession, store_root: str) -> DataFrame | None:
-    return VersionedTable(spark, current_table_root(store_root)).read()
+    return BucketedTable(spark, current_table_root(store_root), []).read()
 
 
 def read_report(spark: SparkSession, store_root: str, name: str) -> DataFrame | None:

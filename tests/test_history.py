@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockside.operators import history
 from dockside.operators.current import current_orders
+from dockside.sources.bucketed import BucketedTable, StaleBaseError
 from dockside.sources.tables import load_tables
 from tests.builders import stop_after
 from tests.conftest import normalized
@@ -46,6 +47,37 @@ def test_later_version_with_more_nulls_replaces_earlier(spark, scratch):
     assert len(out) == 1 and out[0]["ordered_units"] is None and out[0]["load_batch"] == 8
 
 
+def test_merges_rewrite_only_touched_buckets(spark, small_dir, scratch):
+    feed = _feed(spark, small_dir)
+    root = os.path.join(scratch, "orders")
+    table = BucketedTable(spark, root, ["order_id"])
+    assert table.read() is None
+    assert table.merge_latest(feed) == 1
+    _, before, buckets = table.state()
+    assert len(before) == buckets > 1
+    late = feed.limit(1).withColumn("loaded_at", F.lit(dt.datetime(2027, 1, 1))).cache()
+    table.merge_latest(late)
+    after = table.state()[1]
+    assert sum(after[b] != before[b] for b in before) == 1
+    assert normalized(table.read().collect()) == normalized(current_orders(feed.union(late)).collect())
+    assert table.merge_latest(feed.limit(0)) == 2
+
+
+def test_a_merge_on_an_old_base_fails(spark, small_dir, scratch, monkeypatch):
+    first, second, third = _batches(_feed(spark, small_dir))
+    table = BucketedTable(spark, os.path.join(scratch, "orders"), ["order_id"])
+    table.merge_latest(first)
+    old = table.state()
+    table.merge_latest(second)
+    late = BucketedTable(spark, table.root, ["order_id"])
+    with monkeypatch.context() as m, pytest.raises(StaleBaseError):
+        m.setattr(late, "state", lambda: old)
+        late.merge_latest(third)
+    assert normalized(table.read().collect()) == normalized(current_orders(first.union(second)).collect())
+    late.merge_latest(third)
+    assert normalized(table.read().collect()) == normalized(current_orders(first.union(second).union(third)).collect())
+
+
 def test_version_history_closes_previous_versions(spark, small_dir, scratch):
     feed = _feed(spark, small_dir)
     root = os.path.join(scratch, "hist")
