@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockside.functions import canonical_region, clip0, r2, safe_ratio, strip_unicode_space, sum0
+from dockside.functions import clip0, r2, safe_ratio, strip_unicode_space, sum0
 from dockside.functions.numeric import rint_long
 from dockside.operators.current import CURRENT_ORDERS_CTE
 

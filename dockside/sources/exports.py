@@ -13,19 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from dockside.schemas import SCHEMAS
-from dockside.sources.csv import read_csv, write_csv
-
-# Report outputs and the column order each is written in.
-REPORT_NAMES = ("carrier_performance", "inventory_kpis", "forecast_accuracy",
-                "scenario_analysis", "kpi_summary")
-
-# Chart extracts: output name and the column giving their written order.
-CHART_EXTRACTS = {
-    "chart_source_otif_by_carrier": "otif_by_carrier",
-    "chart_source_scenario_utilization": "scenario_utilization",
-    "chart_source_forecast_accuracy_risks": "forecast_accuracy_risks",
-}
-
+from dockside.sources.csv import write_csv
 
 # Independent small outputs are written by concurrent Spark jobs, submitted
 # from this many driver threads.
@@ -59,11 +47,6 @@ def export_raw_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out_
     return _counts(spark, _each(tables, one), "table_name")
 
 
-def read_back_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Read one exported input table back with its declared schema."""
-    return read_csv(spark, f"{out_dir.rstrip('/')}/{name}", SCHEMAS[name])
-
-
 def export_reports(spark: SparkSession, reports: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report as header CSV in its sort order, replacing old output.
 
@@ -89,9 +72,3 @@ def export_charts(spark: SparkSession, extracts: Mapping[str, DataFrame], out_di
         return name, n, _count_back(spark, path)
 
     return _counts(spark, _each(extracts, one), "extract_name")
-
-
-def read_report(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a written report back, parsing its numbers with the report's schema."""
-    return read_csv(spark, path, schema)
-

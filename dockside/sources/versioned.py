@@ -70,17 +70,6 @@ class VersionedTable:
         self._append_log(version, path, note)
         return version
 
-    def append(self, df: DataFrame, note: str = "") -> int:
-        """Write ``df`` as one more logged part of an append-only table."""
-        return self.commit(df, note)
-
-    def read_all(self, schema) -> DataFrame:
-        """Every logged part of an append-only table, as one DataFrame."""
-        paths = [p for _, p, _ in self.log_entries()]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def append_log(self, version: int, path: str, note: str) -> None:
         """Log ``path`` as committed version ``version`` (one small file)."""
         self._append_log(version, path, note)
