@@ -4,7 +4,8 @@ Writing keeps white space at the edges of values (Spark trims it by
 default), writes dates as yyyy-MM-dd and timestamps with microseconds, and
 leaves missing values as empty fields. Reading takes every column as text,
 binds columns by their header names, maps empty fields and the markers NA,
-NaN and null to null, then casts each declared column to its type.
+NaN and null to null, then casts each declared column to its type. Many tasks
+share a large file, also where quoted texts hold line breaks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockside.schemas import SCHEMAS
+from dockside.sources.records import csv_records, quoted_breaks
 
 # Field texts read as missing, besides an empty unquoted field.
 MISSING_MARKERS = ("NA", "NaN", "null")
@@ -57,15 +59,31 @@ def _typed(text, dtype: T.DataType):
     return text.cast(dtype)
 
 
+def _records_as_columns(spark: SparkSession, path: str, names: list[str], options: dict[str, str]) -> DataFrame:
+    fields = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
+    # The parser would give a row of nulls for an empty line.
+    rows = csv_records(spark, path).filter("text <> ''").select(
+        "header", F.from_csv("text", fields, options).alias("row"))
+    header = F.array(*[F.col("row").getField(n) for n in names])
+    same = F.when(header.eqNullSafe(F.array(*[F.lit(n) for n in names])), F.lit(False)).otherwise(
+        F.raise_error(F.concat(F.lit(f"CSV files at {path} differ in their headers: "), F.array_join(header, ", ", ""))))
+    return rows.filter(F.when(F.col("header"), same).otherwise(F.lit(True))).select("row.*")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read header CSV files, binding the declared columns by header name.
 
     Columns not in the schema are dropped; a declared column missing from
-    the header is an error.
+    the header is an error. One job looks for line breaks in quoted texts: only
+    where there are some does the file need more than Spark's reader of lines.
     """
-    raw = (spark.read.options(**_COMMON).option("multiLine", "true")
-           .option("inferSchema", "false").option("nullValue", "").option("emptyValue", _EMPTY_TEXT)
-           .option("enforceSchema", "false").csv(path))
+    options = _COMMON | {"nullValue": "", "emptyValue": _EMPTY_TEXT}
+    reader = spark.read.options(**options).option("inferSchema", "false").option("enforceSchema", "false")
+    if quoted_breaks(spark, path):
+        names = reader.option("multiLine", "true").csv(path).columns
+        raw = _records_as_columns(spark, path, names, options | {"multiLine": "true"})
+    else:
+        raw = reader.csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns: {', '.join(missing)}")

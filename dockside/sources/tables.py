@@ -72,7 +72,8 @@ def load_tables(spark: SparkSession, folder: str,
     A table is ``<name>.parquet``, or else a folder ``<name>`` of header CSV
     files, as the raw table export writes it.
     If any are absent, one MissingInputsError lists all of them. Reading is
-    lazy apart from the file listing Spark does to resolve each path.
+    lazy apart from the file listing Spark does to resolve each path, and for
+    CSV files a look for line breaks in quoted texts.
     """
     names = list(names)
     locations = {name: table_path(folder, name) for name in names}

@@ -6,7 +6,9 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockside.schemas import SCHEMAS
 from dockside.sources.csv import read_csv, read_table_csv, write_csv
@@ -32,6 +34,40 @@ def test_round_trip_keeps_odd_text_and_types(spark, scratch):
     assert normalized(back.collect()) == normalized(df.collect())
 
 
+def test_many_tasks_share_a_file_with_line_breaks_in_quotes(spark, scratch):
+    # Made-up notes: line breaks of both kinds, quotes, commas, one text longer than several splits.
+    notes = ["plain", 'a "quoted" word', "two\nlines", "three\r\nmore\n\nlines", ',"\n",', '"\n"', "x\ny," * 3000, "", None]
+    rows = [(str(i), notes[i % len(notes)] if i % 7 else notes[2], f'{i}" pipe') for i in range(300)]
+    path = os.path.join(scratch, "large.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("id,note,part\r\n")
+        for i, note, part in rows:
+            text = "" if note is None else '"' + note.replace('"', '""') + '"'
+            fh.write(f"{i},{text},{part}\r\n")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("part", "id", "note")])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "4000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        got = [tuple(r) for r in read_csv(spark, path, schema).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got, key=str) == sorted([(part, i, note) for i, note, part in rows], key=str)
+
+
+def test_files_with_other_headers_are_an_error(spark, scratch):
+    path = os.path.join(scratch, "mixed")
+    os.makedirs(path)
+    for name, header in (("a", "id,note"), ("b", "note,id")):
+        with open(os.path.join(path, f"{name}.csv"), "w") as fh:
+            fh.write(header + '\n1,"two\nlines"\n')
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "note")])
+    with pytest.raises(Exception, match="differ in their headers"):
+        read_csv(spark, path, schema).collect()
+
+
 def test_binds_by_header_name_and_drops_extra_columns(spark, scratch):
     src = conform(spark.createDataFrame(
         [(dt.date(2026, 1, 5), "WH_1", "SKU_1", 10, 5, float("nan"), dt.datetime(2026, 1, 6), 3),
