@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockside.functions import clip0, r2, safe_ratio, strip_unicode_space, sum0
@@ -40,7 +40,12 @@ def _lane_partials(orders: DataFrame, extra_keys: list) -> DataFrame:
     # one per order.
     lanes = with_delivery_flags(
         orders.filter(F.col("warehouse_id").isNotNull() & F.col("carrier_id").isNotNull()))
-    return lanes.groupBy(*extra_keys, "warehouse_id", "carrier_id").agg(
+    return _summed_lanes(lanes, extra_keys)
+
+
+def _summed_lanes(flagged: DataFrame, extra_keys: list, *more: Column) -> DataFrame:
+    return flagged.groupBy(*extra_keys, "warehouse_id", "carrier_id").agg(
+        *more,
         F.count("order_id").alias("_orders"),
         F.sum("ordered_units").alias("_units"),
         F.count_if(F.col("delivered_on_time")).alias("_on_time"),
@@ -49,6 +54,15 @@ def _lane_partials(orders: DataFrame, extra_keys: list) -> DataFrame:
     )
 
 
+def lane_days(orders: DataFrame) -> DataFrame:
+    """Lane figures per order day, with orders that lack a warehouse or carrier.
+
+    Their number follows from the calendar and the lanes, not from the orders,
+    so several reports can start from them after one pass.
+    """
+    return _summed_lanes(with_delivery_flags(orders), ["order_date"], F.count(F.lit(1)).alias("_rows"))
+
+
 def _lane_metrics(orders: DataFrame, carriers: DataFrame, extra_keys: list) -> DataFrame:
     return lanes_from_partials(_lane_partials(orders, extra_keys), carriers, extra_keys)
 

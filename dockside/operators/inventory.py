@@ -38,6 +38,20 @@ def stock_profile(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stock_status(snapshots: DataFrame) -> DataFrame:
+    """Stock level, cost and reorder status per (warehouse_id, sku).
+
+    A pair is at risk if its lowest stock was below its mean reorder point.
+    """
+    return snapshots.groupBy(*PAIR).agg(
+        F.avg("on_hand_units").alias("avg_on_hand_units"),
+        F.min("on_hand_units").alias("min_on_hand_units"),
+        F.avg("reorder_point").alias("avg_reorder_point"),
+        exact_mean("unit_cost").alias("avg_unit_cost"),
+    ).withColumn("inventory_status", F.when(
+        F.col("min_on_hand_units") < F.col("avg_reorder_point"), F.lit(REORDER_RISK)).otherwise(F.lit(HEALTHY)))
+
+
 def inventory_kpis(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     """Stock level, turnover, value and reorder status per stocked pair.
 
@@ -45,24 +59,14 @@ def inventory_kpis(snapshots: DataFrame, orders: DataFrame) -> DataFrame:
     aggregates are hash partitioned on the pair, so the join needs no
     further shuffle. Pairs with demand but no snapshot are dropped.
     """
-    stock = snapshots.groupBy(*PAIR).agg(
-        F.avg("on_hand_units").alias("avg_on_hand_units"),
-        F.min("on_hand_units").alias("min_on_hand_units"),
-        F.avg("reorder_point").alias("avg_reorder_point"),
-        exact_mean("unit_cost").alias("avg_unit_cost"),
-    )
+    stock = stock_status(snapshots)
     demand = sku_demand(orders).select(*PAIR, F.col("ordered_units").alias("_demand"))
     joined = stock.join(demand, PAIR, "left")
-    out = joined.select(
-        *PAIR, "avg_on_hand_units", "min_on_hand_units", "avg_reorder_point", "avg_unit_cost",
-        F.coalesce("_demand", F.lit(0).cast("bigint")).alias("ordered_units"),
-    ).withColumns({
-        "inventory_turnover": r2(safe_ratio("ordered_units", "avg_on_hand_units")),
-        "inventory_value": r2(F.col("avg_on_hand_units") * F.col("avg_unit_cost")),
-        "inventory_status": F.when(
-            F.col("min_on_hand_units") < F.col("avg_reorder_point"), F.lit(REORDER_RISK)
-        ).otherwise(F.lit(HEALTHY)),
-    })
+    out = joined.withColumn("ordered_units", F.coalesce("_demand", F.lit(0).cast("bigint"))).select(
+        *PAIR, "avg_on_hand_units", "min_on_hand_units", "avg_reorder_point", "avg_unit_cost", "ordered_units",
+        r2(safe_ratio("ordered_units", "avg_on_hand_units")).alias("inventory_turnover"),
+        r2(F.col("avg_on_hand_units") * F.col("avg_unit_cost")).alias("inventory_value"),
+        "inventory_status")
     return out.orderBy(F.desc("inventory_status"), F.desc_nulls_last("inventory_turnover"), *PAIR)
 
 

@@ -2,16 +2,19 @@
 
 Each job takes a SparkSession and the folder holding the tables (one
 ``<name>.parquet`` dataset per table), reads only the tables it needs, and
-returns a lazy DataFrame. Nothing runs until the caller acts on it.
+returns a lazy DataFrame. Apart from jobs that checkpoint an intermediate
+result, nothing runs until the caller acts on it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockside.functions import sum0
 from dockside.operators import capacity, delivery, demand, forecast, inventory, planning, quality, restatement, supply
 from dockside.operators.current import current_forecasts, current_orders, current_snapshots
-from dockside.plans.scorecard import kpi_summary as _kpi_summary
+from dockside.plans.scorecard import scorecard
+from dockside.session import checkpoint_root
 from dockside.sources.tables import load_tables
 
 
@@ -264,15 +267,17 @@ def factor_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # Scorecard
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard from one pass over the orders, whose daily lane figures are checkpointed."""
     t = load_tables(spark, folder)
-    orders = current_orders(t["customer_orders"])
-    snaps = current_snapshots(t["inventory"])
-    fc = current_forecasts(t["demand_forecast"])
-    perf = delivery.carrier_performance(orders, t["carriers"])
-    acc = forecast.forecast_accuracy(fc)
-    kpis = inventory.inventory_kpis(snaps, orders)
-    analysis = capacity.scenario_analysis(capacity.scenario_days(capacity.daily_demand(orders), t["warehouses"]))
-    return _kpi_summary(orders, perf, acc, kpis, analysis)
+    checkpoint_root(spark)
+    lanes = delivery.lane_days(current_orders(t["customer_orders"])).checkpoint()
+    totals = lanes.agg(sum0("_rows").alias("orders"), sum0("_units").alias("units"))
+    daily = capacity.daily_demand(lanes.withColumnRenamed("_units", "ordered_units"))
+    return scorecard(
+        totals, delivery.lanes_from_partials(lanes, t["carriers"]),
+        forecast.forecast_accuracy(current_forecasts(t["demand_forecast"])),
+        inventory.stock_status(current_snapshots(t["inventory"])),
+        capacity.scenario_analysis(capacity.scenario_days(daily, t["warehouses"])))
 
 
 # Feed quality

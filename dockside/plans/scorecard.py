@@ -32,17 +32,22 @@ def _rounded_mean_of_percents(c: str):
 
 def kpi_summary(orders: DataFrame, performance: DataFrame, accuracy: DataFrame,
                 kpis: DataFrame, analysis: DataFrame) -> DataFrame:
-    """Scorecard rows (metric, value) from current orders and the four reports.
+    """Scorecard rows (metric, value) from current orders and the four reports."""
+    totals = orders.agg(F.count(F.lit(1)).alias("orders"), sum0("ordered_units").alias("units"))
+    return scorecard(totals, performance, accuracy, kpis, analysis)
+
+
+def scorecard(totals: DataFrame, performance: DataFrame, accuracy: DataFrame,
+              kpis: DataFrame, analysis: DataFrame) -> DataFrame:
+    """The same from one row with the number of orders and units.
 
     Each figure is a one-row aggregate of its input; the six rows are
     stacked and kept in scorecard order.
     """
     parts = [
-        orders.agg(F.count(F.lit(1)).cast("double").alias("a"),
-                   sum0("ordered_units").cast("double").alias("b"))
-        .select(F.explode(F.array(
-            F.struct(F.lit(0).alias("pos"), F.col("a").alias("value")),
-            F.struct(F.lit(1).alias("pos"), F.col("b").alias("value")))).alias("m"))
+        totals.select(F.explode(F.array(
+            F.struct(F.lit(0).alias("pos"), F.col("orders").cast("double").alias("value")),
+            F.struct(F.lit(1).alias("pos"), F.col("units").cast("double").alias("value")))).alias("m"))
         .select("m.pos", "m.value"),
         performance.agg(_rounded_mean_of_percents("otif_percent").alias("value"))
         .select(F.lit(2).alias("pos"), "value"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockside.operators import capacity, delivery, demand, forecast, inventory, planning
+from dockside.operators.products import every_pair
 from dockside.plans import batch
 from tests.conftest import TABLES, assert_same_rows, duck
 
@@ -48,3 +49,11 @@ def skewed(spark, small_dir, tmp_path_factory):
 def test_hot_keys_change_no_result(spark, skewed, case):
     job, sql = case
     assert_same_rows(job(spark, skewed), duck(skewed), sql)
+
+
+@pytest.mark.parametrize("n_rows, n_parameters", [(7, 3), (400, 2500), (5, 0), (0, 5)])
+def test_every_pair_meets_once(spark, n_rows, n_parameters):
+    rows = spark.range(n_rows).withColumnRenamed("id", "r")
+    parameters = spark.range(n_parameters).withColumnRenamed("id", "p")
+    got = every_pair(rows, parameters).agg(F.count("*"), F.count_distinct("r", "p")).first()
+    assert tuple(got) == (n_rows * n_parameters,) * 2
