@@ -6,7 +6,7 @@ points name a cell. A vector lies in its own cell and in the neighbouring
 cells it is closest to. Vectors that share a cell are compared by cosine.
 
 Vectors that share several cells count once: a pair belongs to the first cell
-that both lie in.
+that both lie in. Equal vectors are compared as one that counts for all of them.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _met_first(cells_a: np.ndarray, cells_b: np.ndarray, cell: int) -> np.ndarra
 
 def _linked(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of one cell's rows: ids, links that belong to the cell, and a linked id each."""
-    ids, cell = group["row"].to_numpy(), group["cell"][0].as_py()
+    ids, cell, copies = group["row"].to_numpy(), group["cell"][0].as_py(), group["copies"].to_numpy()
     unit, side = matrix(group["unit"]), group["own"].to_numpy()
     cells = group["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     close = unit @ unit.T >= least
@@ -111,7 +111,8 @@ def _linked(group: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.n
     np.fill_diagonal(close, False)
     a, b = np.nonzero(np.triu(close))
     first = _met_first(cells[a], cells[b], cell)
-    links = np.bincount(np.concatenate([a[first], b[first]]), minlength=len(ids))
+    a_first, b_first = a[first], b[first]
+    links = np.bincount(np.concatenate([a_first, b_first]), np.concatenate([copies[b_first], copies[a_first]]), len(ids))
     root = np.arange(len(ids))
     np.fill_diagonal(close, True)
     while len(a):
@@ -135,8 +136,13 @@ def vector_components(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     columns are ignored; an empty table gives no rows.
     """
     checkpoint_root(vectors.sparkSession)
+    v, sound = F.col(vector).cast("array<double>"), comparable(vector)
+    # Equal vectors have equal digests of 128 bits, which stand for them in shuffles.
+    digest = F.when(sound, F.struct(F.xxhash64(v).alias("a"), F.xxhash64(F.lit(1), v).alias("b")))
     named = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("vec_id"),
-                           F.col(vector).cast("array<double>").alias("v"), comparable(vector).alias("sound")).checkpoint()
+                           v.alias("v"), digest.alias("digest")).checkpoint()
+    distinct = named.filter("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("row").alias("row"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")).checkpoint()
 
     @F.arrow_udf("array<double>")
     def to_unit(column: pa.Array) -> pa.Array:
@@ -156,8 +162,9 @@ def vector_components(vectors: DataFrame, key: str = "vec_id", vector: str = "em
         ends = np.arange(len(column) + 1) * out.shape[1]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out.ravel()))
 
-    units = named.filter("sound").select("row", to_unit("v").alias("unit"))
-    units = units.select("row", "unit", to_cells("unit").alias("cells"))
+    units = named.select("row", "v").join(distinct.select("row", "copies"), "row").select(
+        "row", "copies", to_unit("v").alias("unit"))
+    units = units.select("row", "copies", "unit", to_cells("unit").alias("cells"))
     members = units.select("row", F.explode(F.array_distinct("cells")).alias("cell"))
     crowded = members.groupBy("cell").agg(F.count("*").alias("n")).filter("n > 1")
 
@@ -180,10 +187,12 @@ def vector_components(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     links = in_groups(met, keys).mapInArrow(compare, "row long, links long, near long").checkpoint()
     labels = component_labels(links.select(F.col("row").alias("a"), F.col("near").alias("b")))
     counts = links.groupBy("row").agg(F.sum("links").alias("n_links"))
-    placed = (named.select("row", "vec_id").join(counts, "row", "left")
-              .join(labels.withColumnRenamed("node", "row"), "row", "left")
+    placed = (distinct.join(counts, "row", "left").join(labels.withColumnRenamed("node", "row"), "row", "left")
               .withColumn("label", F.coalesce("label", "row")))
-    least_ids = placed.groupBy("label").agg(F.min("vec_id").alias("component_id"))
-    return placed.join(least_ids, "label").select(
-        "vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), "component_id",
-        F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+    least_ids = placed.groupBy("label").agg(F.min("least_id").alias("component_id"))
+    found = placed.join(least_ids, "label").select(
+        "digest", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return named.select("vec_id", "digest").join(found, "digest", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
+            "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
