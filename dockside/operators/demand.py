@@ -60,7 +60,8 @@ def sku_abc_classes(orders: DataFrame, a: float = 0.80, b: float = 0.95) -> Data
     ranked = ranked_running_total(
         per_sku, [F.desc("ordered_units"), F.asc("sku")], "ordered_units",
         rank_col="units_rank", total_col="_cum")
-    total = per_sku.agg(F.sum("ordered_units").cast("decimal(38,0)")).scalar()
+    # From the ranked rows, which are checkpointed, so that the orders are read once.
+    total = ranked.agg(F.sum("ordered_units").cast("decimal(38,0)")).scalar()
     cum = F.col("_cum").cast("decimal(38,0)")
 
     def within(limit: float):
