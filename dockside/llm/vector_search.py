@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockside.llm.vectors import comparable, in_groups, matrix, whole_groups
+from dockside.llm.vectors import comparable, matrix, whole_groups
 
 # Vectors that the centres are fitted to, at most.
 SAMPLE = 20_000
@@ -147,27 +147,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, key: str = "vec_id"
     n_blocks = F.element_at(blocks, F.concat_ws(":", "width", "list"))
     n_queries = F.element_at(query_blocks, F.col("width"))
     dealt = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    candidates = (listed.withColumn("part", dealt(n_blocks)).withColumn("turn", every(n_queries))
-                  .select("width", "list", "part", "turn", F.lit(False).alias("asks"), "id", "v"))
+    # Within a part, its vectors come first and all blocks of queries after them.
+    candidates = listed.select("width", "list", dealt(n_blocks).alias("part"), F.lit(-1).alias("turn"), "id", "v")
     queries = (listed.filter("asks").withColumn("turn", dealt(n_queries))
                .withColumn("list", F.explode(probed("order", "width")))
-               .filter(n_blocks.isNotNull()).withColumn("part", every(n_blocks))
-               .select("width", "list", "part", "turn", F.lit(True).alias("asks"), "id", "v"))
-    keys = ["width", "list", "part", "turn"]
+               .filter(n_blocks.isNotNull())
+               .select("width", "list", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("part"), "turn", "id", "v"))
+    part = ["width", "list", "part"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, keys):
-            asks = group["asks"].to_numpy()
-            if asks.all() or not asks.any():
-                continue
+        held, place = None, None
+        for group in whole_groups(batches, [*part, "turn"]):
+            here = [group[name][0].as_py() for name in part]
             ids, own = group["id"].to_numpy(), matrix(group["v"])
-            held = ColumnBlocks(ids[~asks], own[~asks])
-            found = [(i, *held.nearest(q, i, k)) for i, q in zip(ids[asks].tolist(), own[asks])]
-            yield pa.record_batch([np.repeat([i for i, _, _ in found], [len(n) for _, n, _ in found]),
-                                   np.concatenate([n for _, n, _ in found]), np.concatenate([d for _, _, d in found])],
-                                  ["query_id", "vec_id", "score"])
-
-    found = in_groups(candidates.union(queries), keys).mapInArrow(scan, "query_id long, vec_id long, score double")
+            if group["turn"][0].as_py() < 0:
+                held, place = ColumnBlocks(ids, own), here
+            elif here == place:
+                found = [(i, *held.nearest(q, i, k)) for i, q in zip(ids.tolist(), own)]
+                yield pa.record_batch([np.repeat([i for i, _, _ in found], [len(n) for _, n, _ in found]),
+                                       np.concatenate([n for _, n, _ in found]), np.concatenate([d for _, _, d in found])],
+                                      ["query_id", "vec_id", "score"])
+
+    placed = candidates.union(queries).repartition(*part).sortWithinPartitions(*part, "turn")
+    found = placed.mapInArrow(scan, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
