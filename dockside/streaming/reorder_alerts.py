@@ -1,122 +1,92 @@
 """Reorder alerts per warehouse and SKU, raised and withdrawn as snapshots stream in.
 
 A pair is in alert while its latest snapshot is below its own reorder point.
-Its alert says since when every snapshot was. The state of a pair holds its
-snapshots by day, each in its latest version. A snapshot for a new last day
-continues the run that is known; a late or corrected one makes the run be
-found anew, back from the last day. So the alerts do not depend on the order
-in which rows arrive, and repeated rows change nothing.
+Its alert says since when every snapshot was. The snapshots of each day are
+kept in their latest version. A batch has the alerts of the pairs that it
+changes found anew from all their days. So the alerts do not depend on the
+order in which rows arrive, and repeated rows change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from dockside.sources.tables import is_missing_path
-from dockside.streaming.retractions import started_with_state
+from dockside.schemas import FEED_KEYS
+from dockside.sources.versioned import VersionedTable
+from dockside.streaming.newest import NewestVersions
 
 RAISED, UPDATED, WITHDRAWN = "raised", "updated", "withdrawn"
 
 _PAIR = ["warehouse_id", "sku"]
+_ALERT = ["snapshot_date", "on_hand_units", "reorder_point", "short_since"]
 _CHANGES = ("warehouse_id string, sku string, number bigint, change string, "
-            "day int, on_hand_units bigint, reorder_point bigint, since int")
-
-
-def _short(snapshot: tuple) -> bool:
-    _, on_hand, reorder_point = snapshot
-    return on_hand is not None and reorder_point is not None and on_hand < reorder_point
-
-
-class _ShortRuns(StatefulProcessor):
-    """Per pair: its snapshots by day, and the alert last sent with the number of its change."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState("days", "day int", "loaded bigint, on_hand bigint, reorder_point bigint")
-        self.last = handle.getValueState("last", "day int, since int")
-        self.sent = handle.getValueState("sent", "number bigint, day int, on_hand bigint, reorder_point bigint, since int")
-
-    def handleInputRows(self, key, rows, timerValues):
-        newest: dict[int, tuple] = {}
-        for r in rows:
-            if r.day not in newest or r.loaded > newest[r.day][0]:
-                newest[r.day] = (r.loaded, r.on_hand_units, r.reorder_point)
-        changed = []
-        for day in sorted(newest):
-            known = self.days.getValue((day,)) if self.days.containsKey((day,)) else None
-            if known is None or newest[day][0] > known[0]:
-                self.days.updateValue((day,), newest[day])
-                changed.append(day)
-        if not changed:
-            return
-        last, since = self.last.get() or (None, None)
-        if last is None or changed[0] > last:
-            for day in changed:
-                since = (day if since is None else since) if _short(newest[day]) else None
-            last = changed[-1]
-        else:
-            last, since = self._found_anew()
-        self.last.update((last, since))
-        latest = tuple(self.days.getValue((last,)))
-        yield from self._sent(key, (last, *latest[1:], since) if since is not None else None)
-
-    def _found_anew(self) -> tuple[int, int | None]:
-        """The last day, and the first day of the run of short ones that ends there."""
-        days = sorted(((day[0], tuple(snapshot)) for day, snapshot in self.days.iterator()), reverse=True)
-        since = None
-        for day, snapshot in days:
-            if not _short(snapshot):
-                break
-            since = day
-        return days[0][0], since
-
-    def _sent(self, key: tuple, alert: tuple | None):
-        number, *before = self.sent.get() or (0, None, None, None, None)
-        before = tuple(before) if before[0] is not None else None
-        if alert == before:
-            return
-        change = WITHDRAWN if alert is None else RAISED if before is None else UPDATED
-        self.sent.update((number + 1, *(alert or (None,) * 4)))
-        # A withdrawn alert keeps the figures it last had.
-        day, on_hand, reorder_point, since = alert or before
-        yield Row(warehouse_id=key[0], sku=key[1], number=number + 1, change=change, day=day,
-                  on_hand_units=on_hand, reorder_point=reorder_point, since=since)
-
-    def close(self) -> None:
-        pass
+            "snapshot_date date, on_hand_units bigint, reorder_point bigint, short_since date")
+
+
+def pair_alerts(snapshots: DataFrame) -> DataFrame:
+    """One row per pair with its ``alert``, null for a pair that is in none.
+
+    ``snapshots`` holds one row per pair and day.
+    """
+    short = F.coalesce(F.col("on_hand_units") < F.col("reorder_point"), F.lit(False))
+    day = F.col("snapshot_date")
+    last_enough = F.max(F.when(~short, day)).over(Window.partitionBy(*_PAIR))
+    in_run = F.col("_enough").isNull() | (day > F.col("_enough"))
+    per_pair = snapshots.withColumn("_enough", last_enough).groupBy(*_PAIR).agg(
+        F.max(F.struct("snapshot_date", "on_hand_units", "reorder_point")).alias("last"),
+        F.min(F.when(in_run, day)).alias("short_since"))
+    alert = F.when(F.col("short_since").isNotNull(), F.struct("last.*", "short_since"))
+    return per_pair.select(*_PAIR, alert.alias("alert"))
+
+
+def changed_alerts(alerts: DataFrame, before: DataFrame) -> DataFrame:
+    """The changes that turn the alerts after the changes ``before`` into ``alerts``.
+
+    Pairs that ``alerts`` does not list stay as they are. A withdrawn alert
+    keeps the figures it last had.
+    """
+    last = before.groupBy(*_PAIR).agg(F.max("number").alias("number"), F.max_by(
+        F.when(F.col("change") != WITHDRAWN, F.struct(*_ALERT)), "number").alias("old"))
+    change = (F.when(F.col("alert").isNull() & F.col("old").isNull(), None).when(F.col("alert").isNull(), WITHDRAWN)
+              .when(F.col("old").isNull(), RAISED).when(F.col("alert") != F.col("old"), UPDATED))
+    return alerts.join(last, _PAIR, "left").select(
+        *_PAIR, (F.coalesce("number", F.lit(0)) + 1).cast("bigint").alias("number"), change.alias("change"),
+        F.coalesce("alert", "old").alias("alert")).filter("change is not null").select(
+        *_PAIR, "number", "change", "alert.*")
 
 
 def run_reorder_alerts(spark: SparkSession, inventory: DataFrame, store_root: str) -> None:
-    """Append the changes of alerts that a stream of snapshots brings to ``changes`` in the store.
+    """Add the changes of alerts that a stream of snapshots brings to ``changes`` in the store.
 
     Runs to the end of the available files. The next run goes on from there,
-    also after a stop; the file sink records each batch once.
+    also after a stop; each batch is recorded once.
     """
     store = store_root.rstrip("/")
-    rows = inventory.select(
-        *_PAIR, F.unix_date("snapshot_date").alias("day"), F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"),
-        "on_hand_units", "reorder_point")
-    changes = rows.groupBy(*_PAIR).transformWithState(_ShortRuns(), _CHANGES, "Append", "None")
-    started_with_state(spark, changes.writeStream.format("parquet").option("path", f"{store}/changes")
-                       .option("checkpointLocation", f"{store}/_checkpoint").trigger(availableNow=True)).awaitTermination()
+    changes = VersionedTable(spark, f"{store}/changes")
+    versions = NewestVersions(spark, f"{store}/versions", FEED_KEYS["inventory"], "loaded_at")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        note = f"batch {batch_id}"
+        if all(n != note for _, _, n in changes.log_entries()):
+            changed = versions.changed_by(batch, batch_id)
+            alerts = pair_alerts(versions.of_groups(changed, _PAIR))
+            changes.commit(changed_alerts(alerts, alert_changes(spark, store)), note)
+
+    rows = inventory.select(*FEED_KEYS["inventory"], "loaded_at", "on_hand_units", "reorder_point")
+    rows.writeStream.foreachBatch(alert).option("checkpointLocation", f"{store}/_checkpoint").trigger(
+        availableNow=True).start().awaitTermination()
 
 
 def alert_changes(spark: SparkSession, store_root: str) -> DataFrame:
     """Every change of an alert so far; ``number`` counts those of a pair."""
-    try:
-        changes = spark.read.schema(_CHANGES).parquet(f"{store_root.rstrip('/')}/changes")
-    except AnalysisException as err:
-        if not is_missing_path(err):
-            raise
-        changes = spark.createDataFrame([], _CHANGES)
-    return changes.select(*_PAIR, "number", "change", F.date_from_unix_date("day").alias("snapshot_date"),
-                          "on_hand_units", "reorder_point", F.date_from_unix_date("since").alias("short_since"))
+    paths = [path for _, path, _ in VersionedTable(spark, f"{store_root.rstrip('/')}/changes").log_entries()]
+    changes = spark.read.schema(_CHANGES).parquet(*paths) if paths else spark.createDataFrame([], _CHANGES)
+    return changes.select(*_PAIR, "number", "change", *_ALERT)
 
 
 def alerts_in_force(spark: SparkSession, store_root: str) -> DataFrame:
     """One row per pair in alert, as its last change left it."""
     last = alert_changes(spark, store_root).groupBy(*_PAIR).agg(F.max_by(F.struct(
-        "change", "snapshot_date", "on_hand_units", "reorder_point", "short_since"), "number").alias("last"))
+        "change", *_ALERT), "number").alias("last"))
     return last.filter(F.col("last.change") != WITHDRAWN).select(*_PAIR, "last.*").drop("change")

@@ -7,16 +7,18 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from dockside.operators import capacity, delivery
+from dockside.operators import capacity, delivery, inventory
 from dockside.operators.current import current_orders
 from dockside.sources.tables import load_tables
+from dockside.streaming import jobs
 from dockside.streaming.feeds import read_feed_stream
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
 from tests import builders
 from tests.builders import stop_after
-from tests.conftest import normalized
+from tests.conftest import assert_same_rows, duck, normalized
 
 
 def _landing(spark, small_dir, scratch):
@@ -107,3 +109,40 @@ def test_capacity_alerts_are_raised_and_withdrawn(spark, scratch):
                for _, path, _ in log]
     assert [c for c in changes if c] == [[("W1", "raised", 90), ("W2", "raised", 85)],
                                          [("W1", "withdrawn", 90), ("W2", "updated", 95)]]
+
+
+def _loaded(minute):
+    return builders.LOADED + dt.timedelta(minutes=minute)
+
+
+def test_newest_versions_replace_older_ones_once(spark, scratch, monkeypatch):
+    from dockside.streaming import newest
+
+    monkeypatch.setattr(newest, "MERGED_AFTER", 2)
+    versions = newest.NewestVersions(spark, os.path.join(scratch, "versions"), ["k", "site"], "loaded_at")
+
+    def changed(batch_id, *rows):
+        batch = spark.createDataFrame([(k, None, _loaded(minute), units) for k, minute, units in rows],
+                                      "k string, site string, loaded_at timestamp, units long")
+        return sorted((r.k, r.units, r[newest.SIGN]) for r in versions.changed_by(batch, batch_id).collect())
+
+    assert changed(0, ("A", 1, 5), ("A", 3, 7), ("B", 1, 1)) == [("A", 7, 1), ("B", 1, 1)]
+    # Late and repeated rows change nothing.
+    assert changed(1, ("A", 2, 6), ("A", 3, 7), ("C", 1, 2)) == [("C", 2, 1)]
+    assert changed(2, ("A", 4, 8), ("B", 1, 1)) == [("A", 7, -1), ("A", 8, 1)]
+    assert changed(2, ("A", 4, 8), ("B", 1, 1)) == [("A", 7, -1), ("A", 8, 1)]
+    # The folders before are merged by now.
+    assert changed(3, ("A", 5, 9), ("B", 2, 3)) == [("A", 8, -1), ("A", 9, 1), ("B", 1, -1), ("B", 3, 1)]
+    with pytest.raises(RuntimeError, match="new store"):
+        newest.NewestVersions(spark, os.path.join(scratch, "lost"), ["k"], "loaded_at").changed_by(spark.range(1), 4)
+
+
+@pytest.mark.parametrize("job", [
+    (jobs.stream_reorder_alerts, inventory.REORDER_ALERTS_SQL),
+], ids=lambda job: job[0].__name__)
+def test_streams_keep_their_keys_without_a_python_step_for_each(spark, small_dir, monkeypatch, job):
+    def refused(*args, **kwargs):
+        raise AssertionError("a Python call for each key")
+
+    monkeypatch.setattr(GroupedData, "transformWithState", refused)
+    assert_same_rows(job[0](spark, small_dir), duck(small_dir), job[1])
