@@ -1,94 +1,44 @@
 """Streamed reports kept by retraction: each newer version of a key takes
 back its old contribution and adds its new one.
 
-The latest version of every key lives in the stream's state store
-(``transformWithState`` over RocksDB, checkpointed with the query). For each key in a
-micro-batch the stateful step compares the batch's newest row with the
-stored version: an older or equal ``loaded_at`` (late or repeated rows)
-emits nothing; a newer one emits the stored contribution with sign -1 and
-the new one with sign +1. The sink folds these signed rows into a small
-table of additive partial sums per report key, so per-batch work grows with
-the batch, not with the history. A batch id already folded in is skipped,
-so a re-run batch is never applied twice.
+The latest version of every key is kept in files beside the report (see
+``newest``). For each micro-batch they give signed rows: the contributions
+of newer versions with sign +1, those they replace with sign -1. The sink
+folds these rows into a small table of additive partial sums per report key.
+A batch id already folded in is skipped, so a re-run batch is never applied
+twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from dockside.sources.versioned import VersionedTable
+from dockside.streaming.newest import SIGN, NewestVersions
 
 Publish = Callable[[DataFrame | None, DataFrame, str], None]
 
-SIGN = "_sign"
-_ORDER = "_version_order"
 
+class Contributions(NamedTuple):
+    """A stream of what each version of a key adds to a report."""
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
-
-class _NewestVersion(StatefulProcessor):
-    """Per key: keep the newest version in state; emit -1 old, +1 new when it changes."""
-
-    def __init__(self, key_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
-                 state_schema: T.StructType, out_names: Sequence[str]):
-        self.key_cols, self.order_col, self.value_cols = list(key_cols), order_col, list(value_cols)
-        self.state_schema, self.out_names = state_schema, list(out_names)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", self.state_schema)
-
-    def handleInputRows(self, key, rows, timerValues):
-        newest = None
-        for row in rows:
-            if newest is None or row[self.order_col] > newest[self.order_col]:
-                newest = row
-        if newest is None:
-            return iter(())
-        new_values = tuple(newest[c] for c in self.value_cols)
-        out = []
-        stored = self.latest.get()
-        if stored is not None:
-            if not newest[self.order_col] > stored[0]:
-                return iter(())
-            out.append(Row(**dict(zip(self.out_names, (-1, *key, *stored[1:])))))
-        out.append(Row(**dict(zip(self.out_names, (1, *key, *new_values)))))
-        self.latest.update((newest[self.order_col], *new_values))
-        return iter(out)
-
-    def close(self) -> None:
-        pass
+    stream: DataFrame
+    keys: list[str]
+    order_col: str
 
 
 def signed_contributions(stream: DataFrame, key_cols: Sequence[str], order_col: str,
-                         value_cols: Sequence[str]) -> DataFrame:
-    """Signed (+1 new, -1 retracted) contribution rows per key version.
-
-    ``value_cols`` are the columns a report needs from a version; measures
-    among them should be non-null numbers (coalesce before calling). The
-    state is one small value per key, kept by the row-based
-    ``transformWithState`` operator, which needs the RocksDB state store
-    (run_retraction_stream sets it for the query it starts).
+                         value_cols: Sequence[str]) -> Contributions:
+    """What a report needs from each version of a key, to be added once and taken back when replaced.
+
+    Measures among ``value_cols`` should be non-null numbers (coalesce before
+    calling).
     """
-    fields = {f.name: f for f in stream.schema.fields}
-    order = F.col(order_col)
-    if isinstance(fields[order_col].dataType, (T.TimestampType, T.TimestampNTZType)):
-        # Versions are ordered by epoch microseconds, so the comparison with
-        # the stored value never depends on time-zone conversion in Python.
-        order = F.unix_micros(order.cast("timestamp"))
-    state_schema = T.StructType([T.StructField(_ORDER, T.LongType())] + [fields[c] for c in value_cols])
-    out_schema = T.StructType(
-        [T.StructField(SIGN, T.IntegerType())] + [fields[c] for c in key_cols] + [fields[c] for c in value_cols])
-    processor = _NewestVersion(key_cols, _ORDER, value_cols, state_schema, out_schema.fieldNames())
-    return (stream.select(*key_cols, order.cast("bigint").alias(_ORDER), *value_cols)
-            .groupBy(*key_cols)
-            .transformWithState(processor, out_schema, "Append", "None"))
+    return Contributions(stream.select(*key_cols, order_col, *value_cols), list(key_cols), order_col)
 
 
 def fold_partials(previous: DataFrame | None, signed: DataFrame, dims: Sequence[str],
@@ -104,46 +54,31 @@ def fold_partials(previous: DataFrame | None, signed: DataFrame, dims: Sequence[
     return totals.filter(F.col(count_col) != 0)
 
 
-def started_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query whose state ``transformWithState`` keeps, over RocksDB.
-
-    The query keeps the settings it starts with (a restart takes them from
-    its checkpoint), so the state store provider is set for the start only.
-    """
-    previous = spark.conf.get(_PROVIDER_KEY, None)
-    spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(_PROVIDER_KEY)
-        else:
-            spark.conf.set(_PROVIDER_KEY, previous)
-
-
-def run_retraction_stream(spark: SparkSession, signed: DataFrame, dims: Sequence[str],
+def run_retraction_stream(spark: SparkSession, signed: Contributions, dims: Sequence[str],
                           measures: Sequence[str], store_root: str, checkpoint: str,
                           publish: Publish | None = None) -> VersionedTable:
-    """Fold a signed contribution stream into a versioned partial-sums table.
+    """Fold a stream of contributions into a versioned partial-sums table.
 
     ``publish`` is called after each batch with the sums before it (None at
     first), the sums after it, and the batch's name. A batch that is run
     again after a stop is published again under the same name.
     """
-    table = VersionedTable(spark, f"{store_root.rstrip('/')}/partials")
+    store = store_root.rstrip("/")
+    table = VersionedTable(spark, f"{store}/partials")
+    versions = NewestVersions(spark, f"{store}/versions", signed.keys, signed.order_col)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         note = f"batch {batch_id}"
         if all(n != note for _, _, n in table.log_entries()):
-            table.commit(fold_partials(table.read(), batch, dims, measures), note=note)
+            changed = versions.changed_by(batch, batch_id)
+            table.commit(fold_partials(table.read(), changed, dims, measures), note=note)
         if publish:
             paths = [(path, n) for _, path, n in table.log_entries()]
             at = [n for _, n in paths].index(note)
             publish(spark.read.parquet(paths[at - 1][0]) if at else None, spark.read.parquet(paths[at][0]), note)
 
-    query = started_with_state(spark, signed.writeStream.outputMode("append").foreachBatch(fold)
-                               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    query.awaitTermination()
+    signed.stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
     return table
 
 
