@@ -140,6 +140,7 @@ def test_newest_versions_replace_older_ones_once(spark, scratch, monkeypatch):
 @pytest.mark.parametrize("job", [
     (jobs.stream_capacity_alerts, capacity.CAPACITY_ALERTS_SQL),
     (jobs.stream_carrier_performance, delivery.CARRIER_PERFORMANCE_SQL),
+    (jobs.stream_daily_demand, capacity.DAILY_DEMAND_SQL),
     (jobs.stream_reorder_alerts, inventory.REORDER_ALERTS_SQL),
 ], ids=lambda job: job[0].__name__)
 def test_streams_keep_their_keys_without_a_python_step_for_each(spark, small_dir, monkeypatch, job):
