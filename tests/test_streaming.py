@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from dockside.operators import capacity, delivery, inventory
+from dockside.operators import capacity, delivery, forecast, inventory
 from dockside.operators.current import current_orders
 from dockside.sources.tables import load_tables
 from dockside.streaming import jobs
@@ -141,6 +141,7 @@ def test_newest_versions_replace_older_ones_once(spark, scratch, monkeypatch):
     (jobs.stream_capacity_alerts, capacity.CAPACITY_ALERTS_SQL),
     (jobs.stream_carrier_performance, delivery.CARRIER_PERFORMANCE_SQL),
     (jobs.stream_daily_demand, capacity.DAILY_DEMAND_SQL),
+    (jobs.stream_forecast_accuracy, forecast.FORECAST_ACCURACY_SQL),
     (jobs.stream_reorder_alerts, inventory.REORDER_ALERTS_SQL),
 ], ids=lambda job: job[0].__name__)
 def test_streams_keep_their_keys_without_a_python_step_for_each(spark, small_dir, monkeypatch, job):
