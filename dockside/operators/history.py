@@ -114,27 +114,29 @@ def incremental_load(spark: SparkSession, feed: DataFrame, table_root: str,
     """Append the feed to a raw history table, load batch by load batch.
 
     Pending load batches (those no log entry names) are staged in one pass
-    over the feed: their distinct rows are written once, partitioned by
-    batch. The staged batches are then committed in ascending load_batch
-    order, up to ``batches_per_commit`` per log entry, so a batch is present
-    whole or not at all and a rerun after a stop resumes at the first
-    uncommitted batch (restaging only what is still pending). A row's
-    load_batch is one of its columns, so a row of an uncommitted batch cannot
-    equal a stored row; duplicates within a batch are dropped.
+    over the feed: their distinct rows are written once to a new folder. The
+    staged batches are then committed in ascending load_batch order, up to
+    ``batches_per_commit`` per log entry. Readers see the rows of a folder up
+    to its last committed batch, so a batch is present whole or not at all and
+    a rerun after a stop resumes at the first uncommitted batch (restaging
+    only what is still pending). A row's load_batch is one of its columns, so
+    a row of an uncommitted batch cannot equal a stored row; duplicates
+    within a batch are dropped.
     """
     import uuid
 
     table = VersionedTable(spark, table_root)
     done = _committed_batches(table)
-    batch_ids = [r[0] for r in feed.select("load_batch").distinct().orderBy("load_batch").collect()]
-    pending = [b for b in batch_ids if b not in done]
+    fresh = feed.filter(~F.col("load_batch").isin(done)) if done else feed
+    pending = [r[0] for r in fresh.select("load_batch").distinct().orderBy("load_batch").collect()]
     if pending:
         staging = f"{table.root}/staged-{uuid.uuid4().hex[:12]}"
-        rows = feed.filter(F.col("load_batch").isin(pending)).distinct()
-        rows.withColumn("_batch", F.col("load_batch")).write.partitionBy("_batch").parquet(staging)
-        for start in range(0, len(pending), batches_per_commit):
+        staged = fresh.filter(F.col("load_batch") <= pending[-1]).distinct()
+        staged.sortWithinPartitions("load_batch").write.parquet(staging)
+        version = _next_version(table)
+        for n, start in enumerate(range(0, len(pending), batches_per_commit)):
             chunk = pending[start:start + batches_per_commit]
-            table.append_log(_next_version(table), staging, ",".join(str(b) for b in chunk))
+            table.append_log(version + n, staging, ",".join(str(b) for b in chunk))
     return read_loaded(spark, table_root, feed.schema)
 
 
@@ -152,11 +154,16 @@ def _next_version(table: VersionedTable) -> int:
 
 def read_loaded(spark: SparkSession, table_root: str, schema) -> DataFrame:
     """Every committed batch of an incrementally loaded table."""
-    table = VersionedTable(spark, table_root)
-    paths = [f"{path}/_batch={b}" for _, path, note in table.log_entries() for b in note.split(",") if b]
-    if not paths:
+    last = {path: int(note.split(",")[-1]) for _, path, note in VersionedTable(spark, table_root).log_entries()}
+    if not last:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    committed = spark.createDataFrame([(path.rsplit("staged-", 1)[-1], b) for path, b in last.items()],
+                                      "_folder string, _last bigint")
+    # Folders may hold one more level, a folder for each batch.
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*last)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "staged-", -1), "/", 1)
+    return rows.withColumn("_folder", folder).join(F.broadcast(committed), "_folder").filter(
+        F.col("load_batch") <= F.col("_last")).select(*schema.names)
 
 
 # Reference SQL (DuckDB dialect) for the tables these merges produce.

@@ -115,6 +115,14 @@ def test_incremental_load_resumes_after_a_stop(spark, small_dir, scratch, monkey
     assert again.count() == final.count()
 
 
+def test_incremental_load_writes_no_files_for_each_batch(spark, small_dir, scratch):
+    feed = _feed(spark, small_dir)
+    root = os.path.join(scratch, "raw")
+    loaded = history.incremental_load(spark, feed, root)
+    assert len(loaded.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert feed.select("load_batch").distinct().count() > 100
+
+
 def test_version_history_splits_a_hot_order_across_partitions(spark):
     from tests.builders import LOADED, orders
 
