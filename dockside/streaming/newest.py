@@ -23,6 +23,18 @@ SIGN = "_sign"
 MERGED_AFTER = 16
 _MERGED = "merged"
 
+_HASH = "_hash"
+
+
+def newest_by_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Per key, the row with the greatest ``order_col``.
+
+    Rows are sorted by a hash of the key first. Keys often begin alike, and
+    comparing such texts takes much longer than comparing numbers.
+    """
+    hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+    return latest_by_key(hashed, [_HASH, *keys], order_col).drop(_HASH)
+
 
 def _among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, of which nulls equal each other."""
@@ -49,7 +61,7 @@ class NewestVersions:
             self.table.commit(self._signed(batch), note)
             log = self.table.log_entries()
         if len(self._folders()) > MERGED_AFTER:
-            merged = latest_by_key(self._stored(), self.keys, self.order_col)
+            merged = newest_by_key(self._stored(), self.keys, self.order_col)
             self.table.commit(merged.withColumn(SIGN, F.lit(1)), _MERGED)
         return self.spark.read.parquet(next(path for _, path, n in log if n == note))
 
@@ -59,7 +71,7 @@ class NewestVersions:
             # The first batch is all there is.
             return self._stored()
         rows = _among(self._stored(), changed.select(*group).distinct(), group, "left_semi")
-        return latest_by_key(rows, self.keys, self.order_col)
+        return newest_by_key(rows, self.keys, self.order_col)
 
     def _folders(self) -> list[str]:
         log = self.table.log_entries()
@@ -70,10 +82,10 @@ class NewestVersions:
         return self.spark.read.parquet(*self._folders()).filter(F.col(SIGN) == 1).drop(SIGN)
 
     def _signed(self, batch: DataFrame) -> DataFrame:
-        newest = latest_by_key(batch, self.keys, self.order_col)
+        newest = newest_by_key(batch, self.keys, self.order_col)
         if not self._folders():
             return newest.withColumn(SIGN, F.lit(1))
-        before = latest_by_key(_among(self._stored(), newest.select(*self.keys), self.keys, "left_semi"),
+        before = newest_by_key(_among(self._stored(), newest.select(*self.keys), self.keys, "left_semi"),
                                self.keys, self.order_col)
         row = lambda sign: F.struct(*batch.columns, F.lit(sign).alias(SIGN))
         both = _among(newest.select(*self.keys, row(1).alias("new")), before.select(*self.keys, row(-1).alias("old")),

@@ -11,9 +11,9 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from dockside.operators import capacity, delivery, forecast, inventory
-from dockside.operators.current import current_orders
+from dockside.operators.current import current_orders, latest_by_key
 from dockside.sources.tables import load_tables
-from dockside.streaming import jobs
+from dockside.streaming import jobs, newest
 from dockside.streaming.feeds import read_feed_stream
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
 from tests import builders
@@ -116,8 +116,6 @@ def _loaded(minute):
 
 
 def test_newest_versions_replace_older_ones_once(spark, scratch, monkeypatch):
-    from dockside.streaming import newest
-
     monkeypatch.setattr(newest, "MERGED_AFTER", 2)
     versions = newest.NewestVersions(spark, os.path.join(scratch, "versions"), ["k", "site"], "loaded_at")
 
@@ -150,3 +148,27 @@ def test_streams_keep_their_keys_without_a_python_step_for_each(spark, small_dir
 
     monkeypatch.setattr(GroupedData, "transformWithState", refused)
     assert_same_rows(job[0](spark, small_dir), duck(small_dir), job[1])
+
+
+def test_keys_of_equal_hash_stay_apart(spark):
+    # Hashes skip nulls, so the first two keys share one.
+    rows = spark.createDataFrame([("A", None, 1), ("A", None, 2), (None, "A", 1), ("B", None, 3)],
+                                 "k string, site string, version int")
+    assert spark.sql("SELECT xxhash64('A', NULL) = xxhash64(NULL, 'A')").first()[0]
+    assert normalized(newest.newest_by_key(rows, ["k", "site"], "version").collect()) == normalized(
+        [("A", None, 2), (None, "A", 1), ("B", None, 3)])
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_carrier_performance,
+], ids=lambda job: job.__name__)
+def test_streams_sort_versions_by_a_number_first(spark, small_dir, monkeypatch, job):
+    sorted_by = []
+
+    def noted(rows, keys, order_col):
+        sorted_by.append(dict(rows.dtypes)[keys[0]])
+        return latest_by_key(rows, keys, order_col)
+
+    monkeypatch.setattr(newest, "latest_by_key", noted)
+    job(spark, small_dir)
+    assert set(sorted_by) == {"bigint"}
