@@ -162,6 +162,7 @@ def test_keys_of_equal_hash_stay_apart(spark):
 @pytest.mark.parametrize("job", [
     jobs.stream_carrier_performance,
     jobs.stream_daily_demand,
+    jobs.stream_forecast_accuracy,
 ], ids=lambda job: job.__name__)
 def test_streams_sort_versions_by_a_number_first(spark, small_dir, monkeypatch, job):
     sorted_by = []
