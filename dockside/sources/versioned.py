@@ -11,7 +11,6 @@ is available, ``MERGE INTO`` on such a table replaces this layout.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -75,6 +74,8 @@ class VersionedTable:
         self._append_log(version, path, note)
 
     def _append_log(self, version: int, path: str, note: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        # Made of literals, since rows given as Python objects start a Python worker.
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"), F.lit(note).alias("note"))
+        entry.write.mode("append").parquet(self.log_path)

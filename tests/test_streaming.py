@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dockside.operators import capacity, delivery, forecast, inventory
 from dockside.operators.current import current_orders, latest_by_key
 from dockside.sources.tables import load_tables
+from dockside.sources.versioned import VersionedTable
 from dockside.streaming import jobs, newest
 from dockside.streaming.feeds import read_feed_stream
 from dockside.streaming.upserts import read_current, read_report, run_stream_merge
@@ -159,6 +160,18 @@ def test_keys_of_equal_hash_stay_apart(spark):
         [("A", None, 2), (None, "A", 1), ("B", None, 3)])
 
 
+def test_versions_are_logged_without_a_python_worker(spark, scratch, monkeypatch):
+    def refused(*args, **kwargs):
+        raise AssertionError("rows made of Python objects")
+
+    table = VersionedTable(spark, os.path.join(scratch, "table"))
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", refused)
+        assert [table.commit(spark.range(n), f"batch {n}") for n in (1, 2)] == [1, 2]
+    assert [(version, note) for version, _, note in table.log_entries()] == [(1, "batch 1"), (2, "batch 2")]
+    assert table.read().count() == 2
+
+
 @pytest.mark.parametrize("job", [
     jobs.stream_carrier_performance,
     jobs.stream_daily_demand,
