@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockside.operators.current import latest_by_key
 from dockside.sources.versioned import VersionedTable
@@ -24,14 +25,22 @@ MERGED_AFTER = 16
 _MERGED = "merged"
 
 _HASH = "_hash"
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType, T.BooleanType)
 
 
 def newest_by_key(rows: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Per key, the row with the greatest ``order_col``.
 
-    Rows are sorted by a hash of the key first. Keys often begin alike, and
+    Where all values beside the key have a fixed width, as numbers and dates
+    do, Spark keeps the newest in hash tables and sorts nothing. Other rows
+    are sorted by a hash of the key first. Keys often begin alike, and
     comparing such texts takes much longer than comparing numbers.
     """
+    values = [f for f in rows.schema if f.name not in keys]
+    if all(isinstance(f.dataType, _FIXED_WIDTH) for f in values):
+        # All columns follow the same comparisons, so they come from one row.
+        newest = [F.max_by(f.name, order_col).alias(f.name) for f in values if f.name != order_col]
+        return rows.groupBy(*keys).agg(F.max(order_col).alias(order_col), *newest).select(rows.columns)
     hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
     return latest_by_key(hashed, [_HASH, *keys], order_col).drop(_HASH)
 

@@ -160,6 +160,15 @@ def test_keys_of_equal_hash_stay_apart(spark):
         [("A", None, 2), (None, "A", 1), ("B", None, 3)])
 
 
+def test_newest_rows_of_fixed_width_are_found_without_a_sort(spark):
+    rows = spark.createDataFrame([("A", 1, 5, 6), ("A", 2, None, 7), (None, 1, 8, 9), (None, 1, 8, 9)],
+                                 "k string, version int, units long, other long")
+    newest_rows = newest.newest_by_key(rows, ["k"], "version")
+    assert normalized(newest_rows.collect()) == normalized([("A", 2, None, 7), (None, 1, 8, 9)])
+    plan = newest_rows._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_versions_are_logged_without_a_python_worker(spark, scratch, monkeypatch):
     def refused(*args, **kwargs):
         raise AssertionError("rows made of Python objects")
@@ -172,12 +181,13 @@ def test_versions_are_logged_without_a_python_worker(spark, scratch, monkeypatch
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize("job", [
-    jobs.stream_carrier_performance,
-    jobs.stream_daily_demand,
-    jobs.stream_forecast_accuracy,
-], ids=lambda job: job.__name__)
-def test_streams_sort_versions_by_a_number_first(spark, small_dir, monkeypatch, job):
+# Forecasts' values have a fixed width, so their versions are not sorted at all.
+@pytest.mark.parametrize("job, first", [
+    (jobs.stream_carrier_performance, {"bigint"}),
+    (jobs.stream_daily_demand, {"bigint"}),
+    (jobs.stream_forecast_accuracy, set()),
+], ids=["stream_carrier_performance", "stream_daily_demand", "stream_forecast_accuracy"])
+def test_streams_sort_versions_by_a_number_first(spark, small_dir, monkeypatch, job, first):
     sorted_by = []
 
     def noted(rows, keys, order_col):
@@ -186,4 +196,4 @@ def test_streams_sort_versions_by_a_number_first(spark, small_dir, monkeypatch,
 
     monkeypatch.setattr(newest, "latest_by_key", noted)
     job(spark, small_dir)
-    assert set(sorted_by) == {"bigint"}
+    assert set(sorted_by) == first
